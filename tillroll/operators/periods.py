@@ -14,10 +14,21 @@ def year_bounds(year: int) -> tuple[dt.date, dt.date]:
     return dt.date(year, 1, 1), dt.date(year, 12, 31)
 
 
-def in_years(c: Column | str, first: int, last: int | None = None) -> Column:
-    """Dates in whole calendar years, as a range the scan can prune by."""
+def in_years(c: Column | str, first: int | None, last: int | None = None) -> Column:
+    """Dates in whole calendar years, as a range the scan can prune by.
+
+    ``last`` defaults to ``first``; with no years at all, any non-NULL date.
+    """
+    x = col_of(c)
+    if first is None and last is None:
+        return x.isNotNull()
     last = first if last is None else last
-    return col_of(c).between(F.lit(dt.date(first, 1, 1)), F.lit(dt.date(last, 12, 31)))
+    cond = x.isNotNull()
+    if first is not None:
+        cond = cond & (x >= F.lit(dt.date(first, 1, 1)))
+    if last is not None:
+        cond = cond & (x <= F.lit(dt.date(last, 12, 31)))
+    return cond
 
 
 def filter_within(df: DataFrame, c: str, start: dt.date, end: dt.date) -> DataFrame:

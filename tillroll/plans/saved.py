@@ -32,9 +32,10 @@ def _channels_frame(world: World, channel: str = "all") -> DataFrame:
     return F.broadcast(channel_list(spark, resolve_channels(channel)))
 
 
-def channel_revenue_monthly(world: World, channel: str = "all", year_from: int = 2020,
-                            year_to: int = 2026) -> DataFrame:
-    """Revenue per channel, year and month over an inclusive year range."""
+def channel_revenue_monthly(world: World, channel: str = "all", year_from: int | None = 2020,
+                            year_to: int | None = 2026) -> DataFrame:
+    """Revenue per channel, year and month over an inclusive year range
+    (``None`` leaves that end open)."""
     lines = (channel_sales(world, channel, ["sold_date", "ext_sales_price"])
              .where(in_years("sold_date", year_from, year_to)))
     return (lines.groupBy("channel", F.year("sold_date").alias("year"),

@@ -40,7 +40,9 @@ class World:
         root = path.rstrip("/")
 
         def opener(name: str) -> Callable[[], DataFrame]:
-            return lambda: spark.read.format(fmt).schema(SCHEMAS[name]).load(f"{root}/{name}{suffix}")
+            # Selecting the declared columns drops partition columns of published tables.
+            return lambda: (spark.read.format(fmt).schema(SCHEMAS[name])
+                            .load(f"{root}/{name}{suffix}").select(*SCHEMAS[name].fieldNames()))
 
         return cls({name: opener(name) for name in names}, currency=currency, locale=locale)
 
