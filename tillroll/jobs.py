@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (cube, decisions, entities, maintenance, operational, quality, recon,
+                            release,
                             saved)
 from tillroll.session import shared_dir
 from tillroll.sources import publish
@@ -322,3 +323,16 @@ def check_columns(spark: SparkSession, path: str) -> DataFrame:
 
 def reconcile_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
     return quality.reconcile_monthly_revenue(_world(spark, path))
+
+
+# order release
+def release_order(spark: SparkSession, path: str) -> DataFrame:
+    return release.release_world_orders(_world(spark, path))
+
+
+def derive_invoices(spark: SparkSession, path: str) -> DataFrame:
+    return release.world_invoices(_world(spark, path))
+
+
+def derive_customer_prices(spark: SparkSession, path: str) -> DataFrame:
+    return release.world_customer_prices(_world(spark, path))
