@@ -1,0 +1,101 @@
+"""The return flow on the odd tables: ids, quantities, variants, history,
+documents and decisions keep their invariants."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from tillroll import World
+from tillroll.operators.ids import dense_ids
+from tillroll.plans import returnflow
+
+AS_OF = dt.date(2026, 11, 2)
+
+
+@pytest.fixture(scope="module")
+def flow(spark, odd_dir):
+    world = World.read(spark, odd_dir)
+    requests, lines = returnflow.derive_return_requests(world, AS_OF)
+    history = returnflow.decide_return_history(lines, AS_OF).cache()
+    docs = returnflow.derive_settlement_documents(history, AS_OF)
+    return world, requests.cache(), history, docs
+
+
+def test_dense_ids_equal_a_global_row_number(spark):
+    df = spark.createDataFrame([(d % 3, 10 - d, d) for d in range(10)], "b int, k int, v int")
+    got = {r.v: r.id for r in dense_ids(df, "b", ["k"], "id", 5).collect()}
+    want = {v: 5 + i for i, (_, _, v) in enumerate(sorted((b, k, v) for b, k, v in
+                                                          [(d % 3, 10 - d, d) for d in range(10)]))}
+    assert got == want
+
+
+def test_request_and_line_ids_are_dense(flow):
+    _, requests, history, _ = flow
+    numbers = sorted(r[0] for r in requests.select("request_number").collect())
+    assert numbers == list(range(1, len(numbers) + 1))
+    ids = sorted(r[0] for r in history.select("line_id").collect())
+    assert ids == list(range(returnflow.LINE_ID_BASE + 1, returnflow.LINE_ID_BASE + 1 + len(ids)))
+    assert len(ids) > 0
+
+
+def test_lines_respect_quantity_dates_and_numbering(flow):
+    _, _, history, _ = flow
+    assert history.where((F.col("quantity") < 1) | (F.col("quantity") > F.col("sold_quantity"))).count() == 0
+    assert history.where(F.col("requested_date") > F.lit(AS_OF)).count() == 0
+    assert history.where(F.col("requested_date") < F.col("delivered_date")).count() == 0
+    per = history.groupBy("request_number").agg(F.max("line_no").alias("m"), F.count("*").alias("n"),
+                                                F.max("request_lines").alias("k"))
+    assert per.where((F.col("m") != F.col("n")) | (F.col("k") != F.col("n"))).count() == 0
+
+
+def test_variants_share_the_class_and_differ_from_the_item(flow):
+    world, _, history, _ = flow
+    cls = world["item"].select(F.col("i_item_sk").alias("k"), F.trim("i_class").alias("c"))
+    ex = (history.where(F.col("requested_variant_sk").isNotNull())
+          .join(cls.withColumnRenamed("k", "item_sk").withColumnRenamed("c", "c1"), "item_sk")
+          .join(cls.withColumnRenamed("k", "requested_variant_sk").withColumnRenamed("c", "c2"),
+                "requested_variant_sk"))
+    assert ex.where((F.col("c1") != F.col("c2")) | (F.col("item_sk") == F.col("requested_variant_sk"))).count() == 0
+    assert history.where((F.col("requested_resolution") != "exchange")
+                         & F.col("requested_variant_sk").isNotNull()).count() == 0
+
+
+def test_history_states_and_documents(flow):
+    world, requests, history, docs = flow
+    states = {r[0] for r in history.select("state").distinct().collect()}
+    assert states <= {"received", "rejected", "closed"}
+    assert history.where((F.col("state") == "rejected") & F.col("way").isNotNull()).count() == 0
+    for name, col in [("receipts", "received_date"), ("credit_notes", "issued_date"),
+                      ("payments", "paid_date"), ("shipments", "shipped_date")]:
+        assert docs[name].where(F.col(col) > F.lit(AS_OF)).count() == 0
+    need_receipt = history.where(F.col("way").isin("exchange", "refund_after_return")
+                                 & (F.col("state") == "closed")).count()
+    assert docs["receipts"].count() == need_receipt
+    state = returnflow.return_request_state(requests, history)
+    assert state.count() == requests.count()
+    flow_edges = returnflow.document_flow(history, docs)
+    assert flow_edges.where("pred_kind = 'order'").count() == history.select(
+        "order_number", "request_number").distinct().count()
+
+
+def test_decisions_route_each_received_line_once(flow):
+    world, _, history, _ = flow
+    decided = returnflow.decide_return(world, history, AS_OF)
+    received = history.where("state = 'received'").count()
+    assert decided.count() == received
+    assert {r[0] for r in decided.select("route").distinct().collect()} <= {
+        "reject_not_ours", "reject_late", "reject_abuse", "to_customer_care", "refund_no_return",
+        "replacement_no_return", "exchange", "refund_after_return"}
+
+
+def test_a_line_at_the_return_window_edge_is_not_late(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, 10, 1, 1, 5.0, "damaged", "refund", None, dt.date(2026, 10, 1), dt.date(2026, 9, 2))],
+        "line_id long, request_number long, customer_sk long, item_sk long, quantity int, unit_price double, "
+        "reason string, requested_resolution string, requested_variant_sk long, requested_date date, "
+        "delivered_date date")
+    hist = returnflow.decide_return_history(rows, AS_OF).collect()[0]
+    assert hist.state == "closed" and hist.way == "refund_no_return"

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (cube, decisions, entities, maintenance, operational, quality, recon,
-                            release,
-                            saved)
+                            release, returnflow, saved)
 from tillroll.session import shared_dir
 from tillroll.sources import publish
 from tillroll.sources.world import World
@@ -336,3 +335,28 @@ def derive_invoices(spark: SparkSession, path: str) -> DataFrame:
 
 def derive_customer_prices(spark: SparkSession, path: str) -> DataFrame:
     return release.world_customer_prices(_world(spark, path))
+
+
+# return flow
+def derive_return_requests(spark: SparkSession, path: str) -> DataFrame:
+    return returnflow.world_return_lines(_world(spark, path))
+
+
+def return_request_state(spark: SparkSession, path: str) -> DataFrame:
+    return returnflow.world_request_state(_world(spark, path))
+
+
+def returns_monthly_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return returnflow.world_returns_monthly_by_category(_world(spark, path))
+
+
+def document_flow(spark: SparkSession, path: str) -> DataFrame:
+    return returnflow.world_document_flow(_world(spark, path))
+
+
+def returns_review_report(spark: SparkSession, path: str) -> DataFrame:
+    return returnflow.world_returns_review_report(_world(spark, path))
+
+
+def decide_return(spark: SparkSession, path: str) -> DataFrame:
+    return returnflow.world_decide_return(_world(spark, path))
