@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (cube, decisions, entities, maintenance, operational, quality, recon,
-                            release, returnflow, saved)
+                            release, returnflow, saved, settlement)
 from tillroll.session import shared_dir
 from tillroll.sources import publish
 from tillroll.sources.world import World
@@ -360,3 +360,16 @@ def returns_review_report(spark: SparkSession, path: str) -> DataFrame:
 
 def decide_return(spark: SparkSession, path: str) -> DataFrame:
     return returnflow.world_decide_return(_world(spark, path))
+
+
+# settlement
+def settle(spark: SparkSession, path: str) -> DataFrame:
+    return settlement.world_settle(_world(spark, path))
+
+
+def monitor_inbound(spark: SparkSession, path: str) -> DataFrame:
+    return settlement.world_monitor_inbound(_world(spark, path))
+
+
+def obligation_due_passed(spark: SparkSession, path: str) -> DataFrame:
+    return settlement.world_obligations_due(_world(spark, path))
