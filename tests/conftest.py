@@ -19,7 +19,8 @@ def data_root() -> str:
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("tillroll-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "4g"))
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()

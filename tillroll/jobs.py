@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (cube, decisions, entities, maintenance, operational, quality, recon,
-                            release, returnflow, saved, settlement)
+                            release, returnflow, saved, settlement, timeline)
 from tillroll.session import shared_dir
 from tillroll.sources import publish
 from tillroll.sources.world import World
@@ -373,3 +373,12 @@ def monitor_inbound(spark: SparkSession, path: str) -> DataFrame:
 
 def obligation_due_passed(spark: SparkSession, path: str) -> DataFrame:
     return settlement.world_obligations_due(_world(spark, path))
+
+
+# event timeline
+def derive_event_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return timeline.world_event_timeline(_world(spark, path))
+
+
+def check_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return timeline.world_check_timeline(_world(spark, path))

@@ -16,6 +16,7 @@ from tillroll.functions.hashing import stable_hash
 from tillroll.functions.money import cents
 from tillroll.operators.channels import channel_sales
 from tillroll.operators.snapshot import modal_value
+from tillroll.session import materialize
 from tillroll.sources.world import World
 
 WEB_ORDER_OFFSET = 20_000_000
@@ -205,3 +206,13 @@ best AS (SELECT customer_sk, wh, SUM(k) OVER (PARTITION BY customer_sk) AS total
 SELECT c.c_customer_sk AS customer_sk, b.wh AS center_sk, COALESCE(b.total, 0) AS lines
   FROM customers c LEFT JOIN best b ON b.customer_sk = c.c_customer_sk AND b.rn = 1
 """
+
+
+def world_orders(world: World, as_of: dt.date = dt.date(2026, 11, 2)) -> DataFrame:
+    """``derive_orders`` computed once into the shared checkpoint folder."""
+    return materialize(derive_orders(world, as_of))
+
+
+def world_order_lines(world: World, as_of: dt.date = dt.date(2026, 11, 2)) -> DataFrame:
+    """``derive_order_lines`` computed once into the shared checkpoint folder."""
+    return materialize(derive_order_lines(world, as_of))

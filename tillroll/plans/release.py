@@ -18,7 +18,9 @@ from tillroll.functions.hashing import stable_hash
 from tillroll.functions.money import cents
 from tillroll.operators.routing import reason_text, route_overlapping
 from tillroll.operators.snapshot import latest_snapshot
-from tillroll.plans.operational import derive_order_lines, derive_orders, derive_price_list
+from tillroll.plans.operational import (derive_order_lines, derive_orders, derive_price_list,
+                                        world_order_lines, world_orders)
+from tillroll.session import materialize
 from tillroll.sources.world import World
 
 AS_OF = dt.date(2026, 11, 2)
@@ -262,9 +264,9 @@ def release_world_orders(world: World, as_of: dt.date = AS_OF, template_year: in
     newest orders are re-priced and placed, the rest released and invoiced,
     and every placed order routed."""
     spark = world["warehouse"].sparkSession
-    orders = derive_orders(world, as_of)
-    lines = derive_order_lines(world, as_of)
-    price_list = derive_price_list(world, template_year, as_of)
+    orders = world_orders(world, as_of)
+    lines = world_order_lines(world, as_of)
+    price_list = materialize(derive_price_list(world, template_year, as_of))
     cust_prices = derive_customer_prices(lines, price_list, template_year)
     open_o, open_l = reprice_open_orders(orders, lines, price_list, cust_prices, as_of, open_orders,
                                          0.8 * confirmation_threshold)
@@ -283,9 +285,9 @@ def world_customer_prices(world: World, as_of: dt.date = AS_OF, template_year: i
 def world_invoices(world: World, as_of: dt.date = AS_OF, template_year: int = 2025,
                    open_orders: int = 153, confirmation_threshold: float = 50_000) -> DataFrame:
     """Invoices of the orders released by ``as_of`` (all but the open ones)."""
-    orders = derive_orders(world, as_of)
-    lines = derive_order_lines(world, as_of)
-    price_list = derive_price_list(world, template_year, as_of)
+    orders = world_orders(world, as_of)
+    lines = world_order_lines(world, as_of)
+    price_list = materialize(derive_price_list(world, template_year, as_of))
     cust_prices = derive_customer_prices(lines, price_list, template_year)
     open_o, _ = reprice_open_orders(orders, lines, price_list, cust_prices, as_of, open_orders,
                                     0.8 * confirmation_threshold)

@@ -21,7 +21,8 @@ from tillroll.operators.ids import dense_ids
 from tillroll.operators.routing import reason_text, route_exclusive
 from tillroll.operators.snapshot import latest_snapshot
 from tillroll.plans.operational import (WEB_ORDER_OFFSET, customer_center, derive_order_lines,
-                                        derive_orders)
+                                        derive_orders, world_order_lines, world_orders)
+from tillroll.session import materialize
 from tillroll.sources.world import World
 
 AS_OF = dt.date(2026, 11, 2)
@@ -65,12 +66,15 @@ def exchange_variant(lines: DataFrame, items: DataFrame, item: str = "item_sk",
             .drop("_class", "_own", "_size", "_k", "_want", "_tclass", "_trank"))
 
 
-def derive_return_requests(world: World, as_of: dt.date = AS_OF) -> tuple[DataFrame, DataFrame]:
+def derive_return_requests(world: World, as_of: dt.date = AS_OF, orders: DataFrame | None = None,
+                           order_lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(requests, lines) from dated web and marketplace returns of delivered
     derived orders, requested on the later of the return and the delivery,
-    on or before ``as_of``. The customer is the order's."""
-    orders = derive_orders(world, as_of).where(F.col("delivered_date").isNotNull())
-    sold = derive_order_lines(world, as_of).select(
+    on or before ``as_of``. The customer is the order's. ``orders`` and
+    ``order_lines`` default to the ones derived from the world."""
+    orders = (orders if orders is not None else derive_orders(world, as_of)).where(
+        F.col("delivered_date").isNotNull())
+    sold = (order_lines if order_lines is not None else derive_order_lines(world, as_of)).select(
         "channel", "order_number", "item_sk", F.col("quantity").alias("sold_quantity"), "unit_price")
     web = world["web_returns"].select(
         F.lit("web").alias("channel"), (F.col("wr_order_number") + WEB_ORDER_OFFSET).alias("order_number"),
@@ -297,8 +301,11 @@ def decide_return(world: World, history: DataFrame, as_of: dt.date = AS_OF,
 
 
 def world_history(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    _, lines = derive_return_requests(world, as_of)
-    return decide_return_history(lines, as_of)
+    """The decided return history of the world, computed once into the
+    shared checkpoint folder (it feeds every later return-flow step)."""
+    _, lines = derive_return_requests(world, as_of, world_orders(world, as_of),
+                                      world_order_lines(world, as_of))
+    return materialize(decide_return_history(lines, as_of))
 
 
 def world_return_lines(world: World, as_of: dt.date = AS_OF) -> DataFrame:
@@ -310,8 +317,10 @@ def world_return_lines(world: World, as_of: dt.date = AS_OF) -> DataFrame:
 
 
 def world_request_state(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    requests, lines = derive_return_requests(world, as_of)
-    return return_request_state(requests, decide_return_history(lines, as_of))
+    history = world_history(world, as_of)
+    requests = history.groupBy("request_number", "customer_sk", "order_number", "requested_date").agg(
+        F.min("channel").alias("channel"))
+    return return_request_state(requests, history)
 
 
 def world_returns_monthly_by_category(world: World, as_of: dt.date = AS_OF) -> DataFrame:

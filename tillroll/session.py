@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on: UTC for timestamps, adaptive execution
 # for runtime re-planning (partition coalescing, skew-join splitting and
@@ -63,3 +63,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of ``purpose``."""
     return f"{shared_dir(spark)}/tillroll/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return a
+    DataFrame that reads it back, cutting the lineage.
+
+    Derived tables that feed several later steps (orders, order lines, the
+    return history) go through here: later plans stay shallow, and a lost
+    executor recomputes from the checkpoint files, not from the raw facts.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
