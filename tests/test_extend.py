@@ -1,0 +1,60 @@
+"""Extending facts: two steps equal one, reset restores the base, returns
+follow their sales."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from tillroll import World
+from tillroll.plans import extend, maintenance
+
+BASE_END = dt.date(2026, 3, 31)
+
+
+@pytest.fixture(scope="module")
+def base(spark, odd_dir):
+    world = World.read(spark, odd_dir)
+    return maintenance.extend_reset(world, BASE_END, "marketplace")
+
+
+def _rows(df):
+    return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
+
+
+def test_two_steps_equal_one(spark, base):
+    one, m1 = extend.extend_world(base, dt.date(2026, 8, 31), 2024, BASE_END, channels="marketplace")
+    half, ma = extend.extend_world(base, dt.date(2026, 5, 31), 2024, BASE_END, channels="marketplace")
+    ma = ma.checkpoint()
+    two, mb = extend.extend_world(half, dt.date(2026, 8, 31), 2024, BASE_END, manifest=ma,
+                                  channels="marketplace")
+    assert _rows(one["catalog_sales"]) == _rows(two["catalog_sales"])
+    assert _rows(one["catalog_returns"]) == _rows(two["catalog_returns"])
+    weeks_one = {r[0] for r in m1.select("target_week_seq").distinct().collect()}
+    weeks_two = {r[0] for r in ma.unionByName(mb).select("target_week_seq").distinct().collect()}
+    assert weeks_one == weeks_two and len(weeks_one) > 0
+    with pytest.raises(ValueError, match="offset"):
+        extend.extend_world(half, dt.date(2026, 8, 31), 2024, BASE_END, manifest=ma, order_offset=7,
+                            channels="marketplace")
+
+
+def test_copies_land_after_the_base_and_reset_restores_it(spark, base):
+    grown, _ = extend.extend_world(base, dt.date(2026, 8, 31), 2024, BASE_END, channels="marketplace")
+    cs = grown["catalog_sales"]
+    copies = cs.where(F.col("cs_sold_date") > F.lit(BASE_END))
+    assert copies.count() > 0
+    assert copies.where(F.col("cs_order_number") < 10 ** 8).count() == 0
+    assert copies.where(F.col("cs_sold_date") > F.lit(dt.date(2026, 9, 7))).count() == 0
+    orphan = grown["catalog_returns"].join(
+        cs.select(F.col("cs_order_number").alias("cr_order_number"), F.col("cs_item_sk").alias("cr_item_sk")),
+        ["cr_order_number", "cr_item_sk"], "left_anti")
+    base_orphans = base["catalog_returns"].join(
+        base["catalog_sales"].select(F.col("cs_order_number").alias("cr_order_number"),
+                                     F.col("cs_item_sk").alias("cr_item_sk")),
+        ["cr_order_number", "cr_item_sk"], "left_anti")
+    assert orphan.count() == base_orphans.count()
+    back = maintenance.extend_reset(grown, BASE_END, "marketplace")
+    assert _rows(back["catalog_sales"]) == _rows(base["catalog_sales"])
+    assert _rows(back["catalog_returns"]) == _rows(base["catalog_returns"])

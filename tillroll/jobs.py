@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import (cube, decisions, entities, maintenance, operational, quality, recon,
-                            release, returnflow, saved, settlement, timeline)
+from tillroll.plans import (cube, decisions, entities, extend, maintenance, operational, quality,
+                            recon, release, returnflow, saved, settlement, timeline)
 from tillroll.session import shared_dir
 from tillroll.sources import publish
 from tillroll.sources.world import World
@@ -382,3 +382,12 @@ def derive_event_timeline(spark: SparkSession, path: str) -> DataFrame:
 
 def check_timeline(spark: SparkSession, path: str) -> DataFrame:
     return timeline.world_check_timeline(_world(spark, path))
+
+
+# table maintenance and fingerprints
+def extend_facts(spark: SparkSession, path: str) -> DataFrame:
+    return extend.world_extension_manifest(_world(spark, path))
+
+
+def table_fingerprints(spark: SparkSession, path: str) -> DataFrame:
+    return quality.world_fingerprints(_world(spark, path))

@@ -1,0 +1,163 @@
+"""Extending the facts forward by copying a template year, week by week.
+
+Target weeks after each fact's base end are filled from the template
+year's 52 weeks: cycle ``k`` moves dates by ``364 * k`` days (same
+weekday), order numbers by ``order_offset * k`` (distinct from every
+original and every other cycle), and scales quantities and money by a
+stable factor within +-``jitter_bp`` basis points. A return is copied only
+with its copied sale. The manifest records (target week, fact, rows); weeks
+already in it are skipped, so extending in two steps equals extending once.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, LongType
+
+from tillroll.functions.calendar import WEEK_SEQ_ORIGIN, week_seq
+from tillroll.functions.hashing import stable_hash
+from tillroll.operators.channels import RETURNS_TABLE, SALES_TABLE, resolve_channels
+from tillroll.sources.world import World
+
+MANIFEST_SCHEMA = "target_week_seq int, template_week_seq int, k int, fact string, rows bigint, order_offset bigint"
+MAX_KEY = 2 ** 63 - 1
+
+
+def _week_seq_of(d: dt.date) -> int:
+    return (d - WEEK_SEQ_ORIGIN).days // 7 + 1
+
+
+def template_weeks(template_year: int) -> int:
+    """The first week_seq wholly inside the template year; its 52 weeks
+    must also lie inside it."""
+    first = dt.date(template_year, 1, 1)
+    ws0 = _week_seq_of(first) + (0 if (first - WEEK_SEQ_ORIGIN).days % 7 == 0 else 1)
+    last_day = WEEK_SEQ_ORIGIN + dt.timedelta(days=(ws0 + 51) * 7 - 1)
+    if last_day.year != template_year:
+        raise ValueError(f"template year {template_year} does not hold 52 whole weeks")
+    return ws0
+
+
+def week_plan(spark: SparkSession, base_end: dt.date, until: dt.date, template_year: int,
+              manifest: DataFrame | None = None) -> DataFrame:
+    """(target_week_seq, template_week_seq, k) for the weeks after
+    ``base_end`` up to the week of ``until`` not yet in the manifest. The
+    plan has one row per week, a bounded table."""
+    ws0 = template_weeks(template_year)
+    if base_end <= WEEK_SEQ_ORIGIN + dt.timedelta(days=(ws0 + 51) * 7 - 1):
+        raise ValueError("the data ends inside the template year")
+    w_from, w_to = _week_seq_of(base_end + dt.timedelta(days=1)), _week_seq_of(until)
+    weeks = spark.range(w_from, w_to + 1).select(
+        F.col("id").cast("int").alias("target_week_seq"),
+        (F.lit(ws0) + (F.col("id") - ws0) % 52).cast("int").alias("template_week_seq"),
+        F.floor((F.col("id") - ws0) / 52).cast("int").alias("k"))
+    if manifest is not None:
+        weeks = weeks.join(manifest.select("target_week_seq").distinct(), "target_week_seq", "left_anti")
+    return weeks
+
+
+def _copy_columns(df: DataFrame, date_col: str, order_col: str, k: F.Column, offset: int,
+                  factor: F.Column) -> list[F.Column]:
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.name == date_col or f.name.endswith("_date"):
+            cols.append(F.date_add(c, (k * 364).cast("int")).alias(f.name))
+        elif f.name == order_col:
+            cols.append((c + F.lit(offset) * k).cast(f.dataType).alias(f.name))
+        elif "quantity" in f.name and isinstance(f.dataType, (IntegerType, LongType)):
+            cols.append(F.round(c * factor).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, DecimalType):
+            cols.append(F.round(c * factor, f.dataType.scale).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(c)
+    return cols
+
+
+def extend_sales(sales: DataFrame, weeks: DataFrame, date_col: str, order_col: str, item_col: str,
+                 base_end: dt.date, order_offset: int = 10 ** 8, jitter_bp: int = 200,
+                 salt: str = "extend") -> DataFrame:
+    """Copies of the template rows into the planned weeks after ``base_end``.
+
+    The week plan is broadcast (one row per week); each template row meets
+    the target weeks of its template week by an equi-join.
+    """
+    plan = F.broadcast(weeks.select("template_week_seq", "target_week_seq", "k"))
+    rows = sales.withColumn("_tw", week_seq(date_col)).join(
+        plan, F.col("_tw") == F.col("template_week_seq"))
+    factor = 1 + ((stable_hash(F.lit(salt), F.col(order_col), F.col(item_col), F.col("k"))
+                   % (2 * jitter_bp + 1)) - jitter_bp) / 10000.0
+    copies = rows.select(*_copy_columns(sales, date_col, order_col, F.col("k"), order_offset, factor),
+                         "target_week_seq", "template_week_seq", "k")
+    return copies.where(F.col(date_col) > F.lit(base_end))
+
+
+def extend_returns(returns: DataFrame, sales_copies: DataFrame, order_col: str, item_col: str,
+                   r_order: str, r_item: str, r_date: str, order_offset: int = 10 ** 8,
+                   jitter_bp: int = 200, salt: str = "extend") -> DataFrame:
+    """Copies of returns whose sale was copied: shifted by the sale's cycle,
+    attributed to the week of the shifted return date (the sale's week when
+    the return is undated)."""
+    copied = (sales_copies.select((F.col(order_col) - F.lit(order_offset) * F.col("k")).alias(r_order),
+                                  F.col(item_col).alias(r_item), "k", F.col("target_week_seq").alias("_sale_week"))
+              .dropDuplicates([r_order, r_item, "k"]))
+    joined = returns.join(copied, [r_order, r_item])
+    factor = 1 + ((stable_hash(F.lit(salt), F.col(r_order), F.col(r_item), F.col("k"))
+                   % (2 * jitter_bp + 1)) - jitter_bp) / 10000.0
+    out = joined.select(*_copy_columns(returns, r_date, r_order, F.col("k"), order_offset, factor),
+                        "k", "_sale_week")
+    return out.withColumn("target_week_seq", F.coalesce(week_seq(r_date), F.col("_sale_week"))).drop("_sale_week")
+
+
+def extend_world(world: World, until: dt.date, template_year: int, base_end: dt.date,
+                 manifest: DataFrame | None = None, order_offset: int = 10 ** 8,
+                 channels: str = "all") -> tuple[World, DataFrame]:
+    """The world with sales and returns extended to ``until``, and the
+    manifest rows of this step. Refuses a manifest written with another
+    order offset, and keys that would overflow."""
+    spark = world["warehouse"].sparkSession
+    if manifest is not None:
+        offsets = [r[0] for r in manifest.select("order_offset").distinct().limit(2).collect()]
+        if offsets and offsets != [order_offset]:
+            raise ValueError(f"manifest was written with order offset(s) {offsets}, not {order_offset}")
+    weeks = week_plan(spark, base_end, until, template_year, manifest)
+    max_k = weeks.agg(F.max("k")).collect()[0][0]
+    if max_k is not None:
+        for ch in resolve_channels(channels):
+            top = world[SALES_TABLE[ch]].agg(F.max(world[SALES_TABLE[ch]].columns[0])).collect()[0][0]
+            if top is not None and top + order_offset * max_k > MAX_KEY:
+                raise ValueError(f"{SALES_TABLE[ch]}: order numbers would overflow at cycle {max_k}")
+    replaced, counts = {}, []
+    for ch in resolve_channels(channels):
+        s_name, r_name = SALES_TABLE[ch], RETURNS_TABLE[ch]
+        sales, rets = world[s_name], world[r_name]
+        order_col, item_col, date_col = sales.columns[0], sales.columns[1], sales.columns[2]
+        s_copy = extend_sales(sales, weeks, date_col, order_col, item_col, base_end, order_offset)
+        r_copy = extend_returns(rets, s_copy, order_col, item_col, rets.columns[0], rets.columns[1],
+                                rets.columns[2], order_offset)
+        for fact, df in ((s_name, s_copy), (r_name, r_copy)):
+            counts.append(df.groupBy("target_week_seq", "k").agg(F.count(F.lit(1)).alias("rows"))
+                          .withColumn("fact", F.lit(fact)))
+        replaced[s_name] = sales.unionByName(s_copy.select(*sales.columns))
+        replaced[r_name] = rets.unionByName(r_copy.select(*rets.columns))
+    manifest_rows = counts[0]
+    for c in counts[1:]:
+        manifest_rows = manifest_rows.unionByName(c)
+    manifest_rows = (manifest_rows.join(F.broadcast(weeks.select("target_week_seq", "template_week_seq")),
+                                        "target_week_seq")
+                     .withColumn("order_offset", F.lit(order_offset).cast("bigint"))
+                     .select("target_week_seq", "template_week_seq", "k", "fact", "rows", "order_offset"))
+    return world.replace(**replaced), manifest_rows
+
+
+def world_extension_manifest(world: World, until: dt.date = dt.date(2027, 3, 31),
+                             template_year: int = 2024) -> DataFrame:
+    """Rows the extension to ``until`` would add per target week and fact,
+    copying the template year into the weeks after the facts' last
+    marketplace sale."""
+    base_end = world["catalog_sales"].agg(F.max("cs_sold_date")).collect()[0][0]
+    _, manifest = extend_world(world, until, template_year, base_end)
+    return manifest

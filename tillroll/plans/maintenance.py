@@ -248,3 +248,80 @@ def extend_reset_sales(world: World, base_end: dt.date = dt.date(2025, 12, 31))
 EXTEND_RESET_SQL = """
 SELECT * FROM catalog_sales WHERE cs_sold_date <= DATE '2025-12-31' OR cs_sold_date IS NULL
 """
+
+# --------------------------------------------------------------- sampled update
+
+
+def sampled_update(df: DataFrame, scope: Column, key: Column, salt: str, percent: int,
+                   values: Mapping[str, Column]) -> DataFrame:
+    """Overwrite columns for a stable cohort: rows in ``scope`` whose
+    ``stable_hash(salt, key) % 100 < percent`` get the new values (zeroed
+    stock, a reassigned reason); every other row is unchanged."""
+    from tillroll.functions.hashing import in_cohort
+    hit = F.coalesce(scope, F.lit(False)) & in_cohort(key, salt, percent)
+    return df.select(*[F.when(hit, values[c]).otherwise(F.col(c)).cast(df.schema[c].dataType).alias(c)
+                       if c in values else F.col(c) for c in df.columns])
+
+
+# ------------------------------------------------------- journaled stock changes
+
+JOURNAL_SCHEMA = "inv_date date, inv_item_sk bigint, inv_warehouse_sk int, old_quantity int, inserted boolean"
+
+
+def journaled_upsert(inventory: DataFrame, changes: DataFrame, mode: str = "set") -> tuple[DataFrame, DataFrame]:
+    """Raise (``mode='add'``) or set the latest stock of (item, warehouse)
+    pairs; a pair with no snapshot gets one on the change's date. Returns
+    (new inventory, journal); the journal keeps the first old value of each
+    changed snapshot (NULL included) or marks it inserted, so ``undo_journal``
+    restores the input exactly. ``changes``: (inv_date, inv_item_sk,
+    inv_warehouse_sk, quantity); the date is used only for inserts."""
+    from tillroll.operators.snapshot import latest_snapshot
+    keys = ["inv_item_sk", "inv_warehouse_sk"]
+    latest = (latest_snapshot(inventory.join(changes.select(*keys), keys, "left_semi"), "inv_date", keys)
+              .select("inv_date", *keys).distinct())
+    target = (changes.select(F.col("inv_date").alias("_new_date"), *keys, "quantity")
+              .join(latest, keys, "left")
+              .select(F.coalesce("inv_date", "_new_date").alias("inv_date"), *keys, "quantity",
+                      F.col("inv_date").isNull().alias("inserted")))
+    snap = ["inv_date", *keys]
+    old = inventory.join(target.select(*snap), snap, "left_semi")
+    journal = (target.join(old.select(*snap, F.col("inv_quantity_on_hand").alias("old_quantity")), snap, "left")
+               .select(*snap, "old_quantity", "inserted").dropDuplicates(snap))
+    new_q = (F.col("quantity") if mode == "set"
+             else F.coalesce(F.col("inv_quantity_on_hand"), F.lit(0)) + F.col("quantity"))
+    updated = (inventory.join(target.where(~F.col("inserted")).select(*snap, "quantity"), snap, "left")
+               .select(*snap, F.when(F.col("quantity").isNotNull(), new_q)
+                       .otherwise(F.col("inv_quantity_on_hand")).cast("int").alias("inv_quantity_on_hand")))
+    inserted = target.where("inserted").select(*snap, F.col("quantity").cast("int").alias("inv_quantity_on_hand"))
+    return updated.unionByName(inserted).select(*inventory.columns), journal
+
+
+def undo_journal(inventory: DataFrame, journal: DataFrame) -> DataFrame:
+    """Restore journaled old values (NULL too) and drop inserted snapshots."""
+    snap = ["inv_date", "inv_item_sk", "inv_warehouse_sk"]
+    kept = inventory.join(journal.where("inserted").select(*snap), snap, "left_anti")
+    restored = kept.join(journal.where(~F.col("inserted")).select(*snap, "old_quantity",
+                                                                  F.lit(True).alias("_j")), snap, "left")
+    return restored.select(*snap, F.when(F.col("_j"), F.col("old_quantity"))
+                           .otherwise(F.col("inv_quantity_on_hand")).alias("inv_quantity_on_hand")
+                           ).select(*inventory.columns)
+
+
+# ----------------------------------------------------------- geography remap
+
+
+def remap_geography(addresses: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Many-to-one state -> region map: ``mapping`` (state, region,
+    region_code, town, postcode_prefix) must hold a '(null)' row for
+    addresses without a state. The new postcode is the prefix plus a
+    two-digit suffix by a stable hash of the address; the map is a small
+    table and is broadcast."""
+    from tillroll.functions.hashing import stable_hash
+    key = F.coalesce(F.upper(F.trim("ca_state")), F.lit("(null)"))
+    mapped = addresses.join(F.broadcast(mapping.withColumnRenamed("state", "_state")),
+                            key == F.col("_state"), "left")
+    suffix = F.lpad((stable_hash(F.lit("zip"), F.col("ca_address_sk")) % 100).cast("string"), 2, "0")
+    return mapped.select(
+        *[c for c in addresses.columns if c not in ("ca_state", "ca_city", "ca_zip")],
+        F.col("region").alias("ca_state"), F.col("town").alias("ca_city"),
+        F.concat(F.col("postcode_prefix"), suffix).alias("ca_zip"), "region_code")

@@ -292,3 +292,12 @@ def world_invoices(world: World, as_of: dt.date = AS_OF, template_year: int = 20
     open_o, _ = reprice_open_orders(orders, lines, price_list, cust_prices, as_of, open_orders,
                                     0.8 * confirmation_threshold)
     return derive_invoices(open_o)
+
+
+def invoices_for_orders_placed(orders: DataFrame, invoices: DataFrame, start: dt.date,
+                               end: dt.date) -> DataFrame:
+    """Invoices of the orders placed in ``[start, end]``: count and amount.
+    The order side is filtered before the join."""
+    placed = orders.where(F.col("placed_date").between(F.lit(start), F.lit(end))).select("order_number")
+    return (invoices.join(placed, "order_number", "left_semi")
+            .agg(F.count(F.lit(1)).alias("invoices"), F.sum("amount").alias("amount")))

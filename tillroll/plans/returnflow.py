@@ -340,3 +340,25 @@ def world_returns_review_report(world: World, as_of: dt.date = AS_OF) -> DataFra
 
 def world_decide_return(world: World, as_of: dt.date = AS_OF) -> DataFrame:
     return decide_return(world, world_history(world, as_of), as_of)
+
+
+def returns_review(history: DataFrame, receipts: DataFrame, items: DataFrame) -> DataFrame:
+    """Request x line x category, left-joined to receipts: a line with two
+    receipts appears twice, with its amount on both rows."""
+    cats = items.select(F.col("i_item_sk").alias("item_sk"), strip_blanks("i_category").alias("category"))
+    return (history.join(cats, "item_sk", "left")
+            .join(receipts.select("line_id", "receipt_id", "received_date", "condition"), "line_id", "left")
+            .select("request_number", "requested_date", "line_id", "item_sk", "category", "quantity",
+                    (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)").alias("amount"),
+                    "state", "way", "receipt_id", "received_date", "condition"))
+
+
+def refunds_across_periods(credit_notes: DataFrame, payments: DataFrame, paid_from: dt.date,
+                           paid_to: dt.date, issued_from: dt.date, issued_to: dt.date) -> DataFrame:
+    """Refunds paid in one period on credit notes issued in another (both
+    periods inclusive), summed: each side filtered, then joined."""
+    paid = payments.where(F.col("paid_date").between(F.lit(paid_from), F.lit(paid_to)))
+    issued = credit_notes.where(F.col("issued_date").between(F.lit(issued_from), F.lit(issued_to)))
+    j = paid.select("credit_note_id", F.col("amount").alias("_paid")).join(
+        issued.select("credit_note_id"), "credit_note_id")
+    return j.agg(F.count(F.lit(1)).alias("payments"), F.sum("_paid").alias("amount"))
