@@ -115,3 +115,21 @@ def test_lapsed_confirmation_becomes_a_sales_hold_and_digest(spark):
     notices = spark.createDataFrame([("finance", i) for i in range(5)] + [("logistics", 9)], "who string, about int")
     digest = {r.who: (r.notices, r.first_subjects) for r in ledger.action_digest(notices, cap=2).collect()}
     assert digest == {"finance": (5, ["0", "1"]), "logistics": (1, ["9"])}
+
+
+def test_recipe_runs_write_ledger_and_write_back_once(spark, odd_dir):
+    from tillroll import World
+    from tillroll.plans import decisions
+    world = World.read(spark, odd_dir)
+    base = tempfile.mkdtemp(prefix="tillroll-runs-")
+    v1 = decisions.run_reorder_proposals(world, f"{base}/ledger", f"{base}/proposals", "r1")
+    n = v1.count()
+    decisions.run_reorder_proposals(world, f"{base}/ledger", f"{base}/proposals", "r1")
+    assert spark.read.parquet(f"{base}/proposals").count() == n
+    assert ledger.read_ledger(spark, f"{base}/ledger").where("recipe = 'reorder_proposals'").count() == n
+    w1 = decisions.run_winback(world, f"{base}/ledger", f"{base}/mails", "w1", dt.datetime(2026, 11, 2, 8),
+                               active_orders=2)
+    if w1.count():
+        again = decisions.run_winback(world, f"{base}/ledger", f"{base}/mails", "w2",
+                                      dt.datetime(2026, 11, 3, 8), active_orders=2)
+        assert again.count() == 0  # everyone was just mailed, so nobody is offered again

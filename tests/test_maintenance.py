@@ -122,3 +122,34 @@ def test_apply_once_refuses_other_parameters(spark):
     assert calls == [1]
     with pytest.raises(publish.StepConflict):
         publish.apply_once(spark, log, "fx", {"rate": 25}, lambda: 1)
+
+
+def test_redate_and_currency_publish_once(spark, odd_dir):
+    world = World.read(spark, odd_dir)
+    target, log = tempfile.mkdtemp(prefix="tillroll-redate-"), tempfile.mkdtemp(prefix="tillroll-log-")
+    rows = maintenance.publish_redated(world, 1, target, log)
+    assert rows == sum(world[n].count() for n in TABLES)
+    assert maintenance.publish_redated(world, 1, target, log) == rows
+    with pytest.raises(publish.StepConflict):
+        maintenance.publish_redated(world, 2, target, log)
+    moved = publish.read_published(spark, target)
+    before = world["web_sales"].agg(F.max("ws_sold_date")).collect()[0][0]
+    after = moved["web_sales"].agg(F.max("ws_sold_date")).collect()[0][0]
+    assert after.year == before.year + 1
+    ctarget = tempfile.mkdtemp(prefix="tillroll-fx-")
+    maintenance.publish_converted(world, 23, ctarget, log)
+    with pytest.raises(publish.StepConflict):
+        maintenance.publish_converted(world, 25, ctarget, log)
+    converted = publish.read_published(spark, ctarget)["store_sales"]
+    assert converted.schema["ss_ext_sales_price"].dataType.precision == 12
+
+
+def test_cascade_delete_publishes_both_tables_together(spark, odd_dir):
+    world = World.read(spark, odd_dir)
+    target = tempfile.mkdtemp(prefix="tillroll-cascade-")
+    maintenance.publish_cascade_delete(world, maintenance.march_2025_warehouse_4(), target, "v1")
+    after = publish.read_published(spark, target)
+    assert after["catalog_sales"].where(maintenance.march_2025_warehouse_4()).count() == 0
+    removed_sales = world["catalog_sales"].count() - after["catalog_sales"].count()
+    assert removed_sales == world["catalog_sales"].where(maintenance.march_2025_warehouse_4()).count()
+    assert after["catalog_returns"].count() <= world["catalog_returns"].count()

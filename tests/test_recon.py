@@ -32,6 +32,7 @@ CASES = [
     (recon.recon_holiday_share, recon.RECON_HOLIDAY_SHARE_SQL),
     (recon.recon_warehouse_share, recon.RECON_WAREHOUSE_SHARE_SQL),
     (recon.recon_extended_months, recon.RECON_EXTENDED_MONTHS_SQL),
+    (recon.public_holidays_of_sales_years, recon.PUBLIC_HOLIDAYS_SQL),
 ]
 
 

@@ -99,3 +99,12 @@ def test_a_line_at_the_return_window_edge_is_not_late(spark):
         "delivered_date date")
     hist = returnflow.decide_return_history(rows, AS_OF).collect()[0]
     assert hist.state == "closed" and hist.way == "refund_no_return"
+
+
+def test_line_phases_cover_every_line(flow, spark):
+    world, _, history, _ = flow
+    phases = returnflow.return_line_phases(history, world, AS_OF)
+    assert phases.count() == history.count()
+    assert phases.where("received").count() == history.where("state = 'received'").count()
+    small = history.where(F.col("quantity") * F.col("unit_price") < 15).count()
+    assert phases.where("small_value").count() == small

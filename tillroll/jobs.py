@@ -391,3 +391,7 @@ def extend_facts(spark: SparkSession, path: str) -> DataFrame:
 
 def table_fingerprints(spark: SparkSession, path: str) -> DataFrame:
     return quality.world_fingerprints(_world(spark, path))
+
+
+def public_holidays(spark: SparkSession, path: str) -> DataFrame:
+    return recon.public_holidays_of_sales_years(_world(spark, path))

@@ -325,3 +325,55 @@ def remap_geography(addresses: DataFrame, mapping: DataFrame) -> DataFrame:
         *[c for c in addresses.columns if c not in ("ca_state", "ca_city", "ca_zip")],
         F.col("region").alias("ca_state"), F.col("town").alias("ca_city"),
         F.concat(F.col("postcode_prefix"), suffix).alias("ca_zip"), "region_code")
+
+
+# ------------------------------------------------------------ publishing steps
+
+def _publish_world(world: World, target: str, version: str, names=TABLES) -> int:
+    from tillroll.sources.publish import publish_tables
+    counts = publish_tables({n: world[n] for n in names if n in world}, target, version)
+    return int(counts.agg(F.sum("rows")).collect()[0][0] or 0)
+
+
+def publish_redated(world: World, years: int, target: str, log_dir: str) -> int:
+    """Shift every date column and birth year of every table by ``years`` and
+    publish the result under ``target``; the shift is recorded under
+    ``log_dir`` and a second shift with other parameters is refused."""
+    from tillroll.sources.publish import apply_once, fingerprint
+    spark = world["warehouse"].sparkSession
+    return apply_once(spark, log_dir, "redate", {"years": years},
+                      lambda: _publish_world(redate_world(world, years), target,
+                                             "v" + fingerprint({"redate": years})))
+
+
+def publish_converted(world: World, rate: float, target: str, log_dir: str) -> int:
+    """Convert every money column of every table at ``rate`` and publish;
+    a second conversion with another rate is refused."""
+    from tillroll.sources.publish import apply_once, fingerprint
+    spark = world["warehouse"].sparkSession
+    return apply_once(spark, log_dir, "currency", {"rate": rate},
+                      lambda: _publish_world(convert_world(world, rate), target,
+                                             "v" + fingerprint({"currency": rate})))
+
+
+def publish_cascade_delete(world: World, predicate: Column, target: str, version: str,
+                           channel: str = "marketplace") -> int:
+    """Write the channel's sales without the deleted lines and its returns
+    without theirs as one version: both tables are published together (the
+    marker is written after both) or neither is."""
+    after = cascade_delete(world, predicate, channel)
+    return _publish_world(after, target, version, (SALES_TABLE[channel], RETURNS_TABLE[channel]))
+
+
+def publish_extend_reset(world: World, base_end: dt.date, target: str, version: str,
+                         manifest_path: str | None = None) -> int:
+    """Publish the world without copies beyond ``base_end`` (returns of
+    copied sales first, then the sales and stock snapshots) and clear the
+    extension manifest."""
+    from tillroll.plans.extend import MANIFEST_SCHEMA
+    after = extend_reset(world, base_end)
+    rows = _publish_world(after, target, version)
+    if manifest_path:
+        spark = world["warehouse"].sparkSession
+        spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(manifest_path)
+    return rows

@@ -450,3 +450,21 @@ SELECT channel, year, CAST(ROUND(rev, 0) AS DECIMAL(17, 0)) AS revenue,
        CAST(hrev AS DOUBLE) * 100 / NULLIF(CAST(rev AS DOUBLE), 0) AS holiday_pct
   FROM s
 """
+
+
+def public_holidays_of_sales_years(world: World, country: str = "us") -> DataFrame:
+    """The public holidays of every year in which a sale is dated (observed
+    weekdays included), with the weekday name."""
+    from tillroll.functions.calendar import calendar
+    years = (channel_sales(world, "all", ["sold_date"]).where(F.col("sold_date").isNotNull())
+             .select(F.year("sold_date").alias("year")).distinct())
+    spark = world["warehouse"].sparkSession
+    cal = F.broadcast(calendar(spark, country=country).where("holiday").select("date", "year", "day_name"))
+    return cal.join(years, "year").select("date", F.lit(country).alias("country"), "day_name")
+
+
+PUBLIC_HOLIDAYS_SQL = f"""
+WITH sales AS ({CHANNEL_SALES_SQL}), hol AS ({US_HOLIDAYS_SQL})
+SELECT d AS date, 'us' AS country, dayname(d) AS day_name
+  FROM hol WHERE year(d) IN (SELECT DISTINCT year(sold_date) FROM sales WHERE sold_date IS NOT NULL)
+"""

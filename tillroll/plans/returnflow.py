@@ -362,3 +362,38 @@ def refunds_across_periods(credit_notes: DataFrame, payments: DataFrame, paid_fr
     j = paid.select("credit_note_id", F.col("amount").alias("_paid")).join(
         issued.select("credit_note_id"), "credit_note_id")
     return j.agg(F.count(F.lit(1)).alias("payments"), F.sum("_paid").alias("amount"))
+
+
+def return_line_phases(history: DataFrame, world: World, as_of: dt.date = AS_OF,
+                       params: dict | None = None) -> DataFrame:
+    """Flags of each return line: received (waiting for a decision), bought
+    here (a delivered order of the customer holds the item; an undelivered
+    order never counts), late (delivered before the return window), small
+    value, in stock at the customer's centre, and abusive returner (returned
+    share of the last year above the limit)."""
+    p = {**DEFAULTS, **(params or {})}
+    value = F.col("quantity") * F.col("unit_price")
+    since = F.lit(as_of - dt.timedelta(days=365))
+    returned = (history.where((F.col("requested_date") >= since) & (F.col("state") != "rejected"))
+                .groupBy("customer_sk").agg(F.sum(value).alias("_returned")))
+    bought = (derive_order_lines(world, as_of).where(F.col("sold_date") >= since)
+              .groupBy("customer_sk").agg(F.sum("ext_sales_price").alias("_bought")))
+    centers = customer_center(world).select("customer_sk", "center_sk")
+    stock = (latest_snapshot(world["inventory"].join(history.select(F.col("item_sk").alias("inv_item_sk")),
+                                                     "inv_item_sk", "left_semi"),
+                             "inv_date", ["inv_item_sk", "inv_warehouse_sk"])
+             .groupBy(F.col("inv_item_sk").alias("item_sk"), F.col("inv_warehouse_sk").alias("center_sk"))
+             .agg(F.sum("inv_quantity_on_hand").alias("_q")))
+    v = (history.join(returned, "customer_sk", "left").join(bought, "customer_sk", "left")
+         .join(centers, "customer_sk", "left").join(stock, ["item_sk", "center_sk"], "left"))
+    share = F.coalesce("_returned", F.lit(0)).cast("double") / F.when(
+        F.col("_bought") != 0, F.col("_bought").cast("double"))
+    return v.select(
+        "line_id", "request_number", "customer_sk", "item_sk",
+        (F.col("state") == "received").alias("received"),
+        F.col("delivered_date").isNotNull().alias("bought_here"),
+        F.coalesce(F.col("delivered_date") < F.date_sub(F.lit(as_of), int(p["return_window"])),
+                   F.lit(False)).alias("late"),
+        (value < p["small_value"]).alias("small_value"),
+        (F.coalesce("_q", F.lit(0)) >= F.col("quantity")).alias("in_stock_at_center"),
+        F.coalesce(share > p["abuse_share"], F.lit(False)).alias("abusive_returner"))

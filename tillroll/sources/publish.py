@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,15 +59,20 @@ def publish_tables(tables: dict[str, DataFrame], target: str, version: str,
     """
     spark = next(iter(tables.values())).sparkSession
     if published_version(spark, target) != version:
-        for name, df in tables.items():
-            writer = df.write.mode("overwrite")
+        def write(name: str) -> tuple[str, int]:
+            writer = tables[name].write.mode("overwrite")
             part = (partition_by or {}).get(name)
             if part:
                 writer = writer.partitionBy(part)
             writer.parquet(f"{target}/{version}/{name}")
+            return name, spark.read.parquet(f"{target}/{version}/{name}").count()
+
+        # The tables are independent jobs; submitting them together lets the
+        # cluster run small tables beside large ones instead of one at a time.
+        with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+            written = dict(pool.map(write, list(tables)))
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        rows = [(version, name, spark.read.parquet(f"{target}/{version}/{name}").count(), now)
-                for name in tables]
+        rows = [(version, name, written[name], now) for name in tables]
         (spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1)
          .write.mode("overwrite").json(f"{target}/{MARKER}"))
     marker = read_json_table(spark, f"{target}/{MARKER}", MARKER_SCHEMA)
@@ -78,7 +84,7 @@ def read_published(spark: SparkSession, target: str) -> World:
     version = published_version(spark, target)
     if version is None:
         raise FileNotFoundError(f"nothing published under {target}")
-    return World.read(spark, f"{target}/{version}", suffix="")
+    return World.read(spark, f"{target}/{version}", suffix="", declared=False)
 
 
 STEP_SCHEMA = "step string, params_fp string, params string, rows bigint, applied_at string"

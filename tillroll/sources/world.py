@@ -35,14 +35,21 @@ class World:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, fmt: str = "parquet", suffix: str = ".parquet",
-             names: Iterable[str] = TABLES, currency: str = "USD", locale: str = "en") -> "World":
-        """Open ``{path}/{name}{suffix}`` for each table, with its declared schema."""
+             names: Iterable[str] = TABLES, currency: str = "USD", locale: str = "en",
+             declared: bool = True) -> "World":
+        """Open ``{path}/{name}{suffix}`` for each table, with its declared
+        schema; ``declared=False`` keeps the stored types (for tables this
+        library published itself, such as a world with widened money)."""
         root = path.rstrip("/")
 
         def opener(name: str) -> Callable[[], DataFrame]:
             # Selecting the declared columns drops partition columns of published tables.
-            return lambda: (spark.read.format(fmt).schema(SCHEMAS[name])
-                            .load(f"{root}/{name}{suffix}").select(*SCHEMAS[name].fieldNames()))
+            def open_table() -> DataFrame:
+                reader = spark.read.format(fmt)
+                if declared:
+                    reader = reader.schema(SCHEMAS[name])
+                return reader.load(f"{root}/{name}{suffix}").select(*SCHEMAS[name].fieldNames())
+            return open_table
 
         return cls({name: opener(name) for name in names}, currency=currency, locale=locale)
 
