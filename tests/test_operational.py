@@ -64,3 +64,13 @@ def test_orders_agree_with_their_lines(spark, request, folder):
             assert 3 <= (row.delivered_date - row.placed_date).days <= 7
             assert row.placed_date < dt.date(2026, 10, 23)
     assert len(orders.columns) == 7 and orders.columns[-1] == "delivered_date"
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_routed_decisions_match_sql_on_their_deterministic_columns(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    world = World.read(spark, path)
+    reorder = decisions.reorder_proposals(world).drop("verdict_reason")
+    assert_same_rows(reorder, decisions.REORDER_PROPOSALS_SQL, path)
+    lapsed = decisions.winback(world).drop("verdict_reason")
+    assert_same_rows(lapsed, decisions.WINBACK_SQL, path)

@@ -105,7 +105,9 @@ def derive_order_lines(world: World, as_of: dt.date = dt.date(2026, 11, 2)) -> D
         F.col("_customer").alias("customer_sk"), "channel")
 
 
-DERIVE_ORDER_LINES_SQL = """
+# Order-level building blocks in plain SQL: lines with the complete flag,
+# each order's modal customer and its placement date.
+ORDER_CTES_SQL = """
 WITH l AS (
   SELECT 'web' AS channel, ws_order_number + 20000000 AS order_number, ws_item_sk AS item_sk,
          ws_sold_date AS sold_date, ws_bill_customer_sk AS customer_sk,
@@ -123,6 +125,9 @@ cust AS (SELECT channel, order_number, customer_sk FROM (
              FROM c WHERE customer_sk IS NOT NULL GROUP BY 1, 2, 3) t WHERE rn = 1),
 h AS (SELECT c.channel, c.order_number, min(sold_date) AS placed_date
         FROM c GROUP BY 1, 2 HAVING bool_or(complete) AND min(sold_date) <= DATE '2026-11-02')
+"""
+
+DERIVE_ORDER_LINES_SQL = ORDER_CTES_SQL + """
 SELECT c.order_number, CAST(row_number() OVER (PARTITION BY c.channel, c.order_number
                                                 ORDER BY c.item_sk) AS INTEGER) AS line_no,
        c.item_sk, c.quantity, c.price AS ext_sales_price,
@@ -134,6 +139,11 @@ SELECT c.order_number, CAST(row_number() OVER (PARTITION BY c.channel, c.order_n
  WHERE c.complete
 """
 
+ORDER_HEADERS_SQL = ORDER_CTES_SQL + """
+SELECT h.channel, h.order_number, cust.customer_sk, h.placed_date
+  FROM h JOIN cust USING (channel, order_number)
+"""
+
 
 def derive_price_list(world: World, template_year: int = 2025,
                       as_of: dt.date = dt.date(2026, 11, 2)) -> DataFrame:
