@@ -93,8 +93,14 @@ def derive_order_lines(world: World, as_of: dt.date = dt.date(2026, 11, 2)) -> D
     price (rounded to cents), the order's customer and, for an undated line,
     the order's date."""
     lines = order_sales_lines(world)
-    headers = _order_headers(lines, as_of).select(
-        *ORDER_KEY, F.col("customer_sk").alias("_customer"), "placed_date")
+    return lines_of_orders(lines, _order_headers(lines, as_of))
+
+
+def lines_of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Complete ``lines`` (from ``order_sales_lines``) of the kept
+    ``orders``, numbered per order, with unit price, the order's customer
+    and, for an undated line, the order's date."""
+    headers = orders.select(*ORDER_KEY, F.col("customer_sk").alias("_customer"), "placed_date")
     kept = lines.where("complete").join(headers, ORDER_KEY)
     numbered = Window.partitionBy(*ORDER_KEY).orderBy("item_sk")
     return kept.select(
@@ -146,7 +152,7 @@ SELECT h.channel, h.order_number, cust.customer_sk, h.placed_date
 
 
 def derive_price_list(world: World, template_year: int = 2025,
-                      as_of: dt.date = dt.date(2026, 11, 2)) -> DataFrame:
+                      as_of: dt.date = dt.date(2026, 11, 2), lines: DataFrame | None = None) -> DataFrame:
     """List price per (item, channel): the lower median of positive unit
     prices of the template year (all dates when that year has none), plus
     the prior year closed at 97 percent.
@@ -154,7 +160,7 @@ def derive_price_list(world: World, template_year: int = 2025,
     The median comes from a price histogram per pair, so a pair with many
     lines costs one row per distinct price, never a sort of all its lines.
     """
-    lines = derive_order_lines(world, as_of).where(F.col("unit_price") > 0)
+    lines = (lines if lines is not None else derive_order_lines(world, as_of)).where(F.col("unit_price") > 0)
     in_year = F.year("sold_date") == template_year
     hist = lines.groupBy("item_sk", "channel", "unit_price").agg(
         F.count(F.lit(1)).alias("n_all"), F.count_if(in_year).alias("n_year"))
@@ -219,10 +225,12 @@ SELECT c.c_customer_sk AS customer_sk, b.wh AS center_sk, COALESCE(b.total, 0) A
 
 
 def world_orders(world: World, as_of: dt.date = dt.date(2026, 11, 2)) -> DataFrame:
-    """``derive_orders`` computed once into the shared checkpoint folder."""
-    return materialize(derive_orders(world, as_of))
+    """``derive_orders`` computed once per world into the shared checkpoint folder."""
+    return world.memo(("orders", as_of), lambda: materialize(derive_orders(world, as_of)))
 
 
 def world_order_lines(world: World, as_of: dt.date = dt.date(2026, 11, 2)) -> DataFrame:
-    """``derive_order_lines`` computed once into the shared checkpoint folder."""
-    return materialize(derive_order_lines(world, as_of))
+    """``derive_order_lines`` computed once per world, from the materialized
+    orders rather than deriving the order headers a second time."""
+    return world.memo(("order_lines", as_of), lambda: materialize(
+        lines_of_orders(order_sales_lines(world), world_orders(world, as_of))))

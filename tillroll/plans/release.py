@@ -266,7 +266,7 @@ def release_world_orders(world: World, as_of: dt.date = AS_OF, template_year: in
     spark = world["warehouse"].sparkSession
     orders = world_orders(world, as_of)
     lines = world_order_lines(world, as_of)
-    price_list = materialize(derive_price_list(world, template_year, as_of))
+    price_list = materialize(derive_price_list(world, template_year, as_of, lines))
     cust_prices = derive_customer_prices(lines, price_list, template_year)
     open_o, open_l = reprice_open_orders(orders, lines, price_list, cust_prices, as_of, open_orders,
                                          0.8 * confirmation_threshold)
@@ -278,8 +278,8 @@ def release_world_orders(world: World, as_of: dt.date = AS_OF, template_year: in
 
 def world_customer_prices(world: World, as_of: dt.date = AS_OF, template_year: int = 2025) -> DataFrame:
     """Customer prices derived from the world's order lines and price list."""
-    lines = derive_order_lines(world, as_of)
-    return derive_customer_prices(lines, derive_price_list(world, template_year, as_of), template_year)
+    lines = world_order_lines(world, as_of)
+    return derive_customer_prices(lines, derive_price_list(world, template_year, as_of, lines), template_year)
 
 
 def world_invoices(world: World, as_of: dt.date = AS_OF, template_year: int = 2025,
@@ -287,7 +287,7 @@ def world_invoices(world: World, as_of: dt.date = AS_OF, template_year: int = 20
     """Invoices of the orders released by ``as_of`` (all but the open ones)."""
     orders = world_orders(world, as_of)
     lines = world_order_lines(world, as_of)
-    price_list = materialize(derive_price_list(world, template_year, as_of))
+    price_list = materialize(derive_price_list(world, template_year, as_of, lines))
     cust_prices = derive_customer_prices(lines, price_list, template_year)
     open_o, _ = reprice_open_orders(orders, lines, price_list, cust_prices, as_of, open_orders,
                                     0.8 * confirmation_threshold)

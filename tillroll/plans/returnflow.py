@@ -259,7 +259,7 @@ def decide_return(world: World, history: DataFrame, as_of: dt.date = AS_OF,
     since = F.lit(as_of - dt.timedelta(days=365))
     returned = (history.where((F.col("requested_date") >= since) & (F.col("state") != "rejected"))
                 .groupBy("customer_sk").agg(F.sum(value).alias("_returned")))
-    bought = (derive_order_lines(world, as_of).where(F.col("sold_date") >= since)
+    bought = (world_order_lines(world, as_of).where(F.col("sold_date") >= since)
               .groupBy("customer_sk").agg(F.sum("ext_sales_price").alias("_bought")))
     centers = customer_center(world).select("customer_sk", "center_sk")
     pairs = received.select(F.col("item_sk").alias("inv_item_sk")).unionByName(
@@ -303,9 +303,11 @@ def decide_return(world: World, history: DataFrame, as_of: dt.date = AS_OF,
 def world_history(world: World, as_of: dt.date = AS_OF) -> DataFrame:
     """The decided return history of the world, computed once into the
     shared checkpoint folder (it feeds every later return-flow step)."""
-    _, lines = derive_return_requests(world, as_of, world_orders(world, as_of),
-                                      world_order_lines(world, as_of))
-    return materialize(decide_return_history(lines, as_of))
+    def build() -> DataFrame:
+        _, lines = derive_return_requests(world, as_of, world_orders(world, as_of),
+                                          world_order_lines(world, as_of))
+        return materialize(decide_return_history(lines, as_of))
+    return world.memo(("return_history", as_of), build)
 
 
 def world_return_lines(world: World, as_of: dt.date = AS_OF) -> DataFrame:
@@ -376,7 +378,7 @@ def return_line_phases(history: DataFrame, world: World, as_of: dt.date = AS_OF,
     since = F.lit(as_of - dt.timedelta(days=365))
     returned = (history.where((F.col("requested_date") >= since) & (F.col("state") != "rejected"))
                 .groupBy("customer_sk").agg(F.sum(value).alias("_returned")))
-    bought = (derive_order_lines(world, as_of).where(F.col("sold_date") >= since)
+    bought = (world_order_lines(world, as_of).where(F.col("sold_date") >= since)
               .groupBy("customer_sk").agg(F.sum("ext_sales_price").alias("_bought")))
     centers = customer_center(world).select("customer_sk", "center_sk")
     stock = (latest_snapshot(world["inventory"].join(history.select(F.col("item_sk").alias("inv_item_sk")),

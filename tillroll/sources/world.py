@@ -30,6 +30,7 @@ class World:
                  currency: str = "USD", locale: str = "en"):
         self._sources = dict(tables)
         self._opened: dict[str, DataFrame] = {}
+        self._derived: dict[tuple, DataFrame] = {}
         self.currency = currency
         self.locale = locale
 
@@ -73,6 +74,13 @@ class World:
         merged.update(tables)
         return World(merged, currency=self.currency, locale=self.locale)
 
+    def memo(self, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived table of this world, built once (for example orders
+        materialized as of a date) and shared by every step that needs it."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
     def dimension(self, name: str) -> DataFrame:
         """A dimension table, with a broadcast hint when its size is bounded."""
         df = self[name]

@@ -104,7 +104,8 @@ def lifecycle_events(timeline: DataFrame, history: DataFrame) -> DataFrame:
 
 def stream_return_lifecycle_job(spark, path: str):
     """Replay the world's return-line events (written once to the shared
-    folder, one file per week of events) through the lifecycle stream."""
+    folder, one file per month of events, two files per micro-batch)
+    through the lifecycle stream."""
     from pyspark.sql import functions as F
 
     from tillroll.plans.returnflow import world_history
@@ -115,10 +116,10 @@ def stream_return_lifecycle_job(spark, path: str):
     world = World.read(spark, path)
     work = run_dir(spark, "stream_return_lifecycle")
     events = lifecycle_events(world_event_timeline(world), world_history(world))
-    (events.withColumn("week", F.date_trunc("week", "at").cast("date"))
-     .repartition("week").write.partitionBy("week").parquet(f"{work}/events"))
+    (events.withColumn("month", F.trunc("at", "month"))
+     .repartition("month").write.partitionBy("month").parquet(f"{work}/events"))
     schema = "line_id bigint, seq bigint, kind string, at timestamp, route string"
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/events/*")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(f"{work}/events/*")
     q = (return_lifecycle(stream).writeStream.outputMode("append")
          .option("checkpointLocation", f"{work}/checkpoint").format("parquet")
          .option("path", f"{work}/transitions").trigger(availableNow=True).start())
