@@ -309,7 +309,7 @@ def period_revenue_by_warehouse(world: World, period: str = "last_month",
         F.col("w_warehouse_sk").cast("int").alias("warehouse_sk"),
         strip_blanks("w_warehouse_name").alias("warehouse_name"))
     return sums.join(wh, "warehouse_sk").groupBy("warehouse_name").agg(
-        F.sum("revenue").alias("revenue"))
+        F.sum("revenue").cast("decimal(17,2)").alias("revenue"))
 
 
 PERIOD_REVENUE_BY_WAREHOUSE_SQL = f"""
@@ -333,7 +333,7 @@ def product_filter_revenue(world: World, mode: str = "prefix", term: str = "ka",
                .where(in_years("sold_date", year))
                .groupBy("item_sk").agg(F.sum("ext_sales_price").alias("revenue")))
     return by_item.join(items, "item_sk").groupBy("category").agg(
-        F.sum("revenue").alias("revenue"))
+        F.sum("revenue").cast("decimal(17,2)").alias("revenue"))
 
 
 PRODUCT_FILTER_REVENUE_SQL = """

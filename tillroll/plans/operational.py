@@ -41,36 +41,40 @@ def order_sales_lines(world: World) -> DataFrame:
 def _order_headers(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Kept orders with customer, warehouse, placement date and value.
 
-    Lines are first folded into cells of (order, customer, warehouse,
-    complete), which a hot order cannot blow up; the cells are partitioned
-    once by order, and every later aggregate and join on the order reuses
-    that partitioning.
+    One pass: every line is emitted twice, tagged as a customer vote and (if
+    complete) a warehouse vote, and summed per (order, tag, value) with a
+    map-side partial aggregate, so a hot order folds into a few rows per
+    task. A second aggregate per order takes both modes (ties to the lower
+    key) and the order totals together: one scan, two shuffles.
     """
-    cells = (lines.groupBy(*ORDER_KEY, "customer_sk", "warehouse_sk", "complete")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("sold_date").alias("first_date"),
-                  F.sum("ext_sales_price").alias("value"))
-             .repartition(*ORDER_KEY))
-    totals = cells.groupBy(*ORDER_KEY).agg(
-        F.bool_or("complete").alias("has_complete"),
-        F.min("first_date").alias("placed_date"),
-        F.sum(F.when(F.col("complete"), F.col("value"))).alias("value"))
-    customer = _weighted_mode(cells, "customer_sk")
-    warehouse = _weighted_mode(cells.where("complete"), "warehouse_sk")
-    headers = (totals.join(customer, ORDER_KEY, "left").join(warehouse, ORDER_KEY, "left")
-               .where(F.col("has_complete") & F.col("customer_sk").isNotNull()
-                      & (F.col("placed_date") <= F.lit(as_of))))
-    return headers.drop("has_complete")
-
-
-def _weighted_mode(cells: DataFrame, value: str) -> DataFrame:
-    """Most frequent non-NULL ``value`` per order from counted cells; ties go
-    to the lower value."""
-    counted = (cells.where(F.col(value).isNotNull())
-               .groupBy(*ORDER_KEY, value).agg(F.sum("n").alias("_n")))
-    best = counted.groupBy(*ORDER_KEY).agg(
-        F.max(F.struct("_n", (-F.col(value)).alias("_neg"))).alias("_best"))
-    return best.select(*ORDER_KEY, (-F.col("_best._neg")).cast(
-        cells.schema[value].dataType).alias(value))
+    votes = lines.select(
+        *ORDER_KEY, "sold_date", "ext_sales_price", "complete",
+        F.explode(F.array(
+            F.struct(F.lit("c").alias("kind"), F.col("customer_sk").cast("bigint").alias("value")),
+            F.struct(F.lit("w").alias("kind"),
+                     F.when(F.col("complete"), F.col("warehouse_sk")).cast("bigint").alias("value")),
+        )).alias("vote"))
+    counted = votes.groupBy(*ORDER_KEY, F.col("vote.kind").alias("kind"), F.col("vote.value").alias("value")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("sold_date").alias("first_date"),
+        F.sum(F.when(F.col("complete"), F.col("ext_sales_price"))).alias("value_sum"),
+        F.bool_or("complete").alias("has_complete"))
+    is_c, is_w = F.col("kind") == "c", F.col("kind") == "w"
+    known = F.col("value").isNotNull()
+
+    def best(tag) -> F.Column:
+        return F.max(F.when(tag & known, F.struct(F.col("n"), (-F.col("value")).alias("neg"))))
+
+    headers = counted.groupBy(*ORDER_KEY).agg(
+        F.bool_or(is_c & F.col("has_complete")).alias("has_complete"),
+        F.min(F.when(is_c, F.col("first_date"))).alias("placed_date"),
+        F.sum(F.when(is_c, F.col("value_sum"))).cast("decimal(17,2)").alias("value"),
+        best(is_c).alias("_c"), best(is_w).alias("_w"))
+    headers = headers.select(
+        *ORDER_KEY, (-F.col("_c.neg")).alias("customer_sk"),
+        (-F.col("_w.neg")).cast("int").alias("warehouse_sk"), "placed_date", "value", "has_complete")
+    return (headers.where(F.col("has_complete") & F.col("customer_sk").isNotNull()
+                          & (F.col("placed_date") <= F.lit(as_of)))
+            .drop("has_complete"))
 
 
 def derive_orders(world: World, as_of: dt.date = dt.date(2026, 11, 2)) -> DataFrame:

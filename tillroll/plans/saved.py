@@ -133,7 +133,7 @@ def category_revenue(world: World, channel: str = "all", year: int = 2025) -> Da
     item = world["item"].select(F.col("i_item_sk").alias("item_sk"),
                                 strip_blanks("i_category").alias("category"))
     return (by_item.join(item, "item_sk")
-            .groupBy("category").agg(F.sum("revenue").alias("revenue"))
+            .groupBy("category").agg(F.sum("revenue").cast("decimal(17,2)").alias("revenue"))
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last()))
 
 
@@ -156,7 +156,7 @@ def marketplace_revenue_by_warehouse(world: World, year_from: int = 2020,
     wh = world.dimension("warehouse").select(F.col("w_warehouse_sk").alias("warehouse_sk"),
                                              strip_blanks("w_warehouse_name").alias("warehouse_name"))
     return (sums.join(wh, "warehouse_sk")
-            .groupBy("warehouse_name", "year").agg(F.sum("revenue").alias("revenue")))
+            .groupBy("warehouse_name", "year").agg(F.sum("revenue").cast("decimal(17,2)").alias("revenue")))
 
 
 MARKETPLACE_REVENUE_BY_WAREHOUSE_SQL = """
@@ -205,7 +205,7 @@ def returns_by_reason(world: World, channel: str = "all", year: int = 2025) -> D
                                               strip_blanks("r_reason_desc").alias("reason"))
     return (sums.join(reason, "reason_sk")
             .groupBy("reason").agg(F.sum("returned_units").cast("bigint").alias("returned_units"),
-                                   F.sum("returned_amount").alias("returned_amount")))
+                                   F.sum("returned_amount").cast("decimal(17,2)").alias("returned_amount")))
 
 
 RETURNS_BY_REASON_SQL = f"""
@@ -363,7 +363,8 @@ def revenue_by_customer_state(world: World, channel: str = "all", year: int = 20
                .groupBy("addr_sk").agg(revenue_sum().alias("revenue")))
     addr = world["customer_address"].select(F.col("ca_address_sk").alias("addr_sk"),
                                             strip_blanks("ca_state").alias("state"))
-    return by_addr.join(addr, "addr_sk").groupBy("state").agg(F.sum("revenue").alias("revenue"))
+    return by_addr.join(addr, "addr_sk").groupBy("state").agg(
+        F.sum("revenue").cast("decimal(17,2)").alias("revenue"))
 
 
 REVENUE_BY_CUSTOMER_STATE_SQL = f"""

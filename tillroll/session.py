@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Checkpoint files of derived tables are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -65,13 +67,17 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tillroll/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and return a
-    DataFrame that reads it back, cutting the lineage.
+def materialize(df: DataFrame, purpose: str = "derived") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared folder and
+    return a DataFrame that reads it back, cutting the lineage.
 
     Derived tables that feed several later steps (orders, order lines, the
-    return history) go through here: later plans stay shallow, and a lost
-    executor recomputes from the checkpoint files, not from the raw facts.
+    return history) go through here: later plans stay shallow, a lost
+    executor recomputes from these files rather than from the raw facts, and
+    the re-read keeps column pruning and filter pushdown (which a checkpoint
+    of rows would not, besides computing the plan a second time to write it).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

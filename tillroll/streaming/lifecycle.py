@@ -41,7 +41,8 @@ def advance(inbound_close_days: int):
             if cur == "awaiting_goods":
                 out.append((line, None, "timer", cur, "not_returned", "nothing returned in time"))
             state.remove()
-            yield pd.DataFrame(out, columns=["line_id", "seq", "kind", "from_state", "to_state", "note"])
+            if out:
+                yield pd.DataFrame(out, columns=["line_id", "seq", "kind", "from_state", "to_state", "note"])
             return
         cur, deadline, last = state.get if state.exists else (None, None, 0)
         rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
@@ -72,7 +73,8 @@ def advance(inbound_close_days: int):
             state.update((cur, deadline, last))
             if deadline is not None:
                 state.setTimeoutTimestamp(deadline)
-        yield pd.DataFrame(out, columns=["line_id", "seq", "kind", "from_state", "to_state", "note"])
+        if out:
+            yield pd.DataFrame(out, columns=["line_id", "seq", "kind", "from_state", "to_state", "note"])
 
     return step
 
