@@ -30,3 +30,26 @@ def dense_ids(df: DataFrame, bucket: str, order: Sequence[str], out: str, start:
             .drop(offsets[bucket])
             .withColumn(out, (F.col("_off") + F.col("_n") + (start - 1)).cast("bigint"))
             .drop("_n", "_off"))
+
+
+def dense_row_and_group_ids(df: DataFrame, bucket: str, row_order: Sequence[str],
+                            group_order: Sequence[str], row_out: str, group_out: str,
+                            row_start: int = 1, group_start: int = 1) -> DataFrame:
+    """Number rows and their groups in one pass: ``row_out`` as ``dense_ids``
+    over (bucket, *row_order), and ``group_out`` = the dense rank of
+    (bucket, *group_order), both continuing across buckets. The per-bucket
+    row and group counts make one small offsets table."""
+    rows = Window.partitionBy(bucket).orderBy(*row_order)
+    groups = Window.partitionBy(bucket).orderBy(*group_order)
+    numbered = (df.withColumn("_n", F.row_number().over(rows))
+                .withColumn("_g", F.dense_rank().over(groups)))
+    counts = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_c"),
+                                    F.count_distinct(F.struct(*group_order)).alias("_gc"))
+    before = Window.orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(bucket, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+                            F.coalesce(F.sum("_gc").over(before), F.lit(0)).alias("_goff"))
+    return (numbered.join(F.broadcast(offsets), df[bucket].eqNullSafe(offsets[bucket]))
+            .drop(offsets[bucket])
+            .withColumn(row_out, (F.col("_off") + F.col("_n") + (row_start - 1)).cast("bigint"))
+            .withColumn(group_out, (F.col("_goff") + F.col("_g") + (group_start - 1)).cast("bigint"))
+            .drop("_n", "_g", "_off", "_goff"))

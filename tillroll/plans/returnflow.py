@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import stable_hash
 from tillroll.functions.text import strip_blanks
-from tillroll.operators.ids import dense_ids
+from tillroll.operators.ids import dense_row_and_group_ids
 from tillroll.operators.routing import reason_text, route_exclusive
 from tillroll.operators.snapshot import latest_snapshot
 from tillroll.plans.operational import (WEB_ORDER_OFFSET, customer_center, derive_order_lines,
@@ -95,15 +95,14 @@ def derive_return_requests(world: World, as_of: dt.date = AS_OF, orders: DataFra
                      F.greatest(F.lit(1), F.least(F.coalesce("rqty", F.lit(1)), "sold_quantity"))
                      .alias("quantity"),
                      "sold_quantity", "unit_price", _reason_code(F.col("reason_sk")).alias("reason")))
-    requests = dense_ids(
-        lines.groupBy("customer_sk", "order_number", "requested_date").agg(F.min("channel").alias("channel")),
-        "requested_date", ["order_number", "customer_sk"], "request_number")
-    numbered = dense_ids(lines, "requested_date", ["order_number", "item_sk", "customer_sk"], "line_id",
-                         LINE_ID_BASE + 1)
+    numbered = dense_row_and_group_ids(
+        lines, "requested_date", ["order_number", "item_sk", "customer_sk"], ["order_number", "customer_sk"],
+        "line_id", "request_number", LINE_ID_BASE + 1, 1)
+    requests = numbered.groupBy("request_number", "customer_sk", "order_number", "requested_date").agg(
+        F.min("channel").alias("channel"))
     per_request = Window.partitionBy("request_number")
     h = stable_hash(F.lit("resolution"), F.col("line_id")) % 10
-    lines = (numbered.join(requests.select("customer_sk", "order_number", "requested_date", "request_number"),
-                           ["customer_sk", "order_number", "requested_date"])
+    lines = (numbered
              .withColumn("line_no", F.row_number().over(per_request.orderBy("item_sk", "line_id")))
              .withColumn("request_lines", F.count(F.lit(1)).over(per_request))
              .withColumn("requested_resolution",
