@@ -74,3 +74,13 @@ def test_routed_decisions_match_sql_on_their_deterministic_columns(spark, reques
     assert_same_rows(reorder, decisions.REORDER_PROPOSALS_SQL, path)
     lapsed = decisions.winback(world).drop("verdict_reason")
     assert_same_rows(lapsed, decisions.WINBACK_SQL, path)
+
+
+def test_derived_tables_are_shared_per_input_and_can_be_forgotten(spark, tiny_dir):
+    first, second = World.read(spark, tiny_dir), World.read(spark, tiny_dir)
+    orders = operational.world_orders(first)
+    assert operational.world_orders(second) is orders
+    changed = first.replace(web_sales=first["web_sales"].limit(0))
+    assert operational.world_orders(changed) is not orders
+    second.forget()
+    assert operational.world_orders(first) is not orders

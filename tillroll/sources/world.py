@@ -23,16 +23,22 @@ class SchemaMismatch(ValueError):
     """A stored table whose columns or types differ from its declaration."""
 
 
+# Derived tables of worlds read from storage, shared by the jobs of one Spark
+# application: (application id, input location, key) -> materialized table.
+_SHARED_DERIVED: dict[tuple, DataFrame] = {}
+
+
 class World:
     """Named tables plus the world's currency and locale."""
 
     def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
-                 currency: str = "USD", locale: str = "en"):
+                 currency: str = "USD", locale: str = "en", source: tuple | None = None):
         self._sources = dict(tables)
         self._opened: dict[str, DataFrame] = {}
         self._derived: dict[tuple, DataFrame] = {}
         self.currency = currency
         self.locale = locale
+        self.source = source
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, fmt: str = "parquet", suffix: str = ".parquet",
@@ -52,7 +58,9 @@ class World:
                 return reader.load(f"{root}/{name}{suffix}").select(*SCHEMAS[name].fieldNames())
             return open_table
 
-        return cls({name: opener(name) for name in names}, currency=currency, locale=locale)
+        names = tuple(names)
+        source = (spark.sparkContext.applicationId, root, fmt, suffix, declared, names)
+        return cls({name: opener(name) for name in names}, currency=currency, locale=locale, source=source)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -68,7 +76,8 @@ class World:
         return list(self._sources)
 
     def replace(self, **tables: DataFrame) -> "World":
-        """A new world with some tables swapped; the rest are shared."""
+        """A new world with some tables swapped; the rest are shared. Its
+        input differs, so it keeps none of the derived tables."""
         merged: dict[str, DataFrame | Callable[[], DataFrame]] = dict(self._sources)
         merged.update(self._opened)
         merged.update(tables)
@@ -76,10 +85,24 @@ class World:
 
     def memo(self, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
         """A derived table of this world, built once (for example orders
-        materialized as of a date) and shared by every step that needs it."""
-        if key not in self._derived:
-            self._derived[key] = build()
-        return self._derived[key]
+        materialized as of a date) and shared by every step that needs it.
+
+        For a world read from storage the table is shared by every job of
+        the Spark application reading the same location, as the operational
+        tables of one input are derived once and then read by many
+        decisions. Like Spark's own cache it assumes the input files are not
+        rewritten in place; ``forget`` drops the derived tables of an input.
+        """
+        store, full = (self._derived, key) if self.source is None else (_SHARED_DERIVED, (self.source, key))
+        if full not in store:
+            store[full] = build()
+        return store[full]
+
+    def forget(self) -> None:
+        """Drop the derived tables built from this world's input."""
+        self._derived.clear()
+        for k in [k for k in _SHARED_DERIVED if k[0] == self.source]:
+            del _SHARED_DERIVED[k]
 
     def dimension(self, name: str) -> DataFrame:
         """A dimension table, with a broadcast hint when its size is bounded."""
