@@ -4,7 +4,6 @@ verdict reconciliation, labels, relations and member matching."""
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 

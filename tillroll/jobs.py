@@ -243,7 +243,7 @@ def derive_order_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def derive_price_list(spark: SparkSession, path: str) -> DataFrame:
-    return operational.derive_price_list(_world(spark, path))
+    return release.world_price_list(_world(spark, path))
 
 
 def customer_center(spark: SparkSession, path: str) -> DataFrame:

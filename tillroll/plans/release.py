@@ -18,8 +18,7 @@ from tillroll.functions.hashing import stable_hash
 from tillroll.functions.money import cents
 from tillroll.operators.routing import reason_text, route_overlapping
 from tillroll.operators.snapshot import latest_snapshot
-from tillroll.plans.operational import (derive_order_lines, derive_orders, derive_price_list,
-                                        world_order_lines, world_orders)
+from tillroll.plans.operational import derive_price_list, world_order_lines, world_orders
 from tillroll.session import materialize
 from tillroll.sources.world import World
 
@@ -257,6 +256,33 @@ def release_order(orders: DataFrame, lines: DataFrame, inventory: DataFrame, pri
                          "n_due", "route", "verdict_reason")
 
 
+def world_price_list(world: World, as_of: dt.date = AS_OF, template_year: int = 2025) -> DataFrame:
+    """The world's list prices, derived once per input from its order lines."""
+    return world.memo(("price_list", as_of, template_year), lambda: materialize(
+        derive_price_list(world, template_year, as_of, world_order_lines(world, as_of))))
+
+
+def world_customer_prices(world: World, as_of: dt.date = AS_OF, template_year: int = 2025) -> DataFrame:
+    """Customer prices derived once per input from its order lines and price list."""
+    return world.memo(("customer_prices", as_of, template_year), lambda: materialize(
+        derive_customer_prices(world_order_lines(world, as_of), world_price_list(world, as_of, template_year),
+                               template_year)))
+
+
+def world_open_orders(world: World, as_of: dt.date = AS_OF, template_year: int = 2025,
+                      open_orders: int = 153, confirmation_threshold: float = 50_000
+                      ) -> tuple[DataFrame, DataFrame]:
+    """(orders with their state, re-priced lines): the newest orders opened
+    and re-priced, the rest released; derived once per input."""
+    def build() -> tuple[DataFrame, DataFrame]:
+        orders, lines = reprice_open_orders(
+            world_orders(world, as_of), world_order_lines(world, as_of),
+            world_price_list(world, as_of, template_year), world_customer_prices(world, as_of, template_year),
+            as_of, open_orders, 0.8 * confirmation_threshold)
+        return materialize(orders), materialize(lines)
+    return world.memo(("open_orders", as_of, template_year, open_orders, confirmation_threshold), build)
+
+
 def release_world_orders(world: World, as_of: dt.date = AS_OF, template_year: int = 2025,
                          outages: DataFrame | None = None, open_orders: int = 153,
                          confirmation_threshold: float = 50_000) -> DataFrame:
@@ -264,33 +290,18 @@ def release_world_orders(world: World, as_of: dt.date = AS_OF, template_year: in
     newest orders are re-priced and placed, the rest released and invoiced,
     and every placed order routed."""
     spark = world["warehouse"].sparkSession
-    orders = world_orders(world, as_of)
-    lines = world_order_lines(world, as_of)
-    price_list = materialize(derive_price_list(world, template_year, as_of, lines))
-    cust_prices = derive_customer_prices(lines, price_list, template_year)
-    open_o, open_l = reprice_open_orders(orders, lines, price_list, cust_prices, as_of, open_orders,
-                                         0.8 * confirmation_threshold)
+    open_o, open_l = world_open_orders(world, as_of, template_year, open_orders, confirmation_threshold)
     invoices = derive_invoices(open_o)
     outages = outages if outages is not None else spark.createDataFrame([], OUTAGE_SCHEMA)
-    return release_order(open_o, open_l, world["inventory"], price_list, cust_prices, invoices,
-                         outages, as_of, confirmation_threshold=confirmation_threshold)
-
-
-def world_customer_prices(world: World, as_of: dt.date = AS_OF, template_year: int = 2025) -> DataFrame:
-    """Customer prices derived from the world's order lines and price list."""
-    lines = world_order_lines(world, as_of)
-    return derive_customer_prices(lines, derive_price_list(world, template_year, as_of, lines), template_year)
+    return release_order(open_o, open_l, world["inventory"], world_price_list(world, as_of, template_year),
+                         world_customer_prices(world, as_of, template_year), invoices, outages, as_of,
+                         confirmation_threshold=confirmation_threshold)
 
 
 def world_invoices(world: World, as_of: dt.date = AS_OF, template_year: int = 2025,
                    open_orders: int = 153, confirmation_threshold: float = 50_000) -> DataFrame:
     """Invoices of the orders released by ``as_of`` (all but the open ones)."""
-    orders = world_orders(world, as_of)
-    lines = world_order_lines(world, as_of)
-    price_list = materialize(derive_price_list(world, template_year, as_of, lines))
-    cust_prices = derive_customer_prices(lines, price_list, template_year)
-    open_o, _ = reprice_open_orders(orders, lines, price_list, cust_prices, as_of, open_orders,
-                                    0.8 * confirmation_threshold)
+    open_o, _ = world_open_orders(world, as_of, template_year, open_orders, confirmation_threshold)
     return derive_invoices(open_o)
 
 

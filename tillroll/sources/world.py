@@ -25,7 +25,7 @@ class SchemaMismatch(ValueError):
 
 # Derived tables of worlds read from storage, shared by the jobs of one Spark
 # application: (application id, input location, key) -> materialized table.
-_SHARED_DERIVED: dict[tuple, DataFrame] = {}
+_SHARED_DERIVED: dict[tuple, object] = {}
 
 
 class World:
@@ -35,7 +35,7 @@ class World:
                  currency: str = "USD", locale: str = "en", source: tuple | None = None):
         self._sources = dict(tables)
         self._opened: dict[str, DataFrame] = {}
-        self._derived: dict[tuple, DataFrame] = {}
+        self._derived: dict[tuple, object] = {}
         self.currency = currency
         self.locale = locale
         self.source = source
@@ -83,7 +83,7 @@ class World:
         merged.update(tables)
         return World(merged, currency=self.currency, locale=self.locale)
 
-    def memo(self, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+    def memo(self, key: tuple, build: Callable[[], object]):
         """A derived table of this world, built once (for example orders
         materialized as of a date) and shared by every step that needs it.
 
