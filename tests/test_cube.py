@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
 from tillroll import World
-from tillroll.plans import cube
+from tillroll.plans import cube, saved
+
+D = dt.date
 
 CASES = [
     (cube.sales_cube, cube.SALES_CUBE_SQL),
@@ -45,3 +50,29 @@ def test_contains_mode_is_a_superset_of_prefix(spark, odd_dir):
     prefix = {r.category for r in cube.product_filter_revenue(world, "prefix", "ka").collect()}
     contains = {r.category for r in cube.product_filter_revenue(world, "contains", "ka").collect()}
     assert prefix <= contains
+
+
+def test_cube_query_agrees_with_the_saved_queries(spark, odd_dir):
+    world = World.read(spark, odd_dir)
+    by_cat = {r.category: r.revenue for r in cube.cube_query(
+        world, "sales", ["revenue"], ["category"],
+        F.col("sold_date").between(F.lit(D(2025, 1, 1)), F.lit(D(2025, 12, 31)))).collect()}
+    saved_cat = {r.category: r.revenue for r in saved.category_revenue(world).collect()}
+    assert by_cat == saved_cat
+    slice_ = cube.cube_query(world, "sales", ["revenue", "quantity", "order_count", "line_count"],
+                             ["channel", "year", "quarter", "category"])
+    assert sorted(slice_.collect(), key=str) == sorted(cube.sales_cube(world).collect(), key=str)
+    rets = {r.channel: r.return_amount for r in cube.cube_query(world, "returns", ["return_amount"],
+                                                                 ["channel"]).collect()}
+    assert set(rets) == {"store", "web", "marketplace"}
+
+
+def test_hierarchy_drill_levels(spark, odd_dir):
+    world = World.read(spark, odd_dir)
+    lines = world["store_sales"].where(F.col("ss_sold_date").isNotNull()).select(
+        F.year("ss_sold_date").alias("year"), F.month("ss_sold_date").alias("month"), "ss_ext_sales_price")
+    out = cube.hierarchy_drill(lines, ["year", "month"], {"revenue": F.sum("ss_ext_sales_price")})
+    totals = {}
+    for r in out.collect():
+        totals[r.level] = totals.get(r.level, 0) + (r.revenue or 0)
+    assert sorted(totals) == [0, 1, 2] and len(set(totals.values())) == 1

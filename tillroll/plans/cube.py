@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import percent
 from tillroll.functions.text import equals_ignoring_case, strip_blanks
-from tillroll.operators.channels import (CHANNEL_LIST_SQL, CHANNEL_SALES_SQL, channel_list,
+from tillroll.operators.channels import (CHANNEL_LIST_SQL, CHANNEL_SALES_SQL, channel_list, channel_returns,
                                          channel_sales)
 from tillroll.operators.periods import in_years, period_bounds, text_match
 from tillroll.operators.scope import row_scope
@@ -364,3 +364,76 @@ SELECT channel, warehouse_sk, SUM(ext_sales_price) AS revenue
    AND (channel = 'store' OR warehouse_sk IN (2, 3))
  GROUP BY 1, 2
 """
+
+
+# Conformed attributes a cube can be sliced by, and where each comes from.
+ITEM_ATTRIBUTES = {"category": "i_category", "class": "i_class", "brand": "i_brand",
+                   "manufacturer": "i_manufact"}
+CALENDAR_ATTRIBUTES = ("year", "quarter", "month", "day")
+MEASURES = ("revenue", "quantity", "order_count", "line_count", "return_amount", "return_quantity")
+
+
+def _calendar_attrs(date_col: str):
+    return {"year": F.year(date_col), "quarter": F.quarter(date_col), "month": F.month(date_col),
+            "day": F.col(date_col)}
+
+
+def cube_query(world: World, cube: str, measures: Sequence[str], by: Sequence[str],
+               where=None) -> DataFrame:
+    """Slice the sales or returns cube by conformed attributes.
+
+    ``by`` may name channel, warehouse_sk, year, quarter, month, day and the
+    item attributes category, class, brand and manufacturer (trimmed);
+    ``measures`` are revenue, quantity, order_count (distinct orders,
+    recomputed at every grain because it does not add up), line_count, and
+    for returns return_amount and return_quantity. ``where`` filters the
+    fact rows before aggregation. Only the item join is added, and only when
+    an item attribute is asked for; facts are pre-aggregated per item first
+    unless a distinct count needs the lines.
+    """
+    if cube == "sales":
+        facts = channel_sales(world, "all", ["line_ref", "item_sk", "sold_date", "warehouse_sk",
+                                             "quantity", "ext_sales_price"])
+        date_col = "sold_date"
+    elif cube == "returns":
+        facts = channel_returns(world, "all", ["line_ref", "item_sk", "returned_date", "warehouse_sk",
+                                               "return_quantity", "return_amount"])
+        date_col = "returned_date"
+    else:
+        raise ValueError(f"unknown cube {cube!r}")
+    if where is not None:
+        facts = facts.where(where)
+    unknown = [m for m in measures if m not in MEASURES]
+    if unknown:
+        raise ValueError(f"unknown measures {unknown}")
+    cal = _calendar_attrs(date_col)
+    if any(b in CALENDAR_ATTRIBUTES for b in by):
+        facts = facts.where(F.col(date_col).isNotNull())
+    fact_keys = [cal[b].alias(b) if b in cal else F.col(b) for b in by if b not in ITEM_ATTRIBUTES]
+    item_keys = [b for b in by if b in ITEM_ATTRIBUTES]
+    agg = {"revenue": F.sum("ext_sales_price"), "quantity": F.sum("quantity").cast("bigint"),
+           "line_count": F.count(F.lit(1)), "return_amount": F.sum("return_amount"),
+           "return_quantity": F.sum("return_quantity").cast("bigint")}
+    distinct = "order_count" in measures
+    if item_keys and not distinct:
+        partial = facts.groupBy("item_sk", *fact_keys).agg(*[agg[m].alias(m) for m in measures])
+        items = world["item"].select(F.col("i_item_sk").alias("item_sk"),
+                                     *[strip_blanks(ITEM_ATTRIBUTES[k]).alias(k) for k in item_keys])
+        rollup = {"revenue": F.sum, "return_amount": F.sum, "quantity": F.sum, "return_quantity": F.sum,
+                  "line_count": F.sum}
+        return (partial.join(items, "item_sk").groupBy(*by)
+                .agg(*[rollup[m](m).cast(partial.schema[m].dataType).alias(m) for m in measures]))
+    if item_keys:
+        items = world["item"].select(F.col("i_item_sk").alias("item_sk"),
+                                     *[strip_blanks(ITEM_ATTRIBUTES[k]).alias(k) for k in item_keys])
+        facts = facts.join(items, "item_sk")
+    agg["order_count"] = F.count_distinct("channel", "line_ref")
+    keys = [cal[b].alias(b) if b in cal else F.col(b) for b in by]
+    return facts.groupBy(*keys).agg(*[agg[m].alias(m) for m in measures])
+
+
+def hierarchy_drill(df: DataFrame, levels: Sequence[str], measures: dict, keep_total: bool = True) -> DataFrame:
+    """Totals at every level of a hierarchy path (``rollup``), grouped by the
+    whole path above each level, with ``level`` = how many path columns are
+    set. ``measures`` maps output names to aggregate columns."""
+    return _rollup_levels(df, levels, [c.alias(n) for n, c in measures.items()], keep_total)
