@@ -58,3 +58,19 @@ def test_copies_land_after_the_base_and_reset_restores_it(spark, base):
     back = maintenance.extend_reset(grown, BASE_END, "marketplace")
     assert _rows(back["catalog_sales"]) == _rows(base["catalog_sales"])
     assert _rows(back["catalog_returns"]) == _rows(base["catalog_returns"])
+
+
+def test_publish_extend_reset_removes_copies_and_clears_the_manifest(spark, base):
+    import tempfile
+
+    from tillroll.sources import publish
+    grown, manifest = extend.extend_world(base, dt.date(2026, 6, 30), 2024, BASE_END, channels="marketplace")
+    target = tempfile.mkdtemp(prefix="tillroll-reset-")
+    mpath = tempfile.mkdtemp(prefix="tillroll-manifest-") + "/m"
+    manifest.write.parquet(mpath)
+    maintenance.publish_extend_reset(grown, BASE_END, target, "v1", mpath)
+    after = publish.read_published(spark, target)
+    assert after["catalog_sales"].where(F.col("cs_sold_date") > F.lit(BASE_END)).count() == 0
+    assert after["inventory"].where(F.col("inv_date") > F.lit(BASE_END)).count() == 0
+    assert _rows(after["catalog_sales"]) == _rows(base["catalog_sales"])
+    assert spark.read.parquet(mpath).count() == 0
