@@ -108,3 +108,18 @@ def test_line_phases_cover_every_line(flow, spark):
     assert phases.where("received").count() == history.where("state = 'received'").count()
     small = history.where(F.col("quantity") * F.col("unit_price") < 15).count()
     assert phases.where("small_value").count() == small
+
+
+def test_ordered_ids_are_a_global_row_number_even_with_a_hot_key(spark):
+    from tillroll.operators.ids import ordered_ids, position_in_group
+    # one hot key holds most rows; exact copies included
+    rows = [(1, i % 7) for i in range(300)] + [(k, 0) for k in range(2, 40)] + [(1, 3)] * 5
+    df = spark.createDataFrame(rows, "k int, v int")
+    got = ordered_ids(df, ["k", "v"], "id", 10, partitions=6).collect()
+    assert sorted(r.id for r in got) == list(range(10, 10 + len(rows)))
+    assert [(r.k, r.v) for r in sorted(got, key=lambda r: r.id)] == sorted(rows)
+    pos = position_in_group(ordered_ids(df, ["k", "v"], "id"), ["k"], "id", "pos").collect()
+    per = {}
+    for r in pos:
+        per.setdefault(r.k, []).append(r.pos)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per.values())

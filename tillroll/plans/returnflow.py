@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import stable_hash
 from tillroll.functions.text import strip_blanks
-from tillroll.operators.ids import dense_row_and_group_ids
+from tillroll.operators.ids import ordered_ids, position_in_group
 from tillroll.operators.routing import reason_text, route_exclusive
 from tillroll.operators.snapshot import latest_snapshot
 from tillroll.plans.operational import (WEB_ORDER_OFFSET, customer_center, derive_order_lines,
@@ -95,16 +95,17 @@ def derive_return_requests(world: World, as_of: dt.date = AS_OF, orders: DataFra
                      F.greatest(F.lit(1), F.least(F.coalesce("rqty", F.lit(1)), "sold_quantity"))
                      .alias("quantity"),
                      "sold_quantity", "unit_price", _reason_code(F.col("reason_sk")).alias("reason")))
-    numbered = dense_row_and_group_ids(
-        lines, "requested_date", ["order_number", "item_sk", "customer_sk"], ["order_number", "customer_sk"],
-        "line_id", "request_number", LINE_ID_BASE + 1, 1)
-    requests = numbered.groupBy("request_number", "customer_sk", "order_number", "requested_date").agg(
-        F.min("channel").alias("channel"))
-    per_request = Window.partitionBy("request_number")
+    # Lines are numbered in (date, order, customer, item) order, so the lines of
+    # one request (customer, order, date) are contiguous; requests are numbered
+    # over their distinct keys. Neither numbering runs a group in one task.
+    request_key = ["requested_date", "order_number", "customer_sk"]
+    requests = ordered_ids(
+        lines.groupBy(*request_key).agg(F.min("channel").alias("channel")), request_key, "request_number")
+    numbered = ordered_ids(lines, [*request_key, "item_sk"], "line_id", LINE_ID_BASE + 1)
+    numbered = position_in_group(numbered, request_key, "line_id", "line_no").withColumnRenamed(
+        "line_no_of", "request_lines")
     h = stable_hash(F.lit("resolution"), F.col("line_id")) % 10
-    lines = (numbered
-             .withColumn("line_no", F.row_number().over(per_request.orderBy("item_sk", "line_id")))
-             .withColumn("request_lines", F.count(F.lit(1)).over(per_request))
+    lines = (numbered.join(requests.select(*request_key, "request_number"), request_key)
              .withColumn("requested_resolution",
                          F.when(h < REFUND_IN_10, "refund")
                          .when(h < REFUND_IN_10 + EXCHANGE_IN_10, "exchange").otherwise("replacement")))
@@ -123,7 +124,8 @@ def decide_return_history(lines: DataFrame, as_of: dt.date = AS_OF, return_windo
     undelivered lines replaced; exchanges with a variant exchanged; the rest
     refunded after return. Lines requested on ``as_of`` stay ``received``."""
     value = F.col("quantity") * F.col("unit_price")
-    v = lines.withColumn("request_value", F.sum(value).over(Window.partitionBy("request_number")))
+    totals = lines.groupBy("request_number").agg(F.sum(value).alias("request_value"))
+    v = lines.join(totals, "request_number")
     decided = F.date_add("requested_date", 1)
     late = F.col("delivered_date") < F.date_sub(decided, return_window)
     bad = F.col("reason").isin("damaged", "did_not_arrive")
