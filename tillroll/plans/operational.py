@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.hashing import stable_hash
 from tillroll.functions.money import cents
 from tillroll.operators.channels import channel_sales
+from tillroll.operators.ids import ordered_ids, position_in_group
 from tillroll.operators.snapshot import modal_value
 from tillroll.session import materialize
 from tillroll.sources.world import World
@@ -106,9 +107,13 @@ def lines_of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     and, for an undated line, the order's date."""
     headers = orders.select(*ORDER_KEY, F.col("customer_sk").alias("_customer"), "placed_date")
     kept = lines.where("complete").join(headers, ORDER_KEY)
-    numbered = Window.partitionBy(*ORDER_KEY).orderBy("item_sk")
-    return kept.select(
-        "order_number", F.row_number().over(numbered).alias("line_no"), "item_sk", "quantity",
+    # Lines are numbered in (channel, order, item) order, so each order's lines
+    # are contiguous and a line's number is its position in that run; no
+    # order, however large, is numbered in one task.
+    ranked = ordered_ids(kept, [*ORDER_KEY, "item_sk"], "_id")
+    numbered = position_in_group(ranked, ORDER_KEY, "_id", "line_no")
+    return numbered.select(
+        "order_number", "line_no", "item_sk", "quantity",
         "ext_sales_price",
         cents(F.col("ext_sales_price") / F.col("quantity")).alias("unit_price"),
         "warehouse_sk", F.coalesce("sold_date", "placed_date").alias("sold_date"),
