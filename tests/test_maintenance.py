@@ -153,3 +153,11 @@ def test_cascade_delete_publishes_both_tables_together(spark, odd_dir):
     removed_sales = world["catalog_sales"].count() - after["catalog_sales"].count()
     assert removed_sales == world["catalog_sales"].where(maintenance.march_2025_warehouse_4()).count()
     assert after["catalog_returns"].count() <= world["catalog_returns"].count()
+
+
+def test_bounded_dimensions_are_checked_before_broadcast(spark, tiny_dir):
+    world = World.read(spark, tiny_dir)
+    publish.check_bounds(world)
+    big = spark.range(0, 10_001).select(F.col("id").alias("w_warehouse_sk"))
+    with pytest.raises(ValueError, match="warehouse"):
+        publish.check_bounds(world.replace(warehouse=big))
