@@ -105,9 +105,10 @@ class Hasher:
     Equal spans have equal hashes wherever they stand, in any block.
     """
 
-    def __init__(self, data: np.ndarray, codes: np.ndarray = BYTE_CODES):
+    def __init__(self, data: np.ndarray, codes: np.ndarray | None = BYTE_CODES):
+        """``codes`` gives each byte its value; None: ``data`` holds mixed 64-bit values."""
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * powers(BASE, len(data)), out=self.sums[1:])
+        np.cumsum((data if codes is None else codes[data]) * powers(BASE, len(data)), out=self.sums[1:])
         self.back = powers(pow(BASE, -1, 1 << 64), len(data) + 1)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -121,6 +122,11 @@ class Hasher:
         return mix((self.sums[size:] - self.sums[:n]) * self.back[:n])
 
 
+def characters(texts: list[str]) -> np.ndarray:
+    """The code points of the texts, one text after another."""
+    return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 def signed(x: np.ndarray) -> pa.Array:
     """64-bit hashes as a Spark ``bigint`` column."""
     return pa.array(x.view(np.int64))
