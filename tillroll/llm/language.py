@@ -88,7 +88,7 @@ class LanguageModel:
 
     ``tables[n]`` finds strings of n + 1 characters; ``costs[n]`` holds the nats of
     their last character by language. ``contexts`` and ``backoff`` do so for the
-    step to shorter strings after a context.
+    step to shorter strings after a context. Both end with a row of zeros.
     """
 
     languages: list[str]
@@ -130,23 +130,24 @@ class LanguageModel:
             for found, values, names, costs in ((model.tables, chance, keys, model.costs), (model.contexts, rest, contexts, model.backoff)):
                 hashed, order = SortedHashes.of(names)
                 found.append(hashed)
-                costs.append(-np.log(values[order]).astype(np.float32))
+                costs.append(np.append(-np.log(values[order]), np.zeros((1, width)), axis=0).astype(np.float32))
             lower_keys, lower = keys, chance
         return model
 
     def nats(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The mean cost of each text's characters by language, and their number."""
         packed, rows = strings(texts)
-        total = np.zeros((len(packed), len(self.languages)), np.float32)
-        left = np.arange(len(packed))
+        # Most strings are known whole. Place -1 takes the last row, which costs nothing.
+        place = self.tables[-1].find(packed)
+        total = self.costs[-1].take(place, axis=0, mode="wrap")
+        left = np.flatnonzero(place < 0)
         for n in range(ORDER - 1, -1, -1):
-            keys = packed[left] & np.uint64((1 << BITS * (n + 1)) - 1)
-            place = self.tables[n].find(keys)
-            known = place >= 0
-            total[left[known]] += self.costs[n][place[known]]
-            left, keys = left[~known], keys[~known]
-            context = self.contexts[n].find(keys >> np.uint64(BITS))
-            total[left[context >= 0]] += self.backoff[n][context[context >= 0]]
+            context = self.contexts[n].find((packed[left] & np.uint64((1 << BITS * (n + 1)) - 1)) >> np.uint64(BITS))
+            total[left] += self.backoff[n][context]
+            if n:
+                place = self.tables[n - 1].find(packed[left] & np.uint64((1 << BITS * n) - 1))
+                total[left] += self.costs[n - 1][place]
+                left = left[place < 0]
         total[left] += BITS * np.log(2)
         counts = np.bincount(rows, minlength=len(texts))
         sums = np.zeros((len(texts), len(self.languages)))
