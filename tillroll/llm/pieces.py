@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.blocks import BASE, Hasher, blocks, characters, mix, powers, read_table, spread
+from tillroll.llm.words import WordMemory
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = 0x2581
 NEVER = np.iinfo(np.int64).max
-#: Known words are forgotten beyond this number, to bound a worker's memory.
-WORDS_KEPT = 300_000
 
 
 def prefix_sums(codes: np.ndarray) -> np.ndarray:
@@ -178,13 +177,11 @@ class Vocabulary:
         return ids
 
 
-@dataclass
 class Encoder:
     """Encodes texts word by word, and remembers words."""
 
-    words: Vocabulary
-    known: dict[int, int] = field(default_factory=dict)
-    ids: list[np.ndarray] = field(default_factory=list)
+    def __init__(self, words: Vocabulary) -> None:
+        self.words, self.memory = words, WordMemory()
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids start."""
@@ -192,39 +189,31 @@ class Encoder:
         codes = characters(texts)
         codes = np.where(codes == 32, SPACE, codes).astype(np.uint32)
         ends = np.append(0, np.cumsum([len(t) for t in texts], dtype=np.int64))
+        if not len(codes):
+            return np.zeros(0, np.int32), np.zeros(len(ends), np.int64)
         first = codes == SPACE
         first[1:] &= codes[:-1] != SPACE
         first[ends[:-1][np.diff(ends) > 0]] = True
         starts = np.flatnonzero(first)
-        if not len(starts):
-            return np.zeros(0, np.int32), np.zeros(len(ends), np.int64)
         stops = np.append(starts[1:], len(codes))
-        hashes, example, word = np.unique(Hasher(mix(codes), None).spans(starts, stops), return_index=True, return_inverse=True)
-        if len(self.known) > WORDS_KEPT:
-            self.known, self.ids = {}, []
-        new = np.array([i for i, h in enumerate(hashes.tolist()) if h not in self.known], np.int64)
-        self.learn(codes, starts[example[new]], stops[example[new]], hashes[new])
-        rows = [self.ids[self.known[h]] for h in hashes.tolist()]
-        sizes = np.array([len(r) for r in rows])
-        pool, places = np.concatenate(rows), np.cumsum(sizes) - sizes
-        ids = pool[spread(places[word], sizes[word])]
-        return ids, np.append(0, np.cumsum(sizes[word]))[np.searchsorted(starts, ends)]
-
-    def learn(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray, hashes: np.ndarray) -> None:
+        ids, sizes = self.memory.encode(Hasher(mix(codes), None).spans(starts, stops),
+                                        lambda new: self.learn(codes, starts[new], stops[new]))
+        return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(starts, ends)]
+
+    def learn(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         solid = np.append(np.flatnonzero(codes != SPACE), len(codes))
         begin = np.minimum(solid[np.searchsorted(solid, starts)], stops)
         extra = np.maximum(begin - starts - 1, 0)
         lengths = stops - starts - extra
         order = np.argsort(lengths, kind="stable")
-        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
+        result: list[list[int]] = [[]] * len(starts)
+        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
             length = int(lengths[group[0]])
             for part in np.array_split(group, len(group) * length // 200_000 + 1):
-                if not len(part):
-                    continue
                 rows = codes[(starts + extra)[part][:, None] + np.arange(length)]
                 for k, pieces in zip(part, self.words.encode_words(rows)):
-                    self.known[int(hashes[k])] = len(self.ids)
-                    self.ids.append(np.array(self.words.finish(int(extra[k]), pieces), np.int32))
+                    result[k] = self.words.finish(int(extra[k]), pieces)
+        return np.array([i for ids in result for i in ids], np.int32), np.array([len(ids) for ids in result])
 
 
 def decode(words: Vocabulary, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
