@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tillroll.llm.chunks import CUT_BITS, GEAR, LONGEST, SHORTEST, remove_repeated_passages
+from tillroll.llm.chunks import CUT_BITS, GEAR, LONGEST, SHORTEST, remove_repeated_passages, without_repeated_passages
 
 
 def chunks_of(data):
@@ -53,6 +53,10 @@ def test_equals_dictionary_of_chunks(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).withColumn("chunks", F.lit(1))
     result = {r.doc_id: (r.text, r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeated_passages(frame).collect()}
     assert result == brute_force(rows)
+    whole = without_repeated_passages(frame.withColumn("n_chars", F.length("text")))
+    assert whole.columns == ["doc_id", "text", "chunks", "n_chars"]
+    assert {r.doc_id: (r.text, r.n_chars) for r in whole.collect()} == {
+        i: (t[0], None if t[0] is None else len(t[0])) for i, t in result.items()}
     # Of the passage at most the ends are left, where a chunk reaches into its surroundings.
     assert all(result[i][2] > 0.5 * len(passage.encode()) for i in range(40))
 

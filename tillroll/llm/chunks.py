@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.llm.blocks import Hasher, blocks, flat, mix, read_table, signed, whole_groups
 from tillroll.llm.repeats import first_of_each
@@ -113,6 +114,18 @@ def cut_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*[block.column(n) for n in names], *done.values()], [*names, *done])
 
 
+def cleaned(texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` without repeated passages, and what went."""
+    chunks = (texts.select("doc_id", "text").mapInArrow(find_chunks, "digest long, doc_id long, at int, size int")
+              .repartition("digest").sortWithinPartitions("digest", "doc_id", "at")
+              .mapInArrow(later_chunks, "doc_id long, at int, size int")
+              .groupBy("doc_id").agg(F.collect_list(F.struct("at", "size")).alias("chunks")))
+    others = StructType([field for field in texts.schema if field.name != "text"])
+    for name, kind in (("text", "string"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
+        others = others.add(name, kind)
+    return texts.join(chunks, "doc_id", "left").mapInArrow(cut_repeats, others)
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of each document without passages that an earlier one has.
 
@@ -121,13 +134,14 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     Null texts stay null; a text of repeats only becomes empty. Digests have 64
     bits, and a removal needs several neighbouring chunks to match.
     """
-    texts = documents.select("doc_id", "text")
-    chunks = (texts.mapInArrow(find_chunks, "digest long, doc_id long, at int, size int")
-              .repartition("digest").sortWithinPartitions("digest", "doc_id", "at")
-              .mapInArrow(later_chunks, "doc_id long, at int, size int")
-              .groupBy("doc_id").agg(F.collect_list(F.struct("at", "size")).alias("chunks")))
-    return texts.join(chunks, "doc_id", "left").mapInArrow(
-        cut_repeats, "doc_id long, text string, n_bytes long, n_removed long, n_spans long")
+    return cleaned(documents.select("doc_id", "text"))
+
+
+def without_repeated_passages(documents: DataFrame) -> DataFrame:
+    """The documents with all of their columns; ``text`` loses repeated passages and ``n_chars`` follows it."""
+    rows = cleaned(documents.select("doc_id", "text", F.struct("*").alias("row")))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return rows.select(*[new.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in documents.schema])
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
