@@ -120,7 +120,10 @@ def compare_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cut_texts(length: int):
-    """The bytes of runs to compare; of very common keys, single windows by their hashes."""
+    """The bytes of runs to compare; of very common keys, single windows by their hashes.
+
+    ``known`` counts the windows of a run that is settled already.
+    """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             runs = block.column("runs")
@@ -137,16 +140,25 @@ def cut_texts(length: int):
             near = state == COMPARE
             texts = [data[s:e].tobytes() for s, e in zip(starts[near], (starts + windows + length - 1)[near])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[near]), pa.array(ids[near]), pa.array(at[near]), pa.array(texts, pa.binary())],
-                ["key", "doc_id", "at", "piece"])
+                [pa.array(key[near]), pa.array(ids[near]), pa.array(at[near]), pa.array(texts, pa.binary()),
+                 pa.array(np.zeros(len(texts), np.int32))], ["key", "doc_id", "at", "piece", "known"])
             far = ~near
             if far.any():
                 each = np.repeat(np.flatnonzero(far), windows[far])
                 places = spread(starts[far], windows[far])
-                digest = Hasher(data).spans(places, places + length)
+                order = np.lexsort((places - ends[rows[each]], ids[each]))
+                places, each = places[order], each[order]
+                digest, doc, at = Hasher(data).spans(places, places + length), ids[each], places - ends[rows[each]]
+                # Repeats within the block are settled here, and leave as runs.
+                again = ~first_of_each(digest)
+                edge = np.append(True, (again[1:] != again[:-1]) | (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1))
+                edge |= ~again
+                sizes = np.diff(np.append(np.flatnonzero(edge), len(edge)))
+                digest, doc, at, again = digest[edge], doc[edge], at[edge], again[edge]
+                digest[again] = mix(doc[again].astype(np.uint64) * np.uint64(1 << 20) + at[again].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [signed(digest), pa.array(ids[each]), pa.array((places - ends[rows[each]]).astype(np.int32)),
-                     pa.nulls(len(each), pa.binary())], ["key", "doc_id", "at", "piece"])
+                    [signed(digest), pa.array(doc), pa.array(at.astype(np.int32)), pa.nulls(len(doc), pa.binary()),
+                     pa.array(np.where(again, sizes, 0).astype(np.int32))], ["key", "doc_id", "at", "piece", "known"])
     return cut
 
 
@@ -196,11 +208,11 @@ def settle_texts(length: int):
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key"):
             single = table.column("piece").combine_chunks().is_null().to_numpy(zero_copy_only=False)
-            key, doc, at = (table.column(c).to_numpy() for c in ("key", "doc_id", "at"))
+            key, doc, at, known = (table.column(c).to_numpy() for c in ("key", "doc_id", "at", "known"))
             again = single.copy()
-            again[single] = ~first_of_each(key[single])
+            again[single] = ~first_of_each(key[single]) | (known[single] > 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[again]), pa.array(at[again]), pa.array(np.ones(again.sum(), np.int32))],
+                [pa.array(doc[again]), pa.array(at[again]), pa.array(np.maximum(known[again], 1))],
                 ["doc_id", "at", "windows"])
             if single.all():
                 continue
@@ -267,7 +279,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = (marked.where(F.col("state") != REPEAT).groupBy("doc_id")
               .agg(F.collect_list(F.struct("key", "at", "windows", "state")).alias("runs")))
     settled = (texts.join(wanted, "doc_id", "left")
-               .mapInArrow(cut_texts(length), "key long, doc_id long, at int, piece binary")
+               .mapInArrow(cut_texts(length), "key long, doc_id long, at int, piece binary, known int")
                .repartition("key").sortWithinPartitions("key", "doc_id", "at")
                .mapInArrow(settle_texts(length), "doc_id long, at int, windows int"))
     repeats = marked.where(F.col("state") == REPEAT).select("doc_id", "at", "windows").unionByName(settled)
