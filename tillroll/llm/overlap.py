@@ -38,7 +38,7 @@ COUNTERS = 1 << 20
 SLICES = 64
 #: Expected partners from which a document asks for one more shared shingle.
 COSTS = (32, 256, 2048)
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
 PAIRS_AT_ONCE = 1 << 16
 
 LOWER = np.arange(256)
@@ -131,8 +131,7 @@ def add_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def prefixes(table):
     """The prefix of each document's set; equal sets of a block send one.
 
-    ``kind`` holds the set's size, from which match on the shingle counts, and how
-    many matches the document asks for.
+    ``kind`` holds the set's size and how many matches the document asks for.
     """
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = table.value
@@ -157,10 +156,9 @@ def prefixes(table):
             size = (base + asks - 1)[rows]
             each = np.repeat(rows, size)
             places = spread(edges[rows], size)
-            level = np.maximum(places - edges[each] + 2 - base[each], 1)
             yield pa.RecordBatch.from_arrays(
                 [signed(names[places]), signed(digest[each]), pa.array(ids[each]),
-                 pa.array(n[each] * 64 + level * 8 + asks[each])], ["name", "same", "doc_id", "kind"])
+                 pa.array(n[each] * 8 + asks[each])], ["name", "same", "doc_id", "kind"])
     return send
 
 
@@ -168,7 +166,7 @@ def shared_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lists of two documents or more under one name. Of equal sets the first document stands for all."""
     for table in whole_groups(batches, "name"):
         name, same, doc, kind = (table.column(c).to_numpy() for c in table.column_names)
-        first = np.append(True, (name[1:] != name[:-1]) | (same[1:] != same[:-1]) | (kind[1:] // 64 != kind[:-1] // 64))
+        first = np.append(True, (name[1:] != name[:-1]) | (same[1:] != same[:-1]) | (kind[1:] // 8 != kind[:-1] // 8))
         name, doc, kind = name[first], doc[first], kind[first]
         edge = np.append(True, name[1:] != name[:-1])
         alone = edge & np.append(edge[1:], True)
@@ -180,11 +178,20 @@ def candidates(salt: int | None):
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "name"):
             name, doc, kind, label = (table.column(c).to_numpy() for c in ("name", "doc_id", "kind", "component"))
-            size = kind // 64
-            choice = size if salt is None else mix(doc.astype(np.uint64) + np.uint64(salt))
-            order = np.lexsort((doc, choice, name))
+            size = kind // 8
+            if salt is None:
+                order = np.lexsort((doc, size, name))
+            elif salt == 0:
+                order = np.lexsort((mix(doc), name))
+            else:
+                # Each list tries another member of its largest component.
+                order = np.lexsort((label, name))
+                edge = np.append(True, (name[order][1:] != name[order][:-1]) | (label[order][1:] != label[order][:-1]))
+                count = np.empty(len(order), np.int64)
+                count[order] = np.diff(np.append(np.flatnonzero(edge), len(order)))[np.cumsum(edge) - 1]
+                order = np.lexsort((mix(doc ^ name ^ salt), -label, -count, name))
             name, doc, kind, label, size = (x[order] for x in (name, doc, kind, label, size))
-            level, asks = kind // 8 % 8, kind % 8
+            asks = kind % 8
             edges = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
             last = np.repeat(np.append(edges[1:], len(name)), np.diff(np.append(edges, len(name))))
             if salt is not None:
@@ -193,10 +200,13 @@ def candidates(salt: int | None):
                 steps = neighbours(size, last)
             held: list[tuple[np.ndarray, ...]] = []
             for a, b in steps:
-                least = np.minimum(asks[a], asks[b])
-                good = ((label[a] != label[b]) & (np.maximum(level[a], level[b]) <= least)
-                        & (100 * np.minimum(size[a], size[b]) >= PERCENT * np.maximum(size[a], size[b])))
-                a, b, least = a[good], b[good], least[good]
+                good = (label[a] != label[b]) & (100 * np.minimum(size[a], size[b]) >= PERCENT * np.maximum(size[a], size[b]))
+                a, b = a[good], b[good]
+                # Shingles behind both prefixes can't make up for too few shared ones in them.
+                rest = np.maximum(needed(size[a]) - asks[a], needed(size[b]) - asks[b])
+                least = np.maximum(np.minimum(asks[a], asks[b]), -(-PERCENT * (size[a] + size[b]) // (100 + PERCENT)) - rest)
+                if salt is not None:
+                    least[:] = 1
                 held.append((np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b]), least))
                 if sum(len(x[0]) for x in held) > PAIRS_AT_ONCE:
                     yield pairs_of(held)
@@ -267,6 +277,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     links = spark.createDataFrame([], "a long, b long")
     for salt in [*range(PIVOT_ROUNDS), None]:
         found = components(links)
+        links = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
         lists = (shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                  .withColumn("component", F.coalesce("component", "doc_id")))
         pairs = (lists.repartition("name").sortWithinPartitions("name")
