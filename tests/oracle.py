@@ -9,13 +9,11 @@ import os
 
 import duckdb
 
-from tillroll.sources.schemas import TABLES
-
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
+    for file in os.listdir(folder):
+        name, path = file.removesuffix(".parquet"), os.path.join(folder, file)
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

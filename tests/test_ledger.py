@@ -39,14 +39,24 @@ def test_actions_fan_out_with_guards_and_due_dates(spark, verdicts):
     assert all(r.dry_run.startswith("would ") for r in rows)
 
 
-def test_detail_is_capped_and_flags_truncation(spark, verdicts):
+def test_detail_holds_all_evidence(spark, verdicts):
     ctx = spark.createDataFrame([(1, i) for i in range(5)] + [(2, 0)], "order_number bigint, line_no int")
-    rows = ledger.verdict_detail(verdicts, {"shortfall": ctx}, "order_number", cap=3).collect()
+    rows = ledger.verdict_detail(verdicts, {"shortfall": ctx}, "order_number").collect()
     by_key = {}
     for r in rows:
         by_key.setdefault((r.order_number, r.route), []).append(r)
-    assert len(by_key[(1, "hold_sales")]) == 3 and by_key[(1, "hold_sales")][0].truncated
-    assert len(by_key[(2, "release")]) == 1 and not by_key[(2, "release")][0].truncated
+    assert len(by_key[(1, "hold_sales")]) == 5 and by_key[(1, "hold_sales")][0].of == 5
+    assert len(by_key[(2, "release")]) == 1 and by_key[(2, "release")][0].of == 1
+
+
+def test_moves_without_department_and_several_moves_of_one_key(spark):
+    orders = spark.createDataFrame([(1, "placed", None), (2, "placed", None)], "order_number long, state string, held_for string")
+    moves = spark.createDataFrame([(1, "released", None, None), (1, "held", "AR", None), (2, "released", None, None)],
+                                  "order_number long, to_state string, held_for string, way string")
+    lifecycle = [("placed", "held"), ("placed", "released")]
+    table, rejects = ledger.apply_transitions(orders, moves, lifecycle, "order_number")
+    assert sorted(tuple(r) for r in table.collect()) == [(1, "held", "AR"), (2, "released", None)]
+    assert [(r.order_number, r.to_state) for r in rejects.collect()] == [(1, "released")]
 
 
 def test_ledger_append_is_idempotent_and_current_takes_latest_run(spark, verdicts):
@@ -113,8 +123,8 @@ def test_lapsed_confirmation_becomes_a_sales_hold_and_digest(spark):
     holds = ledger.approval_lapses(actions, approvals, AS_OF, "order_number").collect()
     assert [(r.order_number, r.held_for) for r in holds] == [(3, "Sales")]
     notices = spark.createDataFrame([("finance", i) for i in range(5)] + [("logistics", 9)], "who string, about int")
-    digest = {r.who: (r.notices, r.first_subjects) for r in ledger.action_digest(notices, cap=2).collect()}
-    assert digest == {"finance": (5, ["0", "1"]), "logistics": (1, ["9"])}
+    digest = {(r.who, r.subject, r.notices, r.all_notices) for r in ledger.action_digest(notices).collect()}
+    assert digest == {*[("finance", str(i), 1, 5) for i in range(5)], ("logistics", "9", 1, 1)}
 
 
 def test_recipe_runs_write_ledger_and_write_back_once(spark, odd_dir):

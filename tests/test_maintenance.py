@@ -161,3 +161,21 @@ def test_bounded_dimensions_are_checked_before_broadcast(spark, tiny_dir):
     big = spark.range(0, 10_001).select(F.col("id").alias("w_warehouse_sk"))
     with pytest.raises(ValueError, match="warehouse"):
         publish.check_bounds(world.replace(warehouse=big))
+
+
+def test_undo_restores_restated_snapshots(spark):
+    """Two readings of one snapshot come back as they were."""
+    day = dt.date(2026, 10, 29)
+    stock = spark.createDataFrame([(day, 1, 1, 5), (day, 1, 1, 9), (day, 2, 1, None)],
+                                  "inv_date date, inv_item_sk long, inv_warehouse_sk int, inv_quantity_on_hand int")
+    changes = spark.createDataFrame([(day, 1, 1, 7), (day, 2, 1, 3), (day, 3, 1, 4)],
+                                    "inv_date date, inv_item_sk long, inv_warehouse_sk int, quantity int")
+    after, journal = maintenance.journaled_upsert(stock, changes)
+    assert after.count() == 4
+    assert sorted(map(str, maintenance.undo_journal(after, journal).collect())) == sorted(map(str, stock.collect()))
+
+
+def test_fingerprint_tells_columns_apart_beside_nulls(spark):
+    from tillroll.plans.quality import table_fingerprint
+    one, two = (spark.createDataFrame([row], "a int, b int") for row in ((None, 7), (7, None)))
+    assert table_fingerprint(one).first() != table_fingerprint(two).first()

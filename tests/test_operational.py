@@ -16,8 +16,6 @@ CASES = [
     (decisions.customer_return_share, decisions.CUSTOMER_RETURN_SHARE_SQL),
     (decisions.return_stock_at_center, decisions.RETURN_STOCK_AT_CENTER_SQL),
     (decisions.return_bought_here, decisions.RETURN_BOUGHT_HERE_SQL),
-    (decisions.return_age_working_days, decisions.RETURN_AGE_WORKING_DAYS_SQL),
-    (decisions.return_settlement_due, decisions.RETURN_SETTLEMENT_DUE_SQL),
 ]
 
 

@@ -29,10 +29,8 @@ CASES = [
     (recon.recon_buyer_age, recon.RECON_BUYER_AGE_SQL),
     (recon.recon_income_band_mix, recon.RECON_INCOME_BAND_MIX_SQL),
     (recon.recon_hygiene, recon.RECON_HYGIENE_SQL),
-    (recon.recon_holiday_share, recon.RECON_HOLIDAY_SHARE_SQL),
     (recon.recon_warehouse_share, recon.RECON_WAREHOUSE_SHARE_SQL),
     (recon.recon_extended_months, recon.RECON_EXTENDED_MONTHS_SQL),
-    (recon.public_holidays_of_sales_years, recon.PUBLIC_HOLIDAYS_SQL),
 ]
 
 

@@ -79,11 +79,3 @@ def test_applicable_price_prefers_the_customer_price(spark):
         lines.withColumn("placed_date", lines.sold_date), prices, cp, ["channel", "order_number", "line_no"])
     got = {r.order_number: float(r.applicable_price) for r in priced.collect()}
     assert got[1] == 9.0 and got[2] == 10.0
-
-
-def test_release_runs_over_derived_orders(spark, odd_dir):
-    out = release.release_world_orders(World.read(spark, odd_dir))
-    rows = out.collect()
-    assert rows, "some orders are pending"
-    assert {r.route for r in rows} <= {"release", "release_confirmed", "hold_sales", "hold_ar"}
-    assert len({(r.channel, r.order_number) for r in rows}) <= 153

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import (cube, decisions, entities, extend, maintenance, operational, quality,
+from tillroll.plans import (cube, decisions, entities, maintenance, operational, quality,
                             recon, release, returnflow, saved, settlement, timeline)
 from tillroll.session import shared_dir
 from tillroll.sources import publish
@@ -325,14 +325,6 @@ def reconcile_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 
 # order release
-def release_order(spark: SparkSession, path: str) -> DataFrame:
-    return release.release_world_orders(_world(spark, path))
-
-
-def derive_invoices(spark: SparkSession, path: str) -> DataFrame:
-    return release.world_invoices(_world(spark, path))
-
-
 def derive_customer_prices(spark: SparkSession, path: str) -> DataFrame:
     return release.world_customer_prices(_world(spark, path))
 
@@ -350,45 +342,8 @@ def returns_monthly_by_category(spark: SparkSession, path: str) -> DataFrame:
     return returnflow.world_returns_monthly_by_category(_world(spark, path))
 
 
-def document_flow(spark: SparkSession, path: str) -> DataFrame:
-    return returnflow.world_document_flow(_world(spark, path))
-
-
-def returns_review_report(spark: SparkSession, path: str) -> DataFrame:
-    return returnflow.world_returns_review_report(_world(spark, path))
-
-
-def decide_return(spark: SparkSession, path: str) -> DataFrame:
-    return returnflow.world_decide_return(_world(spark, path))
-
-
-# settlement
-def settle(spark: SparkSession, path: str) -> DataFrame:
-    return settlement.world_settle(_world(spark, path))
-
-
-def monitor_inbound(spark: SparkSession, path: str) -> DataFrame:
-    return settlement.world_monitor_inbound(_world(spark, path))
-
-
-def obligation_due_passed(spark: SparkSession, path: str) -> DataFrame:
-    return settlement.world_obligations_due(_world(spark, path))
-
-
 # event timeline
-def derive_event_timeline(spark: SparkSession, path: str) -> DataFrame:
-    return timeline.world_event_timeline(_world(spark, path))
-
-
-def check_timeline(spark: SparkSession, path: str) -> DataFrame:
-    return timeline.world_check_timeline(_world(spark, path))
-
-
 # table maintenance and fingerprints
-def extend_facts(spark: SparkSession, path: str) -> DataFrame:
-    return extend.world_extension_manifest(_world(spark, path))
-
-
 def table_fingerprints(spark: SparkSession, path: str) -> DataFrame:
     return quality.world_fingerprints(_world(spark, path))
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,26 +75,16 @@ def verdict_actions(verdicts: DataFrame, wiring: Sequence[ActionSpec], key: str,
                       dry.alias("dry_run"), "_order").orderBy(key, "_order").drop("_order")
 
 
-def verdict_detail(verdicts: DataFrame, contexts: dict[str, DataFrame], key: str,
-                   cap: int = 50) -> DataFrame:
-    """Evidence rows per (key, route, context): the context rows of each
-    verdict's key, numbered, at most ``cap`` per group, with ``truncated``
-    when more existed. The cap is a per-group limit Spark applies before
-    the shuffle; the full count comes from a separate partial aggregate."""
+def verdict_detail(verdicts: DataFrame, contexts: dict[str, DataFrame], key: str) -> DataFrame:
+    """Every evidence row per (key, route, context): the context rows of each
+    verdict's key, with their number in ``of``."""
     frames = []
     for name, ctx in contexts.items():
-        rows = ctx.select(key, F.to_json(F.struct(*[c for c in ctx.columns])).alias("evidence"))
-        joined = verdicts.select(key, "route").join(rows, key)
-        frames.append(joined.withColumn("context", F.lit(name)))
-    ev = frames[0]
-    for f in frames[1:]:
-        ev = ev.unionByName(f)
+        rows = ctx.select(key, F.to_json(F.struct(*ctx.columns)).alias("evidence"))
+        frames.append(verdicts.select(key, "route").join(rows, key).withColumn("context", F.lit(name)))
+    evidence = reduce(DataFrame.unionByName, frames)
     group = [key, "route", "context"]
-    numbered = (ev.withColumn("row_no", F.row_number().over(
-        Window.partitionBy(*group).orderBy("evidence"))).where(F.col("row_no") <= cap))
-    counts = ev.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    return (numbered.join(counts, group)
-            .withColumn("truncated", F.col("_n") > cap).drop("_n"))
+    return evidence.join(evidence.groupBy(*group).agg(F.count("*").alias("of")), group)
 
 
 # ------------------------------------------------------------------- ledger
@@ -150,8 +142,9 @@ def apply_transitions(table: DataFrame, actions: DataFrame, lifecycle: Sequence[
     """Apply (key, to_state, held_for, way) actions to a state table.
 
     Actions of one key are reduced first: several holds make one hold whose
-    ``held_for`` is the single department or 'both'. A move the lifecycle
-    allows is applied (held -> held changes nothing but ``held_for``); any
+    ``held_for`` is the single department or 'both'. Of several moves that the
+    lifecycle allows for one key, the first in order of state name is applied and
+    the others come back as rejects. A move the lifecycle allows is applied (held -> held changes nothing but ``held_for``); any
     other comes back as a reject. Returns (new table, rejects).
     """
     spark = table.sparkSession
@@ -160,14 +153,17 @@ def apply_transitions(table: DataFrame, actions: DataFrame, lifecycle: Sequence[
     reduced = actions.groupBy(key, "to_state").agg(
         F.array_sort(F.collect_set("held_for")).alias("_depts"), F.max("way").alias("_way"))
     reduced = reduced.withColumn("_held_for", F.when(F.size("_depts") > 1, F.lit("both"))
-                                 .otherwise(F.element_at("_depts", 1)))
+                                 .otherwise(F.try_element_at("_depts", F.lit(1))))
     current = table.select(key, F.col(state).alias("_cur"))
     checked = (reduced.join(current, key, "left")
                .join(edges, (F.col("_cur") == F.col("_from")) & (F.col("to_state") == F.col("_to")), "left"))
-    legal = checked.where(F.col("_ok").isNotNull())
-    rejects = checked.where(F.col("_ok").isNull()).select(
+    turn = F.row_number().over(Window.partitionBy(key, "_ok").orderBy("to_state"))
+    checked = checked.withColumn("_turn", F.when(F.col("_ok"), turn))
+    legal = checked.where(F.col("_turn") == 1)
+    rejects = checked.where(F.col("_turn").isNull() | (F.col("_turn") > 1)).select(
         key, F.col("_cur").alias("from_state"), "to_state",
-        F.lit("transition not allowed by the lifecycle").alias("reason"))
+        F.when(F.col("_ok"), "another move of the same key came first")
+        .otherwise("transition not allowed by the lifecycle").alias("reason"))
     moves = legal.select(key, F.col("to_state").alias("_new"), "_held_for", "_way")
     cols = []
     for c in table.columns:
@@ -202,12 +198,14 @@ def apply_obligations(obligations: DataFrame, expects: DataFrame, fulfils: DataF
                          if c == "fulfilled_by"
                          else F.when(F.col("_hit"), F.lit(as_of)).otherwise(F.col(c)).alias(c)
                          if c == "fulfilled_at" else F.col(c) for c in obligations.columns]))
+    natural = ["entity", "key", "kind", "due"]
     new = expects.select(
-        stable_hash(F.col("entity"), F.col("key"), F.col("kind"), F.col("due")).alias("obligation_id"),
+        F.xxhash64(*natural).alias("obligation_id"),
         "recipe", "entity", F.col("key").cast("bigint"), "kind", "due", F.lit("open").alias("state"),
         F.lit(None).cast("string").alias("fulfilled_by"), F.lit(None).cast("date").alias("fulfilled_at"),
-        F.lit(as_of).alias("created_at")).dropDuplicates(["obligation_id"])
-    fresh = new.join(obligations.select("obligation_id"), "obligation_id", "left_anti")
+        F.lit(as_of).alias("created_at")).dropDuplicates(natural)
+    known = obligations.select(*[F.col(c).alias(f"_{c}") for c in natural]).distinct()
+    fresh = new.join(known, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in natural]), "left_anti")
     return updated.unionByName(fresh)
 
 
@@ -283,12 +281,8 @@ def approval_lapses(actions: DataFrame, approvals: DataFrame, as_of: dt.date, ke
         F.lit(None).cast("string").alias("way"))
 
 
-def action_digest(actions: DataFrame, who: str = "who", about: str = "about", cap: int = 20) -> DataFrame:
-    """One digest per recipient: how many notices, and the first ``cap``
-    subjects in order (the rest are counted, not listed)."""
-    firsts = (actions.select(who, F.col(about).cast("string").alias("_s"))
-              .withColumn("_r", F.row_number().over(Window.partitionBy(who).orderBy("_s")))
-              .where(F.col("_r") <= cap))
-    listed = firsts.groupBy(who).agg(F.array_sort(F.collect_list("_s")).alias("first_subjects"))
-    counts = actions.groupBy(who).agg(F.count(F.lit(1)).alias("notices"))
-    return counts.join(listed, who)
+def action_digest(actions: DataFrame, who: str = "who", about: str = "about") -> DataFrame:
+    """Each recipient's subjects, one row per subject, with how many notices
+    it has and how many the recipient has in all."""
+    subjects = actions.groupBy(who, F.col(about).cast("string").alias("subject")).agg(F.count("*").alias("notices"))
+    return subjects.join(subjects.groupBy(who).agg(F.sum("notices").alias("all_notices")), who)

@@ -265,14 +265,15 @@ def sampled_update(df: DataFrame, scope: Column, key: Column, salt: str, percent
 
 # ------------------------------------------------------- journaled stock changes
 
+MANIFEST_SCHEMA = "target_week_seq int, template_week_seq int, k int, fact string, rows bigint, order_offset bigint"
 JOURNAL_SCHEMA = "inv_date date, inv_item_sk bigint, inv_warehouse_sk int, old_quantity int, inserted boolean"
 
 
 def journaled_upsert(inventory: DataFrame, changes: DataFrame, mode: str = "set") -> tuple[DataFrame, DataFrame]:
     """Raise (``mode='add'``) or set the latest stock of (item, warehouse)
     pairs; a pair with no snapshot gets one on the change's date. Returns
-    (new inventory, journal); the journal keeps the first old value of each
-    changed snapshot (NULL included) or marks it inserted, so ``undo_journal``
+    (new inventory, journal); the journal keeps every old row of each changed
+    snapshot (NULL and restated ones included) or marks it inserted, so ``undo_journal``
     restores the input exactly. ``changes``: (inv_date, inv_item_sk,
     inv_warehouse_sk, quantity); the date is used only for inserts."""
     from tillroll.operators.snapshot import latest_snapshot
@@ -285,8 +286,9 @@ def journaled_upsert(inventory: DataFrame, changes: DataFrame, mode: str = "set"
                       F.col("inv_date").isNull().alias("inserted")))
     snap = ["inv_date", *keys]
     old = inventory.join(target.select(*snap), snap, "left_semi")
-    journal = (target.join(old.select(*snap, F.col("inv_quantity_on_hand").alias("old_quantity")), snap, "left")
-               .select(*snap, "old_quantity", "inserted").dropDuplicates(snap))
+    journal = (target.select(*snap, "inserted").distinct()
+               .join(old.select(*snap, F.col("inv_quantity_on_hand").alias("old_quantity")), snap, "left")
+               .select(*snap, "old_quantity", "inserted"))
     new_q = (F.col("quantity") if mode == "set"
              else F.coalesce(F.col("inv_quantity_on_hand"), F.lit(0)) + F.col("quantity"))
     updated = (inventory.join(target.where(~F.col("inserted")).select(*snap, "quantity"), snap, "left")
@@ -297,14 +299,11 @@ def journaled_upsert(inventory: DataFrame, changes: DataFrame, mode: str = "set"
 
 
 def undo_journal(inventory: DataFrame, journal: DataFrame) -> DataFrame:
-    """Restore journaled old values (NULL too) and drop inserted snapshots."""
+    """Put the journaled old rows back (NULL too) and drop inserted snapshots."""
     snap = ["inv_date", "inv_item_sk", "inv_warehouse_sk"]
-    kept = inventory.join(journal.where("inserted").select(*snap), snap, "left_anti")
-    restored = kept.join(journal.where(~F.col("inserted")).select(*snap, "old_quantity",
-                                                                  F.lit(True).alias("_j")), snap, "left")
-    return restored.select(*snap, F.when(F.col("_j"), F.col("old_quantity"))
-                           .otherwise(F.col("inv_quantity_on_hand")).alias("inv_quantity_on_hand")
-                           ).select(*inventory.columns)
+    kept = inventory.join(journal.select(*snap).distinct(), snap, "left_anti")
+    old = journal.where(~F.col("inserted")).select(*snap, F.col("old_quantity").alias("inv_quantity_on_hand"))
+    return kept.select(*inventory.columns).unionByName(old)
 
 
 # ----------------------------------------------------------- geography remap
@@ -370,7 +369,6 @@ def publish_extend_reset(world: World, base_end: dt.date, target: str, version:
     """Publish the world without copies beyond ``base_end`` (returns of
     copied sales first, then the sales and stock snapshots) and clear the
     extension manifest."""
-    from tillroll.plans.extend import MANIFEST_SCHEMA
     after = extend_reset(world, base_end)
     rows = _publish_world(after, target, version)
     if manifest_path:

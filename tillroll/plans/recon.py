@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import US_HOLIDAYS_SQL, is_public_holiday
+from tillroll.functions.calendar import is_public_holiday
 from tillroll.functions.money import percent, whole_units
 from tillroll.functions.text import strip_blanks
 from tillroll.operators.channels import (CHANNEL_RETURNS_SQL, CHANNEL_SALES_SQL, channel_returns,
@@ -440,17 +440,6 @@ SELECT s.channel, s.month, s.lines, CAST(ROUND(s.rev, 0) AS DECIMAL(17, 0)) AS r
 """
 
 
-RECON_HOLIDAY_SHARE_SQL = f"""
-WITH sales AS ({CHANNEL_SALES_SQL}), hol AS ({US_HOLIDAYS_SQL}),
-s AS (SELECT channel, CAST(year(sold_date) AS INTEGER) AS year, SUM(ext_sales_price) AS rev,
-             COALESCE(SUM(ext_sales_price) FILTER (WHERE sold_date IN (SELECT d FROM hol)), 0) AS hrev
-        FROM sales WHERE sold_date IS NOT NULL GROUP BY 1, 2)
-SELECT channel, year, CAST(ROUND(rev, 0) AS DECIMAL(17, 0)) AS revenue,
-       CAST(ROUND(hrev, 0) AS DECIMAL(17, 0)) AS holiday_revenue,
-       CAST(hrev AS DOUBLE) * 100 / NULLIF(CAST(rev AS DOUBLE), 0) AS holiday_pct
-  FROM s
-"""
-
 
 def public_holidays_of_sales_years(world: World, country: str = "us") -> DataFrame:
     """The public holidays of every year in which a sale is dated (observed
@@ -461,10 +450,3 @@ def public_holidays_of_sales_years(world: World, country: str = "us") -> DataFra
     spark = world["warehouse"].sparkSession
     cal = F.broadcast(calendar(spark, country=country).where("holiday").select("date", "year", "day_name"))
     return cal.join(years, "year").select("date", F.lit(country).alias("country"), "day_name")
-
-
-PUBLIC_HOLIDAYS_SQL = f"""
-WITH sales AS ({CHANNEL_SALES_SQL}), hol AS ({US_HOLIDAYS_SQL})
-SELECT d AS date, 'us' AS country, dayname(d) AS day_name
-  FROM hol WHERE year(d) IN (SELECT DISTINCT year(sold_date) FROM sales WHERE sold_date IS NOT NULL)
-"""

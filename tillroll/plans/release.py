@@ -79,56 +79,6 @@ def applicable_price(lines: DataFrame, price_list: DataFrame, customer_prices: D
             .withColumn("applicable_price", F.coalesce("_cp", "_pl")).drop("_cp", "_pl"))
 
 
-# ------------------------------------------------------------ open orders
-
-def reprice_open_orders(orders: DataFrame, lines: DataFrame, price_list: DataFrame,
-                        customer_prices: DataFrame, as_of: dt.date = AS_OF, n: int = 153,
-                        value_cap: float | None = 40_000.0, days: int = 28
-                        ) -> tuple[DataFrame, DataFrame]:
-    """The newest ``n`` fully priced orders of the last ``days`` days (value
-    at the applicable price under ``value_cap``) become ``placed``, their
-    lines re-priced at the applicable price. Returns (orders, lines) with
-    every order carrying a ``state`` (placed, or released for the rest).
-
-    The choice is a top-n by placement date (ties by a stable hash, then the
-    number), which Spark runs as a per-task top-n and one small merge.
-    """
-    key = ["channel", "order_number", "line_no"]
-    recent = orders.where((F.col("placed_date") > F.lit(as_of - dt.timedelta(days=days)))
-                          & (F.col("placed_date") <= F.lit(as_of)))
-    cand_lines = (lines.select(*key, "item_sk", "quantity")
-                  .join(recent.select("channel", "order_number", "customer_sk", "placed_date"),
-                        ["channel", "order_number"]))
-    priced = applicable_price(cand_lines, price_list, customer_prices, key)
-    line_value = cents(F.col("applicable_price") * F.col("quantity"))
-    values = priced.groupBy("channel", "order_number").agg(
-        F.sum(line_value).alias("_value"), F.bool_and(F.col("applicable_price").isNotNull()).alias("_ok"))
-    eligible = values.where("_ok")
-    if value_cap is not None:
-        eligible = eligible.where(F.col("_value") <= F.lit(value_cap))
-    chosen = (eligible.join(recent.select("channel", "order_number", "placed_date"),
-                            ["channel", "order_number"])
-              .orderBy(F.col("placed_date").desc(),
-                       stable_hash(F.col("order_number")).asc(), F.col("order_number").asc())
-              .limit(n).select("channel", "order_number", "_value"))
-    open_orders = (orders.join(F.broadcast(chosen), ["channel", "order_number"], "left")
-                   .select(*[c for c in orders.columns if c not in ("value", "delivered_date")],
-                           F.coalesce("_value", "value").alias("value"),
-                           F.when(F.col("_value").isNull(), F.col("delivered_date")).alias("delivered_date"),
-                           F.when(F.col("_value").isNotNull(), F.lit("placed"))
-                           .otherwise(F.lit("released")).alias("state")))
-    new_price = (priced.join(F.broadcast(chosen.select("channel", "order_number")),
-                             ["channel", "order_number"])
-                 .select(*key, F.col("applicable_price").alias("_price")))
-    repriced = (lines.join(new_price, key, "left")
-                .withColumn("unit_price", F.coalesce("_price", "unit_price"))
-                .withColumn("ext_sales_price",
-                            F.when(F.col("_price").isNotNull(), cents(F.col("_price") * F.col("quantity"), 17))
-                            .otherwise(F.col("ext_sales_price").cast("decimal(17,2)")))
-                .drop("_price"))
-    return open_orders, repriced
-
-
 # --------------------------------------------------------------- invoices
 
 def derive_invoices(orders: DataFrame, payment_days: int = 14) -> DataFrame:
@@ -244,13 +194,13 @@ def release_order(orders: DataFrame, lines: DataFrame, inventory: DataFrame, pri
     clean = (F.col("n_short") == 0) & (F.col("n_price") == 0) & (F.col("n_due") == 0)
     routed = route_overlapping(v, [
         ("hold_sales", (F.col("n_short") > 0) | (F.col("n_price") > 0),
-         reason_text("stock shortfall on ", F.col("n_short"), " line(s) or price difference on ",
-                     F.col("n_price"), " line(s)")),
-        ("hold_ar", F.col("n_due") > 0, reason_text(F.col("n_due"), " overdue invoice(s)")),
+         reason_text("lines without enough stock: ", F.col("n_short"), "; lines at another price: ",
+                     F.col("n_price"))),
+        ("hold_ar", F.col("n_due") > 0, reason_text("customer has unpaid invoices past their date: ", F.col("n_due"))),
         ("release_confirmed", clean & (F.col("value") > F.lit(confirmation_threshold)),
-         reason_text("all checks passed; above the confirmation threshold")),
+         reason_text("nothing against it, but large enough to be confirmed by hand")),
         ("release", clean & (F.col("value") <= F.lit(confirmation_threshold)),
-         reason_text("all checks passed")),
+         reason_text("nothing against it")),
     ])
     return routed.select("order_number", "channel", "customer_sk", "value", "n_short", "n_price",
                          "n_due", "route", "verdict_reason")
@@ -269,42 +219,6 @@ def world_customer_prices(world: World, as_of: dt.date = AS_OF, template_year: i
                                template_year)))
 
 
-def world_open_orders(world: World, as_of: dt.date = AS_OF, template_year: int = 2025,
-                      open_orders: int = 153, confirmation_threshold: float = 50_000
-                      ) -> tuple[DataFrame, DataFrame]:
-    """(orders with their state, re-priced lines): the newest orders opened
-    and re-priced, the rest released; derived once per input."""
-    def build() -> tuple[DataFrame, DataFrame]:
-        orders, lines = reprice_open_orders(
-            world_orders(world, as_of), world_order_lines(world, as_of),
-            world_price_list(world, as_of, template_year), world_customer_prices(world, as_of, template_year),
-            as_of, open_orders, 0.8 * confirmation_threshold)
-        return materialize(orders), materialize(lines)
-    return world.memo(("open_orders", as_of, template_year, open_orders, confirmation_threshold), build)
-
-
-def release_world_orders(world: World, as_of: dt.date = AS_OF, template_year: int = 2025,
-                         outages: DataFrame | None = None, open_orders: int = 153,
-                         confirmation_threshold: float = 50_000) -> DataFrame:
-    """The release decision over orders derived from the sales facts: the
-    newest orders are re-priced and placed, the rest released and invoiced,
-    and every placed order routed."""
-    spark = world["warehouse"].sparkSession
-    open_o, open_l = world_open_orders(world, as_of, template_year, open_orders, confirmation_threshold)
-    invoices = derive_invoices(open_o)
-    outages = outages if outages is not None else spark.createDataFrame([], OUTAGE_SCHEMA)
-    return release_order(open_o, open_l, world["inventory"], world_price_list(world, as_of, template_year),
-                         world_customer_prices(world, as_of, template_year), invoices, outages, as_of,
-                         confirmation_threshold=confirmation_threshold)
-
-
-def world_invoices(world: World, as_of: dt.date = AS_OF, template_year: int = 2025,
-                   open_orders: int = 153, confirmation_threshold: float = 50_000) -> DataFrame:
-    """Invoices of the orders released by ``as_of`` (all but the open ones)."""
-    open_o, _ = world_open_orders(world, as_of, template_year, open_orders, confirmation_threshold)
-    return derive_invoices(open_o)
-
-
 def invoices_for_orders_placed(orders: DataFrame, invoices: DataFrame, start: dt.date,
                                end: dt.date) -> DataFrame:
     """Invoices of the orders placed in ``[start, end]``: count and amount.

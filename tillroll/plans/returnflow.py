@@ -230,8 +230,8 @@ def document_flow(history: DataFrame, docs: dict[str, DataFrame]) -> DataFrame:
 
 def returns_review_report(history: DataFrame, receipts: DataFrame, items: DataFrame,
                           as_of: dt.date = AS_OF) -> DataFrame:
-    """This quarter (of ``as_of``) per category: distinct requests, lines
-    received (with a receipt), open lines and requested amount."""
+    """This quarter (of ``as_of``) per category: distinct requests, of
+    these the received (with a receipt) and the open ones, and the amount."""
     q_start = dt.date(as_of.year, (as_of.month - 1) // 3 * 3 + 1, 1)
     cats = items.select(F.col("i_item_sk").alias("item_sk"), strip_blanks("i_category").alias("category"))
     got = receipts.select("line_id").distinct().withColumn("_received", F.lit(True))
@@ -239,8 +239,8 @@ def returns_review_report(history: DataFrame, receipts: DataFrame, items: DataFr
             .join(cats, "item_sk", "left").join(got, "line_id", "left"))
     return rows.groupBy("category").agg(
         F.count_distinct("request_number").alias("requests"),
-        F.count_if(F.coalesce("_received", F.lit(False))).alias("received"),
-        F.count_if(~F.col("state").isin("closed", "rejected")).alias("open"),
+        F.count_distinct(F.when(F.col("_received"), F.col("request_number"))).alias("received"),
+        F.count_distinct(F.when(~F.col("state").isin("closed", "rejected"), F.col("request_number"))).alias("open"),
         F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(17,2)").alias("amount"))
 
 
@@ -281,21 +281,27 @@ def decide_return(world: World, history: DataFrame, as_of: dt.date = AS_OF,
          .withColumn("in_window", F.col("delivered_date") >= F.date_sub(F.lit(as_of), int(p["return_window"])))
          .withColumn("item_on_hand", F.coalesce("_item_q", F.lit(0)))
          .withColumn("variant_on_hand", F.coalesce("_var_q", F.lit(0))))
+    return route_return_lines(v, p)
+
+
+def route_return_lines(v: DataFrame, p: dict) -> DataFrame:
+    """The routes of ``decide_return`` for lines that carry what the rules look at."""
+    value = F.col("quantity") * F.col("unit_price")
     bad = F.col("reason").isin("damaged", "did_not_arrive")
     routed = route_exclusive(v, [
-        ("reject_not_ours", F.col("delivered_date").isNull(), reason_text("not bought here")),
+        ("reject_not_ours", F.col("delivered_date").isNull(), reason_text("no delivered order of this customer has the item")),
         ("reject_late", ~F.col("in_window"),
-         reason_text("delivered more than ", str(p["return_window"]), " days ago")),
+         reason_text("the return window of ", str(p["return_window"]), " days is over")),
         ("reject_abuse", F.col("share") > p["abuse_share"],
-         reason_text("return share ", F.format_number("share", 2), " above the limit")),
+         reason_text("too much of what was bought comes back: ", F.format_number("share", 2))),
         ("to_customer_care", F.col("request_value") > p["care_threshold"],
-         reason_text("request above the care threshold")),
-        ("refund_no_return", (value < p["small_value"]) & bad, reason_text("small value, ", F.col("reason"))),
+         reason_text("large request, for a person to look at")),
+        ("refund_no_return", (value < p["small_value"]) & bad, reason_text("not worth sending back: ", F.col("reason"))),
         ("replacement_no_return", bad & (F.col("item_on_hand") >= F.col("quantity")),
-         reason_text(F.col("reason"), ", replacement on stock")),
+         reason_text("can be replaced from stock: ", F.col("reason"))),
         ("exchange", (F.col("requested_resolution") == "exchange")
-         & (F.col("variant_on_hand") >= F.col("quantity")), reason_text("requested variant on stock")),
-        ("refund_after_return", F.lit(True), reason_text("goods back, then the money")),
+         & (F.col("variant_on_hand") >= F.col("quantity")), reason_text("the wanted variant is there")),
+        ("refund_after_return", F.lit(True), reason_text("refund once the goods are in")),
     ])
     return routed.select("line_id", "request_number", "customer_sk", "item_sk", "quantity", "route",
                          "verdict_reason")

@@ -120,17 +120,17 @@ def settle(lines: DataFrame, obligations: DataFrame, documents: DataFrame,
     goods = F.col("way").isin("replacement_no_return", "exchange")
     routed = route_overlapping(v, [
         ("credit_note_issued", F.col("credit_note_id").isNotNull() & (F.col("credit_note_open") > 0),
-         reason_text("credit note ", F.col("credit_note_id"), " issued")),
+         reason_text("has credit note ", F.col("credit_note_id"))),
         ("money_received", F.col("payment_id").isNotNull() & (F.col("payment_open") > 0),
-         reason_text("refund paid on ", F.col("paid_date"))),
+         reason_text("money went out on ", F.col("paid_date"))),
         ("goods_shipped", F.col("shipment_id").isNotNull() & (F.col("replacement_open") > 0),
-         reason_text("replacement shipped on ", F.col("shipped_date"))),
+         reason_text("new goods left on ", F.col("shipped_date"))),
         ("money_overdue", refund & F.col("payment_id").isNull() & (F.col("max_late") > 0),
-         reason_text("refund ", F.col("max_late"), " working days late")),
+         reason_text("money still owed, working days past due: ", F.col("max_late"))),
         ("goods_overdue", goods & F.col("shipment_id").isNull() & (F.col("max_late") > 0),
-         reason_text("replacement ", F.col("max_late"), " working days late")),
+         reason_text("new goods still owed, working days past due: ", F.col("max_late"))),
         ("closed", (F.col("payment_id").isNotNull() & refund) | (F.col("shipment_id").isNotNull() & goods),
-         reason_text("settled")),
+         reason_text("nothing left to do")),
     ])
     return routed.select("line_id", "way", "route", "verdict_reason")
 
@@ -161,13 +161,13 @@ def monitor_inbound(lines: DataFrame, obligations: DataFrame, receipts: DataFram
     else:
         v = v.withColumn("reminders", F.lit(0))
     routed = route_exclusive(v, [
-        ("complete", F.col("qty_ok") >= F.col("quantity"), reason_text("returned in full")),
+        ("complete", F.col("qty_ok") >= F.col("quantity"), reason_text("all pieces are back and sound")),
         ("damaged", (F.col("qty_bad") > 0) | ((F.col("qty_ok") > 0) & (F.col("qty_ok") < F.col("quantity"))),
-         reason_text("incomplete or damaged return")),
+         reason_text("pieces are missing or not sound")),
         ("expired", F.col("days_open") > inbound_close,
-         reason_text("nothing returned after ", str(inbound_close), " days")),
+         reason_text("no goods came in ", str(inbound_close), " days; case ends")),
         ("remind", (F.col("days_open") > inbound_reminder) & (F.col("reminders") == 0),
-         reason_text("nothing returned after ", str(inbound_reminder), " days")),
+         reason_text("no goods came in ", str(inbound_reminder), " days; ask once")),
     ])
     return routed.select("line_id", "way", "days_open", "route", "verdict_reason")
 

@@ -75,9 +75,8 @@ def derive_event_timeline(orders: DataFrame, history: DataFrame, docs: dict[str,
 
 
 def world_event_timeline(world: World, as_of: dt.date = AS_OF,
-                         since: dt.date | None = dt.date(2026, 10, 1)) -> DataFrame:
-    """The timeline of the world's derived documents, by default from the
-    month before ``as_of``."""
+                         since: dt.date | None = None) -> DataFrame:
+    """The timeline of the world's derived documents, from ``since`` on when given."""
     history = world_history(world, as_of)
     return derive_event_timeline(world_orders(world, as_of), history,
                                  derive_settlement_documents(history, as_of), since)
@@ -123,6 +122,5 @@ def check_timeline(events: DataFrame, orders: DataFrame, lines: DataFrame) -> Da
 def world_check_timeline(world: World, as_of: dt.date = AS_OF) -> DataFrame:
     history = world_history(world, as_of)
     orders = world_orders(world, as_of)
-    events = materialize(derive_event_timeline(orders, history, derive_settlement_documents(history, as_of),
-                                               dt.date(2026, 10, 1)))
+    events = materialize(derive_event_timeline(orders, history, derive_settlement_documents(history, as_of)))
     return check_timeline(events, orders, history)

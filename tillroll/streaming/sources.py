@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources.schemas import SCHEMAS
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1,
-                 pattern: str = "{name}*.parquet", max_file_age: str = "365d") -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                 pattern: str = "{name}*.parquet", max_file_age: str = "36500d") -> DataFrame:
     """New files of table ``name`` in ``folder`` as a stream, oldest first.
 
     Files are matched by ``pattern`` (by default ``{name}.parquet`` and any
     later ``{name}-*.parquet`` drops), each micro-batch taking at most
-    ``max_files_per_trigger`` files. A file whose modification time is more
-    than ``max_file_age`` older than the newest file seen is skipped (the
-    source forgets files beyond that age, which bounds its memory).
+    ``max_files_per_trigger`` files, or all that are there. A file much older
+    than the newest one seen is still read: ``max_file_age`` lies beyond the age
+    of any file.
     """
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false")
-            .option("maxFileAge", max_file_age)
-            .parquet(f"{folder.rstrip('/')}/{pattern.format(name=name)}"))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", max_file_age)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(f"{folder.rstrip('/')}/{pattern.format(name=name)}"))
