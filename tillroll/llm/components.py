@@ -27,7 +27,8 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        # Written in between, so that no plan holds both steps.
+        links = materialize(_to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct(), "components")
         near = _to_least(links)
         links = materialize(near.select(F.col("b").alias("a"), F.col("least").alias("b"))
                             .unionByName(near.select("a", F.col("least").alias("b")))

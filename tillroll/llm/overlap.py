@@ -38,7 +38,7 @@ COUNTERS = 1 << 20
 SLICES = 64
 #: Expected partners from which a document asks for one more shared shingle.
 COSTS = (32, 256, 2048)
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 PAIRS_AT_ONCE = 1 << 16
 
 LOWER = np.arange(256)
@@ -276,8 +276,9 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
     links = spark.createDataFrame([], "a long, b long")
     for salt in [*range(PIVOT_ROUNDS), None]:
-        found = components(links)
-        links = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        # Before the first round every document is a component of its own.
+        links = links if salt == 0 else components(links).select(F.col("id").alias("a"), F.col("component").alias("b"))
+        found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
         lists = (shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                  .withColumn("component", F.coalesce("component", "doc_id")))
         pairs = (lists.repartition("name").sortWithinPartitions("name")
