@@ -11,6 +11,7 @@ pointer. Ids equal those of the SentencePiece library.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -216,6 +217,18 @@ class Encoder:
         return np.array([i for ids in result for i in ids], np.int32), np.array([len(ids) for ids in result])
 
 
+_encoders: dict[bytes, Encoder] = {}
+
+
+def encoder_of(words: Vocabulary) -> Encoder:
+    """The encoder of this process for a vocabulary; what it remembers serves later tasks too."""
+    name = hashlib.sha256("\n".join(words.texts).encode()).digest()
+    if name not in _encoders:
+        _encoders.clear()
+        _encoders[name] = Encoder(words)
+    return _encoders[name]
+
+
 def decode(words: Vocabulary, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
     """The UTF-8 text of each run of ids, without the space that encoding puts in front."""
     sizes = np.array([len(b) for b in words.output])
@@ -240,7 +253,7 @@ def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame
     words = documents.sparkSession.sparkContext.broadcast(Vocabulary.read(model_path(path)))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(words.value)
+        encoder = encoder_of(words.value)
         for block in blocks(batches):
             ids, ends = encoder.encode(block.column("text").to_pylist())
             missing = block.column("text").is_null()

@@ -153,11 +153,22 @@ class TextEncoder:
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(starts, ends)]
 
 
+_encoders: dict[str, TextEncoder] = {}
+
+
+def encoder_of(description: str) -> TextEncoder:
+    """The encoder of this process for a tokenizer; what it remembers serves later tasks too."""
+    if description not in _encoders:
+        _encoders.clear()
+        _encoders[description] = TextEncoder(description)
+    return _encoders[description]
+
+
 def encode_texts(description: str, end_id: int, kind: str):
     """Blocks of whole documents in order, with the number of ids before each block in its partition."""
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, before = TextEncoder(description), TaskContext.get().partitionId(), 0
+        encoder, part, before = encoder_of(description), TaskContext.get().partitionId(), 0
         held: list[tuple[np.ndarray, ...]] = []
 
         def block() -> pa.RecordBatch:
