@@ -61,6 +61,14 @@ def test_equals_comparison_of_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, c) in expected.items() if i == c}
 
 
+def test_copied_text_links_with_a_longer_one(spark):
+    # Made-up words: the longer text meets the much copied one in a single shingle of its prefix.
+    text = " ".join(f"w{i}" for i in range(79))
+    rows = [(i, text) for i in range(1, 21)] + [(0, text + "".join(f" more{i}" for i in range(25)))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in similar_groups(frame).collect()} == {0}
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -9,7 +9,8 @@ shingles is at least 75 %. The join is exact and never pairs all documents:
    reach the similarity, their prefixes of ``n - ceil(0.75 n) + k`` shingles share
    at least ``k`` of them, for any ``k``. A document whose prefix would meet many
    others takes a larger ``k``: a longer prefix, and more matches before a pair
-   is looked at. A pair follows the smaller ``k`` of its two documents.
+   is looked at. A pair follows the smaller ``k`` of its two documents, and as the
+   sizes of both are known by then, only its first ``n - overlap + k`` shingles count.
 3. Pairs are verified on the whole sets, first against a few members of each list
    of documents under one shingle. Documents linked that way need no more pairs
    among themselves, so a group of many near copies costs links in proportion
@@ -131,7 +132,8 @@ def add_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def prefixes(table):
     """The prefix of each document's set; equal sets of a block send one.
 
-    ``kind`` holds the set's size and how many matches the document asks for.
+    ``kind`` holds the set's size and how many matches the document asks for,
+    ``place`` where in the prefix the shingle stands.
     """
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = table.value
@@ -158,26 +160,33 @@ def prefixes(table):
             places = spread(edges[rows], size)
             yield pa.RecordBatch.from_arrays(
                 [signed(names[places]), signed(digest[each]), pa.array(ids[each]),
-                 pa.array(n[each] * 8 + asks[each])], ["name", "same", "doc_id", "kind"])
+                 pa.array(n[each] * 8 + asks[each]), pa.array((places - edges[each]).astype(np.int32))],
+                ["name", "same", "doc_id", "kind", "place"])
     return send
 
 
 def shared_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lists of two documents or more under one name. Of equal sets the first document stands for all."""
+    """Lists of two documents or more under one name. Of equal sets the first document stands for all.
+
+    ``asks`` is the fewest matches that any document of the list asks for.
+    """
     for table in whole_groups(batches, "name"):
-        name, same, doc, kind = (table.column(c).to_numpy() for c in table.column_names)
+        name, same, doc, kind, place = (table.column(c).to_numpy() for c in table.column_names)
         first = np.append(True, (name[1:] != name[:-1]) | (same[1:] != same[:-1]) | (kind[1:] // 8 != kind[:-1] // 8))
-        name, doc, kind = name[first], doc[first], kind[first]
+        name, doc, kind, place = (x[first] for x in (name, doc, kind, place))
         edge = np.append(True, name[1:] != name[:-1])
         alone = edge & np.append(edge[1:], True)
-        yield pa.RecordBatch.from_arrays([pa.array(x[~alone]) for x in (name, doc, kind)], ["name", "doc_id", "kind"])
+        asks = np.minimum.reduceat(kind % 8, np.flatnonzero(edge))[np.cumsum(edge) - 1]
+        yield pa.RecordBatch.from_arrays([pa.array(x[~alone]) for x in (name, doc, kind, place, asks)],
+                                         ["name", "doc_id", "kind", "place", "asks"])
 
 
 def candidates(salt: int | None):
     """Pairs of a list in different components: with one chosen member, or (no salt) all of them."""
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "name"):
-            name, doc, kind, label = (table.column(c).to_numpy() for c in ("name", "doc_id", "kind", "component"))
+            name, doc, kind, place, label = (
+                table.column(c).to_numpy() for c in ("name", "doc_id", "kind", "place", "component"))
             size = kind // 8
             if salt is None:
                 order = np.lexsort((doc, size, name))
@@ -190,7 +199,7 @@ def candidates(salt: int | None):
                 count = np.empty(len(order), np.int64)
                 count[order] = np.diff(np.append(np.flatnonzero(edge), len(order)))[np.cumsum(edge) - 1]
                 order = np.lexsort((mix(doc ^ name ^ salt), -label, -count, name))
-            name, doc, kind, label, size = (x[order] for x in (name, doc, kind, label, size))
+            name, doc, kind, place, label, size = (x[order] for x in (name, doc, kind, place, label, size))
             asks = kind % 8
             edges = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
             last = np.repeat(np.append(edges[1:], len(name)), np.diff(np.append(edges, len(name))))
@@ -202,11 +211,14 @@ def candidates(salt: int | None):
             for a, b in steps:
                 good = (label[a] != label[b]) & (100 * np.minimum(size[a], size[b]) >= PERCENT * np.maximum(size[a], size[b]))
                 a, b = a[good], b[good]
-                # Shingles behind both prefixes can't make up for too few shared ones in them.
-                rest = np.maximum(needed(size[a]) - asks[a], needed(size[b]) - asks[b])
-                least = np.maximum(np.minimum(asks[a], asks[b]), -(-PERCENT * (size[a] + size[b]) // (100 + PERCENT)) - rest)
+                least = np.minimum(asks[a], asks[b])
                 if salt is not None:
                     least[:] = 1
+                else:
+                    # The first shingles that a similar pair shares can't stand further back than this.
+                    spare = least - -(-PERCENT * (size[a] + size[b]) // (100 + PERCENT))
+                    early = (place[a] < size[a] + spare) & (place[b] < size[b] + spare)
+                    a, b, least = a[early], b[early], least[early]
                 held.append((np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b]), least))
                 if sum(len(x[0]) for x in held) > PAIRS_AT_ONCE:
                     yield pairs_of(held)
@@ -268,10 +280,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         counts[row.part] = np.frombuffer(row.counts, np.uint64)
     table = spark.sparkContext.broadcast(counts.ravel())
     shared = materialize(
-        texts.mapInArrow(prefixes(table), "name long, same long, doc_id long, kind long")
+        texts.mapInArrow(prefixes(table), "name long, same long, doc_id long, kind long, place int")
         .repartition("name").sortWithinPartitions("name", "same", "kind", "doc_id")
-        .mapInArrow(shared_names, "name long, doc_id long, kind long"), "overlap")
-    met = shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(F.col("kind") % 8).alias("asks")).where("n >= asks")
+        .mapInArrow(shared_names, "name long, doc_id long, kind long, place int, asks long"), "overlap")
+    met = shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("asks").alias("asks")).where("n >= asks")
     sets = materialize(texts.join(met, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, grams binary"), "overlap")
 
     links = spark.createDataFrame([], "a long, b long")
