@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -102,6 +103,19 @@ def test_load_world_publishes_trimmed_tables_once(spark, odd_dir):
     assert loaded["store_sales"].count() == raw["store_sales"].count()
 
 
+def test_results_follow_replaced_files(spark, tiny_dir, odd_dir):
+    folder, target = tempfile.mkdtemp(prefix="tillroll-in-"), tempfile.mkdtemp(prefix="tillroll-world-")
+    for name in TABLES:
+        shutil.copy(f"{odd_dir}/{name}.parquet", folder)
+    rows = lambda: {r.table_name: r.rows for r in publish.load_world(spark, folder, target).collect()}
+    lines = lambda: World.read(spark, folder).memo(("lines",), lambda: spark.read.parquet(f"{folder}/web_sales.parquet").count())
+    before = rows()["web_sales"], lines()
+    shutil.copyfile(f"{tiny_dir}/web_sales.parquet", f"{folder}/web_sales.parquet")
+    after = spark.read.parquet(f"{tiny_dir}/web_sales.parquet").count()
+    assert before != (after, after)
+    assert (rows()["web_sales"], lines()) == (after, after)
+
+
 def test_load_world_refuses_a_mismatched_file(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="tillroll-bad-")
     for name in TABLES:

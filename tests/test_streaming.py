@@ -71,3 +71,13 @@ def test_restart_resumes_without_loss_or_double_counting(spark, odd_dir, tiny_di
     want_stock = con.execute(entities.LATEST_STOCK_SQL).fetchall()
     norm = lambda rows: sorted(tuple(-1 if v is None else v for v in r) for r in rows)
     assert norm(latest.collect()) == norm(want_stock)
+
+
+def test_job_goes_on_where_it_stopped(spark, tiny_dir, odd_dir):
+    src = _source_with(tiny_dir, {"inventory": [os.path.join(tiny_dir, "inventory.parquet")]})
+    first = stock.stream_latest_stock_job(spark, src)
+    before = (first.count(), len({f.rsplit("/", 2)[1] for f in first.inputFiles()}))
+    again = stock.stream_latest_stock_job(spark, src)
+    assert before == (again.count(), 1)
+    shutil.copy(os.path.join(odd_dir, "inventory.parquet"), os.path.join(src, "inventory-1.parquet"))
+    assert len({f.rsplit("/", 2)[1] for f in stock.stream_latest_stock_job(spark, src).inputFiles()}) == 2

@@ -7,6 +7,7 @@ names in ``spark.checkpoint.dir``, which must be shared by all executors.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,11 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tillroll/{purpose}/{uuid.uuid4().hex}"
 
 
+def source_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the shared folder that ``purpose`` keeps for one source, the same in every run."""
+    return f"{shared_dir(spark)}/tillroll/{purpose}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame, purpose: str = "derived") -> DataFrame:
     """Compute ``df`` once into a Parquet table under the shared folder and
     return a DataFrame that reads it back, cutting the lineage.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.schemas import FACT_DATE, SCHEMAS, TABLES
-from tillroll.sources.world import BOUNDED_DIMENSIONS, World, check_schema
+from tillroll.sources.world import BOUNDED_DIMENSIONS, World, check_schema, files_state
 
 MARKER = "_published"
 
@@ -135,7 +135,8 @@ def load_world(spark: SparkSession, source: str, target: str, suffix: str = ".pa
     Each file must match its declared columns and types. Text loses its
     blank padding (an emptied text stays ''), no row is dropped or added,
     facts are partitioned by month of their date, and the marker is written
-    only after every table. Loading the same input again changes nothing.
+    only after every table. Loading the same input again changes nothing; once
+    a file is replaced, the input is published anew.
     Returns (table_name, rows) of the published tables.
     """
     paths = {name: f"{source.rstrip('/')}/{name}{suffix}" for name in TABLES}
@@ -143,7 +144,7 @@ def load_world(spark: SparkSession, source: str, target: str, suffix: str = ".pa
         check_schema(spark, path, name)
     world = World.read(spark, source, suffix=suffix)
     check_bounds(world)
-    inputs = {name: sorted(world[name].inputFiles()) for name in TABLES}
+    inputs = files_state(spark, f"{source.rstrip('/')}/{{{','.join(TABLES)}}}{suffix}")
     version = "v" + fingerprint({"inputs": inputs,
                                  "schemas": {n: SCHEMAS[n].simpleString() for n in TABLES}})
     tables, parts = {}, {}

@@ -24,21 +24,35 @@ class SchemaMismatch(ValueError):
 
 
 # Derived tables of worlds read from storage, shared by the jobs of one Spark
-# application: (application id, input location, key) -> materialized table.
+# application: (application id and input location, state of its files, key) -> materialized table.
 _SHARED_DERIVED: dict[tuple, object] = {}
 
 
+def files_state(spark: SparkSession, pattern: str) -> str:
+    """A digest of the names, sizes and modification times of all files under a path pattern.
+
+    The files' contents are not read.
+    """
+    row = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+           .agg(F.count("*").alias("files"),
+                F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("digest"))
+           .first())
+    return f"{row.files}:{row.digest}"
+
+
 class World:
     """Named tables plus the world's currency and locale."""
 
     def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
-                 currency: str = "USD", locale: str = "en", source: tuple | None = None):
+                 currency: str = "USD", locale: str = "en", source: tuple | None = None,
+                 state: Callable[[], str] | None = None):
         self._sources = dict(tables)
         self._opened: dict[str, DataFrame] = {}
         self._derived: dict[tuple, object] = {}
         self.currency = currency
         self.locale = locale
         self.source = source
+        self._state = state
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, fmt: str = "parquet", suffix: str = ".parquet",
@@ -60,7 +74,8 @@ class World:
 
         names = tuple(names)
         source = (spark.sparkContext.applicationId, root, fmt, suffix, declared, names)
-        return cls({name: opener(name) for name in names}, currency=currency, locale=locale, source=source)
+        return cls({name: opener(name) for name in names}, currency=currency, locale=locale, source=source,
+                   state=lambda: files_state(spark, f"{root}/{{{','.join(names)}}}{suffix}"))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -90,10 +105,14 @@ class World:
         For a world read from storage the table is shared by every job of
         the Spark application reading the same location, as the operational
         tables of one input are derived once and then read by many
-        decisions. Like Spark's own cache it assumes the input files are not
-        rewritten in place; ``forget`` drops the derived tables of an input.
+        decisions. A world opened after its input files changed derives its
+        tables anew; ``forget`` drops the derived tables of an input.
         """
-        store, full = (self._derived, key) if self.source is None else (_SHARED_DERIVED, (self.source, key))
+        store, full = self._derived, key
+        if self.source is not None:
+            if callable(self._state):
+                self._state = self._state()
+            store, full = _SHARED_DERIVED, (self.source, self._state, key)
         if full not in store:
             store[full] = build()
         return store[full]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.channels import CHANNEL_RETURNS_SQL, CHANNELS, RETURNS_COLUMNS, RETURNS_TABLE
-from tillroll.session import run_dir
+from tillroll.session import source_dir
 from tillroll.streaming.sink import read_keyed, run_available
 from tillroll.streaming.sources import stream_table
 
@@ -41,7 +41,8 @@ def stream_returns_by_reason(spark: SparkSession, folder: str, table: str,
 
 
 def stream_returns_by_reason_job(spark: SparkSession, path: str) -> DataFrame:
-    work = run_dir(spark, "stream_returns_by_reason")
+    """Bring the folder's table up to date; each run goes on where the last one stopped."""
+    work = source_dir(spark, "stream_returns_by_reason", path)
     return stream_returns_by_reason(spark, path, f"{work}/table", f"{work}/checkpoint")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.channels import CHANNELS, SALES_TABLE
 from tillroll.plans.saved import CHANNEL_REVENUE_MONTHLY_SQL
-from tillroll.session import run_dir
+from tillroll.session import source_dir
 from tillroll.streaming.sink import read_keyed, run_available
 from tillroll.streaming.sources import stream_table
 
@@ -49,7 +49,8 @@ def stream_channel_revenue_monthly(spark: SparkSession, folder: str, table: str,
 
 
 def stream_channel_revenue_monthly_job(spark: SparkSession, path: str) -> DataFrame:
-    work = run_dir(spark, "stream_channel_revenue_monthly")
+    """Bring the folder's table up to date; each run goes on where the last one stopped."""
+    work = source_dir(spark, "stream_channel_revenue_monthly", path)
     return stream_channel_revenue_monthly(spark, path, f"{work}/table", f"{work}/checkpoint")
 
 

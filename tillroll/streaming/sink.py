@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,22 +34,13 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame
             .drop("_rank", BATCH))
 
 
-def has_batches(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.option("basePath", path).parquet(f"{path}/{BATCH}=*").schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def compact(spark: SparkSession, path: str, keys: Sequence[str], into: str) -> None:
     """Write the current table as one snapshot folder (for readers that
     prefer a plain table); the deltas stay as the source of truth."""
     read_keyed(spark, path, keys).write.mode("overwrite").parquet(into)
 
 
-def run_available(query_builder, checkpoint: str, table: str, output_mode: str = "update",
-                  max_files: int | None = 1):
+def run_available(query_builder, checkpoint: str, table: str, output_mode: str = "update"):
     """Start a stream over everything available now and wait for it."""
     writer = (query_builder.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)

@@ -1,62 +1,38 @@
 """Latest stock per item and warehouse maintained from inventory read as a
 stream, restated snapshots included.
 
-Per (item, warehouse) the state is the latest snapshot date and the
-quantities read on it: a newer date replaces them, the same date (a
-restatement) adds to them, an older date is ignored. That keeps ties, which
-a streaming aggregate cannot, and the state per key stays as small as the
-restatements of one snapshot.
+Each micro-batch adds its own latest rows per (item, warehouse) to the table,
+and a reader takes the rows at the greatest date over all batches. Rows of the
+same date (a restatement) stay side by side, whichever batch brought them, and
+the stream itself keeps no state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillroll.session import run_dir
-from tillroll.streaming.sink import read_keyed, run_available
+from tillroll.operators.snapshot import latest_snapshot
+from tillroll.session import source_dir
+from tillroll.streaming.sink import BATCH, write_batch
 from tillroll.streaming.sources import stream_table
 
 KEYS = ["item_sk", "warehouse_sk"]
-OUTPUT_SCHEMA = "item_sk bigint, warehouse_sk int, inv_date date, quantity_on_hand int"
-STATE_SCHEMA = "latest date, quantities array<int>"
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest, quantities = (state.get if state.exists else (None, []))
-    quantities = list(quantities)
-    for pdf in batches:
-        for d, q in zip(pdf["inv_date"], pdf["quantity_on_hand"]):
-            q = None if pd.isna(q) else int(q)
-            if latest is None or d > latest:
-                latest, quantities = d, [q]
-            elif d == latest:
-                quantities.append(q)
-    state.update((latest, quantities))
-    yield pd.DataFrame({"item_sk": [key[0]] * len(quantities),
-                        "warehouse_sk": [key[1]] * len(quantities),
-                        "inv_date": [latest] * len(quantities),
-                        "quantity_on_hand": pd.array(quantities, dtype="Int32")})
-
-
-def latest_stock_stream(spark: SparkSession, folder: str) -> DataFrame:
-    rows = stream_table(spark, folder, "inventory").select(
-        F.col("inv_item_sk").alias("item_sk"), F.col("inv_warehouse_sk").alias("warehouse_sk"),
-        "inv_date", F.col("inv_quantity_on_hand").alias("quantity_on_hand"))
-    return rows.groupBy(*KEYS).applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def stream_latest_stock(spark: SparkSession, folder: str, table: str, checkpoint: str) -> DataFrame:
-    run_available(latest_stock_stream(spark, folder), checkpoint, table)
-    return read_keyed(spark, table, KEYS).select("item_sk", "warehouse_sk", "inv_date",
-                                                  "quantity_on_hand")
+    """Process every inventory file available now, then return the table."""
+    rows = stream_table(spark, folder, "inventory").select(
+        F.col("inv_item_sk").alias("item_sk"), F.col("inv_warehouse_sk").alias("warehouse_sk"),
+        "inv_date", F.col("inv_quantity_on_hand").alias("quantity_on_hand"))
+    (rows.writeStream.option("checkpointLocation", checkpoint)
+     .foreachBatch(lambda batch, batch_id: write_batch(latest_snapshot(batch, "inv_date", KEYS), batch_id, table))
+     .trigger(availableNow=True).start().awaitTermination())
+    deltas = spark.read.option("basePath", table).parquet(f"{table}/{BATCH}=*").drop(BATCH)
+    return latest_snapshot(deltas, "inv_date", KEYS)
 
 
 def stream_latest_stock_job(spark: SparkSession, path: str) -> DataFrame:
-    work = run_dir(spark, "stream_latest_stock")
+    """Bring the folder's table up to date; each run goes on where the last one stopped."""
+    work = source_dir(spark, "stream_latest_stock", path)
     return stream_latest_stock(spark, path, f"{work}/table", f"{work}/checkpoint")
