@@ -139,7 +139,13 @@ def test_recipe_runs_write_ledger_and_write_back_once(spark, odd_dir):
     assert ledger.read_ledger(spark, f"{base}/ledger").where("recipe = 'reorder_proposals'").count() == n
     w1 = decisions.run_winback(world, f"{base}/ledger", f"{base}/mails", "w1", dt.datetime(2026, 11, 2, 8),
                                active_orders=2)
-    if w1.count():
+    offers = w1.count()
+    assert offers
+    retried = decisions.run_winback(world, f"{base}/ledger", f"{base}/mails", "w1", dt.datetime(2026, 11, 2, 8),
+                                    active_orders=2)
+    assert retried.count() == offers == spark.read.json(f"{base}/mails").count()
+    assert ledger.read_ledger(spark, f"{base}/ledger").where("recipe = 'winback'").count() == offers
+    if offers:
         again = decisions.run_winback(world, f"{base}/ledger", f"{base}/mails", "w2",
                                       dt.datetime(2026, 11, 3, 8), active_orders=2)
         assert again.count() == 0  # everyone was just mailed, so nobody is offered again

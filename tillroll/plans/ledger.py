@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import stable_hash
 from tillroll.operators.workdays import add_working_days
+from tillroll.session import materialize
 from tillroll.sources.publish import fingerprint, read_json_table
 
 # ------------------------------------------------------------------ actions
@@ -248,17 +249,19 @@ def utc_quarter(ts: Column) -> Column:
 
 def record_winback_mails(verdicts: DataFrame, path: str, run: str, mailed_at: dt.datetime) -> int:
     """Record one mail per customer and UTC quarter; a second mail to a
-    customer in the same quarter is refused (raises ``KeyConflict``)."""
+    customer in the same quarter is refused (raises ``KeyConflict``). A retry
+    of a run adds only the mails that its first attempt did not record."""
     spark = verdicts.sparkSession
     rows = verdicts.select("customer_sk", utc_quarter(F.lit(mailed_at)).alias("quarter"),
                            F.col("route").alias("offer"), F.lit(run).alias("run"),
                            F.lit(mailed_at).alias("mailed_at"))
     existing = read_json_table(spark, path, MAIL_SCHEMA)
     if existing is not None:
-        clash = rows.join(existing.select("customer_sk", "quarter"), ["customer_sk", "quarter"], "left_semi")
-        n = clash.count()
+        key = ["customer_sk", "quarter"]
+        n = rows.join(existing.where(F.col("run") != run).select(*key), key, "left_semi").count()
         if n:
             raise KeyConflict(f"{n} customer(s) already mailed this quarter")
+        rows = materialize(rows.join(existing.where(F.col("run") == run).select(*key), key, "left_anti"), "mails")
     rows.write.mode("append").json(path)
     return rows.count()
 
