@@ -149,3 +149,13 @@ def test_recipe_runs_write_ledger_and_write_back_once(spark, odd_dir):
         again = decisions.run_winback(world, f"{base}/ledger", f"{base}/mails", "w2",
                                       dt.datetime(2026, 11, 3, 8), active_orders=2)
         assert again.count() == 0  # everyone was just mailed, so nobody is offered again
+
+
+def test_decision_jobs_record_a_source_once(spark, tiny_dir):
+    from tillroll import jobs
+    from tillroll.session import source_dir
+    work = source_dir(spark, "decisions", tiny_dir)
+    for job, written in ((jobs.reorder_proposals, lambda: spark.read.parquet(f"{work}/proposals")),
+                         (jobs.winback, lambda: spark.read.json(f"{work}/mails"))):
+        first = job(spark, tiny_dir).count()
+        assert first == job(spark, tiny_dir).count() == written().count()

@@ -8,11 +8,13 @@ a ``World`` and parameters and can be composed freely.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (cube, decisions, entities, maintenance, operational, quality,
                             recon, release, returnflow, saved, settlement, timeline)
-from tillroll.session import shared_dir
+from tillroll.session import shared_dir, source_dir
 from tillroll.sources import publish
 from tillroll.sources.world import World
 
@@ -272,11 +274,16 @@ def return_settlement_due(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reorder_proposals(spark: SparkSession, path: str) -> DataFrame:
-    return decisions.reorder_proposals(_world(spark, path))
+    """Propose purchases, and write the verdicts and proposals once per source and date."""
+    work, run = source_dir(spark, "decisions", path), f"reorder-{decisions.AS_OF}"
+    return decisions.run_reorder_proposals(_world(spark, path), f"{work}/ledger", f"{work}/proposals", run)
 
 
 def winback(spark: SparkSession, path: str) -> DataFrame:
-    return decisions.winback(_world(spark, path))
+    """Offer lapsed customers a return, and record verdicts and mails once per source and date."""
+    work, run = source_dir(spark, "decisions", path), f"winback-{decisions.AS_OF}"
+    mailed_at = dt.datetime.combine(decisions.AS_OF, dt.time(12))
+    return decisions.run_winback(_world(spark, path), f"{work}/ledger", f"{work}/mails", run, mailed_at)
 
 
 # maintenance
