@@ -2,36 +2,53 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tillroll.llm.leaks import BYTES_PER_EDIT, PASSAGE, SHORTEST_ITEM, STEP, find_leaks, without_leaks
+from tillroll.llm.leaks import BYTES_PER_EDIT, QUOTE, SHORTEST_ITEM, find_leaks, without_leaks
 
 
-def fewest_edits(part, text):
-    row = [0] * (len(text) + 1)
-    for i, a in enumerate(part, 1):
-        new = [i]
-        for j, b in enumerate(text, 1):
-            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
-        row = new
-    return min(row)
+def fewest_edits(parts, text):
+    """The fewest edits between any of the parts, all of one length, and any part of the text."""
+    parts, text = np.array([list(p) for p in parts]), np.array(list(text), int)
+    steps = np.arange(len(text) + 1, dtype=np.int16)
+    row = np.zeros((len(parts), len(text) + 1), np.int16)
+    for i in range(parts.shape[1]):
+        new = row + 1
+        new[:, 1:] = np.minimum(new[:, 1:], row[:, :-1] + (parts[:, i:i + 1] != text))
+        row = np.minimum.accumulate(new - steps, axis=1) + steps
+    return int(row.min())
 
 
 def brute_force(documents, items):
     found = {}
     for doc_id, text in documents:
         for item_id, item in items:
-            data, item = (" ".join((t or "").split(" ")).lower().replace("\n", " ").encode() for t in (text, item))
+            data, item = ((t or "").lower().replace("\n", " ").encode() for t in (text, item))
             if len(item) < SHORTEST_ITEM:
                 continue
-            last = max(len(item) - PASSAGE, 0)
-            parts = [item[s:s + PASSAGE] for s in {*range(0, last, STEP), last}]
-            costs = [c for p in parts if (c := fewest_edits(p, data)) <= len(p) // BYTES_PER_EDIT]
+            spans = {min(len(item), QUOTE)} | ({len(item)} if len(item) < 2 * QUOTE else set())
+            costs = [c for m in spans if (c := fewest_edits([item[s:s + m] for s in range(len(item) - m + 1)], data))
+                     <= m // BYTES_PER_EDIT]
             if costs:
                 found[doc_id, item_id] = min(costs)
     return found
 
 
+def test_quotes_from_every_offset(spark):
+    """Made-up quotes of the shortest length, whole and with a changed byte inside, between other words."""
+    rnd = random.Random(3)
+    words = lambda n: " ".join("".join(rnd.choices("abcdefgh", k=rnd.randint(2, 7))) for _ in range(n))
+    item = words(70)
+    starts = range(len(item) - QUOTE + 1)
+    quotes = [item[s:s + QUOTE] for s in starts]
+    changed = [q[:k] + "z" + q[k + 1:] for q in quotes for k in [rnd.randrange(9, QUOTE - 9)]]
+    rows = [(i, f"{words(20)} {q} {words(20)}") for i, q in enumerate(quotes + changed)]
+    frame = spark.createDataFrame([*rows, (-1, words(90))], "doc_id long, text string")
+    found = {r.doc_id: r.edits for r in find_leaks(frame, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert found == {i: int(i >= len(quotes)) for i, _ in rows}
+
+
 def test_equals_edit_distance_over_all_substrings(spark):
     """Made-up items and documents that hold them whole, in part, changed a little or too much."""
     rnd = random.Random(7)

@@ -1,11 +1,13 @@
 """Documents that hold passages of a benchmark, also with small changes.
 
-Each benchmark item is looked up in passages of at most ``PASSAGE`` bytes. A
-passage of m bytes that stands in a document with at most k edits shares at
-least ``m + 1 - GRAM (k + 1)`` of its ``GRAM``-byte strings with it, on diagonals
-(position in the document less position in the passage) no more than k apart.
-Shared strings are counted in overlapping bands of diagonals. Only bands that
-reach the bound are verified, by an alignment that stays inside the band.
+A document leaks an item if any ``QUOTE`` bytes of it, from whatever offset, stand
+in the document with at most one edit in ``BYTES_PER_EDIT`` bytes. Items under
+``2 QUOTE`` bytes leak as a whole too, as their edits may all lie in the middle.
+A stretch of m bytes with at most k edits shares at least ``m + 1 - GRAM (k + 1)``
+of its ``GRAM``-byte strings with the document, on diagonals (position in the
+document less position in the item) no more than k apart. Shared strings are
+counted in overlapping bands of diagonals. Only stretches that reach the bound are
+verified, by an alignment that stays inside the band.
 """
 
 from __future__ import annotations
@@ -19,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.blocks import BYTE_CODES, Hasher, blocks, flat, read_table, spread
 
-PASSAGE = 128
-STEP = 64
+#: The shortest part of an item that counts, some ten words.
+QUOTE = 60
 GRAM = 12
 #: One edit is allowed for each so many bytes of a passage.
 BYTES_PER_EDIT = 20
-BAND = PASSAGE // BYTES_PER_EDIT + 2
+BAND = 2 * QUOTE // BYTES_PER_EDIT
 SHORTEST_ITEM = 40
 #: Benchmarks beyond this many bytes are searched in several passes of this size.
 BENCHMARK_BYTES = 4 << 20
@@ -36,11 +38,17 @@ SAME[9:14] = 32
 
 @dataclass
 class Passages:
-    """The passages of one part of a benchmark, with their byte strings in sorted order."""
+    """One part of a benchmark, with its byte strings in sorted order.
+
+    Row k looks for any ``spans[k]`` bytes of the text ``data[starts[k]:][:sizes[k]]``
+    of item ``items[k]``.
+    """
 
     items: np.ndarray
-    texts: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
     sizes: np.ndarray
+    spans: np.ndarray
     grams: np.ndarray
     owners: np.ndarray
     places: np.ndarray
@@ -48,24 +56,19 @@ class Passages:
 
     @classmethod
     def of(cls, items: list[tuple[int, bytes]]) -> Passages:
-        cut = []
-        for item, text in items:
-            last = max(len(text) - PASSAGE, 0)
-            cut += [(item, text[s:s + PASSAGE]) for s in sorted({*range(0, last, STEP), last})]
-        sizes = np.array([len(t) for _, t in cut])
-        data = SAME[np.frombuffer(b"".join(t for _, t in cut), np.uint8)]
-        ends = np.append(0, np.cumsum(sizes))
-        places = spread(ends[:-1], sizes - GRAM + 1)
-        owners = np.repeat(np.arange(len(cut)), sizes - GRAM + 1)
+        rows = [(item, text, span) for item, text in items
+                for span in sorted({min(len(text), QUOTE), len(text) if len(text) < 2 * QUOTE else QUOTE})]
+        sizes = np.array([len(text) for _, text, _ in rows])
+        data = SAME[np.frombuffer(b"".join(text for _, text, _ in rows), np.uint8)]
+        starts = np.cumsum(sizes) - sizes
+        places = spread(starts, sizes - GRAM + 1)
+        owners = np.repeat(np.arange(len(rows)), sizes - GRAM + 1)
         grams = Hasher(data, BYTE_CODES).grams(GRAM)[places]
         order = np.argsort(grams, kind="stable")
         marks = np.zeros(MARKS, bool)
         marks[(grams % np.uint64(MARKS)).astype(np.int64)] = True
-        texts = np.zeros((len(cut), PASSAGE), np.uint8)
-        for row, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
-            texts[row, :end - start] = data[start:end]
-        return cls(np.array([i for i, _ in cut]), texts, sizes, grams[order], owners[order],
-                   (places - ends[owners])[order], marks)
+        return cls(np.array([item for item, _, _ in rows]), data, starts, sizes, np.array([span for _, _, span in rows]),
+                   grams[order], owners[order], (places - starts[owners])[order], marks)
 
 
 def edits(texts: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +79,7 @@ def edits(texts: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> tuple[np
     """
     width, slant = 2 * BAND, np.arange(2 * BAND)
     cost = np.zeros((len(texts), width), np.int32)
-    best = np.full(len(texts), PASSAGE)
+    best = np.full(len(texts), texts.shape[1])
     ends = np.zeros(len(texts), np.int64)
     for i in range(texts.shape[1]):
         change = cost + (regions[:, i:i + width] != texts[:, i:i + 1])
@@ -88,39 +91,63 @@ def edits(texts: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> tuple[np
     return best, ends
 
 
+def same_after(*columns: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """Whether each row of sorted columns equals the row ``by`` places further on."""
+    other = np.arange(len(by)) + by
+    inside = other < len(by)
+    other[~inside] = 0
+    return inside & np.logical_and.reduce([c == c[other] for c in columns])
+
+
+def stretches(band: np.ndarray, row: np.ndarray, owner: np.ndarray, place: np.ndarray, known: Passages) -> tuple[np.ndarray, ...]:
+    """Band, row, owner and start of each stretch of an item that shares enough strings with a band."""
+    order = np.lexsort((place, owner, row, band))
+    band, row, owner, place = band[order], row[order], owner[order], place[order]
+    span = known.spans[owner]
+    more = span - GRAM * (span // BYTES_PER_EDIT + 1)
+    enough = same_after(band, row, owner, by=more)
+    # A stretch belongs to the first string in it: it starts behind the string before that one.
+    follows = same_after(band, row, owner, by=np.ones_like(place))[:-1]
+    before = np.append(-1, np.where(follows, place[:-1], -1))[:len(place)]
+    low = np.maximum(before + 1, place[np.minimum(np.arange(len(place)) + more, len(place) - 1)] - span + GRAM)
+    count = np.where(enough, np.maximum(np.minimum(place, known.sizes[owner] - span) - low + 1, 0), 0)
+    return *(np.repeat(x, count) for x in (band, row, owner)), spread(low, count)
+
+
 def search(data: np.ndarray, ends: np.ndarray, known: Passages) -> tuple[np.ndarray, ...]:
     """Matches as arrays: row, item, edits and the byte behind the match."""
-    none = (np.zeros(0, np.int64),) * 4
     data = SAME[data]
     grams = Hasher(data, BYTE_CODES).grams(GRAM)
     at = np.flatnonzero(known.marks[(grams % np.uint64(MARKS)).astype(np.int64)])
     first, last = (np.searchsorted(known.grams, grams[at], side) for side in ("left", "right"))
     hits = spread(first, last - first)
-    if not len(hits):
-        return none
     at = np.repeat(at, last - first)
-    owner, row = known.owners[hits], np.searchsorted(ends, at, "right") - 1
-    inside = at + GRAM <= ends[row + 1]
-    at, owner, row, hits = at[inside], owner[inside], row[inside], hits[inside]
-    band = (at - known.places[hits] + PASSAGE) // BAND
-    places, count = np.unique(np.concatenate([(band - k) * len(known.sizes) + owner for k in (0, 1)]), return_counts=True)
-    band, owner = np.divmod(places, len(known.sizes))
-    allowed = known.sizes[owner] // BYTES_PER_EDIT
-    near = count >= known.sizes[owner] + 1 - GRAM * (allowed + 1)
-    band, owner, allowed = band[near], owner[near], allowed[near]
-    found = []
+    row = np.searchsorted(ends, at, "right") - 1
+    inside = at + GRAM <= ends[row + 1] if len(at) else np.zeros(0, bool)
+    at, row, owner, place = at[inside], row[inside], known.owners[hits[inside]], known.places[hits[inside]]
+    order = np.lexsort((place, owner, at - place))
+    at, row, owner, place = at[order], row[order], owner[order], place[order]
+    # Strings in an unbroken line are a quote without edits, which no other can beat.
+    line = known.spans[owner] - GRAM
+    exact = same_after(at - place, owner, place - np.arange(len(place)), by=line)
+    found = [(row[exact], known.items[owner[exact]], np.zeros(exact.sum(), np.int64), (at + line + GRAM - ends[row])[exact])]
+    number = np.unique(known.items, return_inverse=True)[1]
+    pair = row * len(number) + number[owner]
+    rest = ~np.isin(pair, pair[exact])
+    at, row, owner, place = at[rest], row[rest], owner[rest], place[rest]
+    band = (at - place) // BAND
+    band, row, owner, start = stretches(np.concatenate((band, band - 1)), *(np.tile(x, 2) for x in (row, owner, place)), known)
     for part in range(0, len(band), 4096):
-        b, o, a = (x[part:part + 4096] for x in (band, owner, allowed))
-        start = b * BAND - PASSAGE
-        window = start[:, None] + np.arange(PASSAGE + 2 * BAND)
-        # The text under the middle of the passage decides which document is meant.
-        row = np.clip(np.searchsorted(ends, start + BAND + known.sizes[o] // 2, "right") - 1, 0, len(ends) - 2)
-        outside = (window < ends[row][:, None]) | (window >= ends[row + 1][:, None])
+        b, r, o, s = (x[part:part + 4096] for x in (band, row, owner, start))
+        span = known.spans[o]
+        text = (known.starts[o] + s)[:, None] + np.arange(span.max())
+        window = (b * BAND + s)[:, None] + np.arange(span.max() + 2 * BAND)
+        outside = (window < ends[r][:, None]) | (window >= ends[r + 1][:, None])
         region = np.where(outside, 0, data[np.clip(window, 0, len(data) - 1)])
-        fewest, stop = edits(known.texts[o], known.sizes[o], region)
-        good = fewest <= a
-        found.append((row[good], known.items[o[good]], fewest[good].astype(np.int64), (start + stop - ends[row])[good]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else none
+        fewest, stop = edits(known.data[np.minimum(text, len(known.data) - 1)], span, region)
+        good = fewest <= span // BYTES_PER_EDIT
+        found.append((r[good], known.items[o[good]], fewest[good].astype(np.int64), (window[:, 0] + stop - ends[r])[good]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def benchmark_parts(benchmark: DataFrame) -> Iterator[Passages]:
