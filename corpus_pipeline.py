@@ -13,7 +13,7 @@ from tillroll.llm.chunks import without_repeated_passages
 from tillroll.llm.language import held_out, in_known_languages, learn_languages
 from tillroll.llm.leaks import without_leaks
 from tillroll.llm.overlap import one_of_each_group
-from tillroll.llm.pieces import encode_documents
+from tillroll.llm.pieces import encode_and_decode
 from tillroll.session import materialize
 
 
@@ -38,8 +38,8 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text with the SentencePiece vocabulary."""
-    return encode_documents(docs)
+    """Encode each text with the SentencePiece vocabulary, and decode it from its ids."""
+    return encode_and_decode(docs)
 
 
 STAGES = [

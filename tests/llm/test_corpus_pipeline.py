@@ -14,6 +14,7 @@ def test_stages(spark, tiny_dir):
         docs = spark.createDataFrame(docs.collect(), before.schema)
     kept = {r.doc_id: r.text for r in docs.collect()}
     result = corpus_pipeline.run(spark, tiny_dir)
+    assert {r.doc_id: r.text for r in result.collect()} == kept
     assert {r.doc_id: r.text for r in decode_documents(result).collect()} == kept
     assert 0.5 * before.count() < len(kept) < before.count()
     items = [r.text for r in spark.read.parquet(os.path.join(tiny_dir, "benchmark.parquet")).collect()]

@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import Encoder, Vocabulary, decode, decode_documents, encode_documents, model_path
+from tillroll.llm.pieces import Encoder, Vocabulary, decode, decode_documents, document_pieces, encode_documents, model_path
 
 ODD = [None, "", " ", "  ", "   a", "a  b \n\tc ", "é é ﬁ 　x", "漢字仮名 🙂🙃", "aaaaaaaaaaaaaaaaaaa", " " * 45 + "x" + " " * 17,
-       "x" * 5000, "the " * 3000, "\x00\x7f", "</s> <0x41>", "1234567890 3.14", "\n\n\n", " \n"]
+       "x" * 5000, "the " * 3000, "\x00\x7f", ":\x00", "</s> <0x41>", "1234567890 3.14", "\n\n\n", " \n"]
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,14 @@ def test_real_documents(spark, tiny_dir, library):
     assert {r.doc_id: r.text for r in decode_documents(encoded).collect()} == texts
 
 
+def test_documents_come_back_from_their_ids(spark, tmp_path):
+    rows = [(i, text) for i, text in enumerate(ODD)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    result = document_pieces(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "ids", "n_ids", "text"]
+    assert sorted((r.doc_id, r.text) for r in result.collect()) == rows
+
+
 def test_null_and_empty(spark):
     frame = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     encoded = encode_documents(frame)

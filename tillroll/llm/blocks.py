@@ -34,9 +34,10 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
            size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches whose texts hold about ``size`` bytes, one row at least."""
+    """Slices of the batches whose texts hold about ``size`` bytes, or lists ``size`` values, one row at least."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch.column(column).type) else pc.binary_length
+        sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(sizes), 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0

@@ -20,19 +20,23 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.llm.blocks import BASE, Hasher, blocks, characters, mix, powers, read_table, spread
 from tillroll.llm.words import WordMemory
+from tillroll.session import materialize
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = 0x2581
 NEVER = np.iinfo(np.int64).max
+#: So many ids are decoded at a time.
+BLOCK_IDS = 1 << 19
 
 
 def prefix_sums(codes: np.ndarray) -> np.ndarray:
-    """Running sums for the hashes of all substrings of each row of characters."""
+    """Running sums for the hashes of all substrings of each row of characters. No character counts as 0."""
     sums = np.zeros((codes.shape[0], codes.shape[1] + 1), np.uint64)
-    np.cumsum(mix(codes) * powers(BASE, codes.shape[1]), axis=1, out=sums[:, 1:])
+    np.cumsum(mix(codes + 1) * powers(BASE, codes.shape[1]), axis=1, out=sums[:, 1:])
     return sums
 
 
@@ -197,7 +201,7 @@ class Encoder:
         first[ends[:-1][np.diff(ends) > 0]] = True
         starts = np.flatnonzero(first)
         stops = np.append(starts[1:], len(codes))
-        ids, sizes = self.memory.encode(Hasher(mix(codes), None).spans(starts, stops),
+        ids, sizes = self.memory.encode(Hasher(mix(codes + 1), None).spans(starts, stops),
                                         lambda new: self.learn(codes, starts[new], stops[new]))
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(starts, ends)]
 
@@ -265,20 +269,29 @@ def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """``doc_id`` and ``text`` of encoded documents; null ids give a null text."""
+    """The encoded documents with all of their columns and the ``text`` of their ids; null ids give a null text."""
     words = encoded.sparkSession.sparkContext.broadcast(Vocabulary.read(model_path(path)))
+    encoded = encoded.drop("text")
 
     def back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
+        for block in blocks(batches, "ids", BLOCK_IDS):
+            lists = block.column("ids")
             ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
             texts = decode(words.value, lists.flatten().to_numpy(), ends)
             texts = [None if gone else text.decode("utf-8", "replace") for text, gone in zip(texts, lists.is_null().to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([*block.columns, pa.array(texts, pa.string())], [*block.schema.names, "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(back, "doc_id long, text string")
+    return encoded.mapInArrow(back, StructType([*encoded.schema, StructField("text", StringType())]))
+
+
+def encode_and_decode(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """``doc_id``, ``ids`` and ``n_ids`` of each whole text, and the ``text`` that the ids give back.
+
+    The ids are written as a table in the shared folder, and decoded from there.
+    """
+    return decode_documents(materialize(encode_documents(documents, path), "pieces"), path)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The piece ids of each document of the folder."""
-    return encode_documents(read_table(spark, folder, "documents"))
+    """The piece ids of each document of the folder, and the text decoded from them."""
+    return encode_and_decode(read_table(spark, folder, "documents"))
