@@ -73,6 +73,17 @@ def test_accuracy_rejection_and_odd_rows(spark):
     assert kept.columns == frame.columns and kept.count() == 91
 
 
+def test_languages_with_few_texts(spark):
+    """Unseen texts of a made-up rare language stay, whichever of its documents are learned from; another script does not."""
+    schema = "doc_id long, text string, lang string"
+    rnd = random.Random(6)
+    rare = [(1000 + i, " ".join("".join(rnd.choices("дежзик", k=rnd.randint(2, 7))) for _ in range(80)), "dd") for i in range(40)]
+    probe = spark.createDataFrame([*rare[24:], (900, "ωψξφχ " * 40, None)], schema)
+    for start in range(0, 24, 4):
+        found = identify_languages(probe, learn_languages(spark.createDataFrame(invented(300) + rare[start:start + 4], schema))).collect()
+        assert {r.doc_id for r in found if r.rejected} == {900}, start
+
+
 def test_no_labels(spark):
     frame = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert identify_languages(frame, learn_languages(frame)).first().lang_pred == "und"

@@ -23,8 +23,10 @@ ORDER = 5
 BITS = 12
 #: About this many labelled documents of each language are learned from, whole.
 DOCUMENTS_PER_LANGUAGE = 2000
-#: Of these, one in so many is kept back to calibrate scores and rejection.
+#: Of these, one in so many is kept back to calibrate scores and rejection, and one of each language at least.
 KEPT_BACK = 5
+#: With fewer texts kept back, a language's costs spread as widely as those of all languages at least.
+FEW = 10
 UNKNOWN = "und"
 #: A text is rejected if it costs more than usual by this many nats a character and six standard errors.
 REJECT_NATS = 1.0
@@ -169,11 +171,15 @@ class LanguageModel:
         loss = [-np.log(np.maximum(self.shares(nats, counts, s)[rows, language], 1e-9)).sum() for s in picks]
         self.sharpness = picks[int(np.argmin(loss))]
         own, width = nats[rows, language], len(self.languages)
-        self.usual, self.spread = np.zeros(width), np.ones(width)
-        for k in range(width):
-            if np.any(language == k):
-                self.usual[k] = np.median(own[language == k])
-                self.spread[k] = np.median(np.abs(own - self.usual[k])[language == k] * np.sqrt(counts[language == k])) * 1.5
+        # Without a text to compare with, none is unusual.
+        self.usual, self.spread = np.full(width, np.inf), np.ones(width)
+        known = np.unique(language)
+        self.usual[known] = [np.median(own[language == k]) for k in known]
+        away = np.abs(own - self.usual[language]) * np.sqrt(counts) * 1.5
+        for k in known:
+            self.spread[k] = np.median(away[language == k])
+            if np.count_nonzero(language == k) < FEW:
+                self.spread[k] = max(self.spread[k], np.median(away), 1.0)
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The language of each text, its score, and whether the text is rejected as none of them."""
@@ -190,18 +196,23 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a sample of about ``per_language`` documents each.
 
-    The sample is taken by a hash of ``doc_id``. Rows without text or language are
-    left out. Only the sample's counts of character strings reach the driver.
+    The sample is taken by a hash of ``doc_id``. Rows without a letter or language are
+    left out. Only the sample's counts of character strings reach the driver. A
+    language with a single text is learned from it, and rejects none.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.select("doc_id", "text", "lang").where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+    turn = F.hash("doc_id")
+    found = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min(turn).alias("low"), F.max(turn).alias("high")).collect()
+    sizes = {r.lang: r.n for r in found}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], [], [], [], [])
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
     sample = labelled.where(drawn < share[F.col("lang")] * 1_000_003)
-    kept_back = F.pmod(F.hash("doc_id"), F.lit(KEPT_BACK)) == 0
+    # Of two texts or more, one at least is kept back and one learned from.
+    low, high = (F.create_map(*[F.lit(x) for r in found for x in (r.lang, r[end])])[F.col("lang")] for end in ("low", "high"))
+    kept_back = ((F.pmod(turn, F.lit(KEPT_BACK)) == 0) | (turn == low)) & (turn != high)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
