@@ -61,5 +61,15 @@ def test_equals_dictionary_of_chunks(spark):
     assert all(result[i][2] > 0.5 * len(passage.encode()) for i in range(40))
 
 
+def test_passages_of_fifty_words_go(spark):
+    """Made-up passages, each in two documents with other words around it."""
+    rnd = random.Random(8)
+    words = lambda n: " ".join("".join(rnd.choices("abcdefgh", k=rnd.randint(3, 8))) for _ in range(n))
+    passages = [words(51) for _ in range(2000)]
+    rows = [(i, f"{words(9)} {passages[i % 2000]} {words(9)}") for i in range(4000)]
+    result = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert result.where("n_removed > 0").count() == 2000
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from tillroll.llm.blocks import Hasher, blocks, flat, mix, read_table, signed, whole_groups
 from tillroll.llm.repeats import first_of_each
 
-#: A cut falls after every 32nd byte on average, and in texts without any, after 256 bytes.
-CUT_BITS = 5
+#: A cut falls after every 16th byte on average, so that a passage of 50 words has cuts near both ends; in texts
+#: without any, after 256 bytes.
+CUT_BITS = 4
 LONGEST = 256
 SHORTEST = 100
 GEAR = (mix(np.arange(256)) >> np.uint64(48)).astype(np.uint16)
