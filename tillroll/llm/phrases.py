@@ -6,10 +6,10 @@ Only these longest windows are counted. A shorter phrase begins as many windows
 has occurrences, so one ROLLUP over the columns gives the counts of all lengths, the
 total of the language included.
 
-No phrase is more frequent than any pair of neighbours in it. A first pass therefore
-counts words and pairs by their hashes, and windows end before a pair that is too rare
-for any wanted phrase. The frequent ones are told by a filter of fixed size. Where it
-errs, it lets a rare pair pass, which costs time but changes no count.
+No phrase is more frequent than any run of words in it. Two passes therefore count words
+and pairs, then triples of frequent pairs, by their hashes, and windows end before a run
+that is too rare for any wanted phrase. The frequent ones are told by a filter of fixed
+size. Where it errs, it lets a rare run pass, which costs time but changes no count.
 """
 
 from __future__ import annotations
@@ -29,8 +29,12 @@ LEAST = 100
 TOP = 2000
 #: A candidate goes when a longer one holds it and has at least this share of its occurrences.
 COVERED_PERCENT = 100
-#: 64-bit slots of the filter: 8 MB, however many pairs are frequent.
+#: The longest runs that the filter tells.
+TOLD = 3
+#: 64-bit slots of the filter: 8 MB, however many runs are frequent.
 SLOTS = 1 << 20
+#: Shorter names make smaller shuffles; two runs with one name only make the filter err.
+NAME = np.uint64((1 << 48) - 1)
 TEXT_BYTES = 1 << 19
 
 PIECE_END, BLANK = np.zeros(256, bool), np.zeros(256, bool)
@@ -42,11 +46,7 @@ COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
 
 class Words:
-    """The words of a block of texts: where they lie, their hashes, and which begin like the last one's end.
-
-    ``pairs[i]`` names words i and i + 1 with their language; ``joined[i]`` tells
-    whether they stand in one piece.
-    """
+    """The words of a block of texts: where they lie, their hashes, and whether the next one is in the same piece."""
 
     def __init__(self, block: pa.RecordBatch):
         data, ends = flat(block.column("text"))
@@ -65,27 +65,61 @@ class Words:
         lang, lang_ends = flat(block.column("lang"))
         tongue = Hasher(lang).spans(lang_ends[:-1], lang_ends[1:])[self.row]
         self.names = mix(self.hashes ^ tongue)
-        self.pairs = mix(self.names[:-1] * np.uint64(3) + self.hashes[1:])
 
-
-def hashed_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and each pair of neighbours occurs in a block, by hash."""
-    for block in blocks(batches, size=TEXT_BYTES):
-        words = Words(block)
-        names, counts = np.unique(np.concatenate((words.names, words.pairs[words.joined])), return_counts=True)
-        yield pa.RecordBatch.from_arrays([signed(names), pa.array(counts)], ["name", "n"])
+    def runs(self, size: int) -> np.ndarray:
+        """The name of the ``size`` words from each word on, with their language."""
+        names = self.names
+        for k in range(1, size):
+            names = mix(names[:-1] * np.uint64(3) + self.hashes[k:])
+        return names & NAME
+
+    def frequent(self, known: np.ndarray) -> Iterator[np.ndarray]:
+        """For runs of one word, two words and so on: which of them may be frequent, by the filter and all runs in them."""
+        good = listed(known, self.runs(1))
+        yield good
+        good = good[:-1] & good[1:] & self.joined & listed(known, self.runs(2))
+        yield good
+        for size in range(3, LONGEST + 1):
+            good = good[:-1] & good[1:]
+            if size <= TOLD:
+                good &= listed(known, self.runs(size))
+            yield good
+
+
+def hashed_counts(known=None):
+    """How often words and pairs occur in a block, by name; with a filter of these: triples of frequent pairs."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, size=TEXT_BYTES):
+            words = Words(block)
+            if known is None:
+                names = np.concatenate((words.runs(1), words.runs(2)[words.joined]))
+            else:
+                _, pairs, *_ = words.frequent(known.value)
+                names = words.runs(3)[pairs[:-1] & pairs[1:]]
+            names, counts = np.unique(names, return_counts=True)
+            yield pa.RecordBatch.from_arrays([signed(names), pa.array(counts)], ["name", "n"])
+    return count
 
 
-def frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit set for the hash of each word and pair that occurs at least ``least`` times."""
+def add_frequent(table: np.ndarray, counted: DataFrame, least: int) -> None:
+    """Set a bit of the filter for each name that occurs at least ``least`` times."""
     name = F.col("name")
-    slots = (texts.mapInArrow(hashed_counts, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    slots = (counted.groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
              .groupBy(F.shiftrightunsigned(name, 6).bitwiseAND(SLOTS - 1).alias("slot"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(name & 63 as int)))").alias("bits")))
-    table = np.zeros(SLOTS, np.uint64)
     for batch in slots.toArrow().to_batches():
-        table[batch.column("slot").to_numpy()] = batch.column("bits").to_numpy().view(np.uint64)
-    return table
+        table[batch.column("slot").to_numpy()] |= batch.column("bits").to_numpy().view(np.uint64)
+
+
+def frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit for each word, pair and triple that occurs at least ``least`` times in its language."""
+    table = np.zeros(SLOTS, np.uint64)
+    add_frequent(table, texts.mapInArrow(hashed_counts(), "name long, n long"), least)
+    pairs = texts.sparkSession.sparkContext.broadcast(table)
+    triples = table.copy()
+    add_frequent(triples, texts.mapInArrow(hashed_counts(pairs), "name long, n long"), least)
+    pairs.unpersist()
+    return triples
 
 
 def listed(table: np.ndarray, names: np.ndarray) -> np.ndarray:
@@ -107,13 +141,8 @@ def windows(known):
             none = len(text)
             keys = np.full((1 + LONGEST, n), none)
             keys[0] = lang.indices.to_numpy()[words.row]
-            goes_on = listed(known.value, words.names)
-            linked = words.joined & listed(known.value, words.pairs)
-            for k in range(LONGEST):
-                keys[1 + k, :n - k][goes_on] = index[k:][goes_on]
-                goes_on = goes_on[:-1] & linked[k:]
-                if not len(goes_on):
-                    break
+            for k, good in enumerate(words.frequent(known.value)):
+                keys[1 + k, :len(good)][good] = index[k:][good]
             order = np.lexsort(keys[::-1])
             keys = keys[:, order]
             first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
