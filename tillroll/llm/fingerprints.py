@@ -188,8 +188,8 @@ def fingerprint_groups(documents: DataFrame) -> DataFrame:
     """
     marked = materialize(documents.select("doc_id", "text").mapInArrow(fingerprints, "doc_id long, fingerprint long"), "fingerprints")
     classes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprints")
-    links = (trie_pieces(classes).withColumn("piece", F.xxhash64("mask", "top"))
-             .repartition("piece").sortWithinPartitions("piece").mapInArrow(link, "a long, b long"))
+    links = materialize(trie_pieces(classes).withColumn("piece", F.xxhash64("mask", "top"))
+                        .repartition("piece").sortWithinPartitions("piece").mapInArrow(link, "a long, b long"), "fingerprints")
     groups = (classes.join(components(links), "id", "left")
               .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
     return (marked.join(groups, "fingerprint")
