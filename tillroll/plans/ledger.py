@@ -94,13 +94,14 @@ LEDGER_COLUMNS = ["recipe", "run", "key", "route", "verdict_reason", "as_of", "p
                   "run_as", "written_at"]
 
 
-def ledger_rows(verdicts: DataFrame, recipe: str, run: str, key: Sequence[str], as_of: dt.date,
+def ledger_rows(verdicts: DataFrame, recipe: str, run: str | Column, key: Sequence[str], as_of: dt.date | Column,
                 params: dict, run_as: str = "batch") -> DataFrame:
     """Verdicts as ledger rows; the key is a JSON text of the key columns."""
+    day = as_of if isinstance(as_of, Column) else F.lit(dt.datetime.combine(as_of, dt.time()))
     return verdicts.select(
-        F.lit(recipe).alias("recipe"), F.lit(run).alias("run"),
+        F.lit(recipe).alias("recipe"), (run if isinstance(run, Column) else F.lit(run)).alias("run"),
         F.to_json(F.struct(*key)).alias("key"), "route", F.col("verdict_reason").cast("string"),
-        F.lit(dt.datetime.combine(as_of, dt.time())).alias("as_of"),
+        day.cast("timestamp").alias("as_of"),
         F.lit(fingerprint(params)).alias("parameters_fp"), F.lit(run_as).alias("run_as"),
         F.current_timestamp().alias("written_at"))
 
@@ -115,6 +116,22 @@ def append_verdicts(verdicts: DataFrame, ledger_path: str, recipe: str, run: str
     return verdicts.sparkSession.read.parquet(path).count()
 
 
+def append_runs(verdicts: DataFrame, ledger_path: str, recipe: str, run: Column, key: Sequence[str], params: dict) -> None:
+    """Append several runs at once. ``verdicts`` has ``as_of``, and ``run`` names each row's run.
+
+    A run that is there already is replaced, other runs stay.
+    """
+    rows = ledger_rows(verdicts.withColumn("verdict_reason", F.lit(None)), recipe, run, key, F.col("as_of"), params)
+    (rows.drop("recipe").hint("rebalance", "run").write.partitionBy("run").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(f"{ledger_path}/recipe={recipe}"))
+
+
+def read_verdicts(spark, ledger_path: str, recipe: str, key: str) -> DataFrame:
+    """The verdicts of all runs of a recipe, with the key's columns (``key`` declares them) and the day decided on."""
+    rows = spark.read.parquet(f"{ledger_path}/recipe={recipe}")
+    return rows.select(F.from_json("key", key).alias("_key"), F.to_date("as_of").alias("as_of"), "route", "run").select("_key.*", "as_of", "route", "run")
+
+
 def read_ledger(spark, ledger_path: str) -> DataFrame:
     return spark.read.parquet(ledger_path)
 

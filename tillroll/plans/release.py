@@ -159,7 +159,8 @@ def order_price_differences(pending_lines: DataFrame, price_list: DataFrame,
                             customer_prices: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Lines with no applicable price, or off it by more than the tolerance."""
     key = ["channel", "order_number", "line_no"]
-    priced = applicable_price(pending_lines, price_list, customer_prices, key)
+    # Two lines of an order may share a number.
+    priced = applicable_price(pending_lines, price_list, customer_prices, [*key, "item_sk", "customer_sk"])
     off = F.col("applicable_price").isNull() | (
         F.abs(F.col("unit_price") - F.col("applicable_price")) > F.lit(tolerance))
     return priced.where(off).select(*key, "item_sk", "unit_price",
