@@ -83,20 +83,3 @@ def test_labels_relations_and_coverage(spark, odd_dir):
     joined = labels.relation_join(c, "customers", world, ["customer_address"])
     assert joined.count() == c.join(world["customer_address"],
                                     c.c_current_addr_sk == world["customer_address"].ca_address_sk).count()
-
-
-def test_match_members_scores(spark):
-    members = spark.createDataFrame([(1, "Riverside DC"), (2, "Eastbank Central"), (3, "Nord Hub"),
-                                     (4, "Nard Hub")], "k int, name string")
-    # made-up dirty names for the test
-    values = spark.createDataFrame([("Riverside DC",), ("Riversde DC",), ("riverside dc ",),
-                                    ("Central Eastbank",), ("Nerd Hub",), ("Nowhere",)], "v string")
-    got = {}
-    for r in labels.match_members(values, "v", members, "k", "name").collect():
-        got.setdefault(r.value, []).append((r.member_key, r.score, r.ambiguous))
-    assert got["Riverside DC"] == [(1, 1.0, False)]
-    assert got["Riversde DC"] == [(1, 0.95, False)]
-    assert got["riverside dc "] == [(1, 0.9, False)]
-    assert got["Central Eastbank"] == [(2, 0.85, False)]
-    assert sorted(got["Nerd Hub"]) == [(3, 0.95, True), (4, 0.95, True)]
-    assert "Nowhere" not in got

@@ -1,18 +1,14 @@
-"""Labels, declared relations and matching dirty names to members."""
+"""Labels and declared relations."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.world import World
 
-# Accented Latin letters and their base letters, for folding diacritics.
-ACCENTED = "áàâäãåčćçďéèêëěíìîïľĺňñóòôöõřŕšśťúùûüůýÿžźżÁÀÂÄÃÅČĆÇĎÉÈÊËĚÍÌÎÏĽĹŇÑÓÒÔÖÕŘŔŠŚŤÚÙÛÜŮÝŸŽŹŻ"
-UNACCENTED = "aaaaaacccdeeeeeiiiillnnooooorrsstuuuuuyyzzzAAAAAACCCDEEEEEIIIILLNNOOOOORRSSTUUUUUYYZZZ"
-
 
 def value_labels(df: DataFrame, column: str, labels: DataFrame, group: str, locale: str,
                  out: str | None = None) -> DataFrame:
@@ -56,50 +52,3 @@ def relation_join(df: DataFrame, entity: str, world: World, path: Sequence[str],
         df = df.join(right, cond, how)
         current = target
     return df
-
-
-def fold(c: Column) -> Column:
-    """Lower case, trimmed, accents removed (composed and combining)."""
-    return F.lower(F.trim(F.regexp_replace(F.translate(c, ACCENTED, UNACCENTED), r"\p{M}", "")))
-
-
-def _deletions(c: Column) -> Column:
-    """The text and every variant with one character deleted."""
-    n = F.length(c)
-    return F.array_union(F.array(c), F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.concat(F.substring(c, 1, i - 1), F.substring(c, i + 1, 1 << 20))))
-
-
-def match_members(values: DataFrame, column: str, members: DataFrame, member_key: str,
-                  member_name: str) -> DataFrame:
-    """Resolve dirty names to dimension members, for each distinct value:
-    exact 1.00, one typo 0.95, diacritics folded 0.90, same words in any
-    order 0.85. Equal best scores are flagged ``ambiguous``.
-
-    Candidates come from equi-joins only (exact text, folded text, shared
-    one-deletion variants for the typo test, sorted word lists), never from
-    pairing every value with every member.
-    """
-    vals = values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-    mem = members.select(F.col(member_key).alias("member_key"), F.col(member_name).alias("member_name"))
-    v = vals.select("value", F.trim("value").alias("_v"), fold(F.col("value")).alias("_f"),
-                    F.array_join(F.array_sort(F.split(fold(F.col("value")), r"\s+")), " ").alias("_t"))
-    m = mem.select("member_key", "member_name", F.trim("member_name").alias("_v"),
-                   fold(F.col("member_name")).alias("_f"),
-                   F.array_join(F.array_sort(F.split(fold(F.col("member_name")), r"\s+")), " ").alias("_t"))
-    exact = v.join(m, "_v").select("value", "member_key", "member_name", F.lit(1.00).alias("score"))
-    folded = v.join(m, "_f").select("value", "member_key", "member_name", F.lit(0.90).alias("score"))
-    words = v.join(m, "_t").select("value", "member_key", "member_name", F.lit(0.85).alias("score"))
-    vd = v.select("value", F.col("_v").alias("_vv"), F.explode(_deletions(F.col("_v"))).alias("_d"))
-    md = m.select("member_key", "member_name", F.col("_v").alias("_mv"),
-                  F.explode(_deletions(F.col("_v"))).alias("_d"))
-    typo = (vd.join(md, "_d").where(F.levenshtein("_vv", "_mv") == 1)
-            .select("value", "member_key", "member_name", F.lit(0.95).alias("score")))
-    scored = (exact.unionByName(typo).unionByName(folded).unionByName(words)
-              .groupBy("value", "member_key", "member_name").agg(F.max("score").alias("score")))
-    best = scored.groupBy("value").agg(F.max("score").alias("_best"))
-    top = scored.join(best, "value").where(F.col("score") == F.col("_best"))
-    n = top.groupBy("value").agg(F.count(F.lit(1)).alias("_n"))
-    return (top.join(n, "value").select("value", "member_key", "member_name", "score",
-                                        (F.col("_n") > 1).alias("ambiguous")))
