@@ -30,16 +30,19 @@ def books(spark, odd_dir, tmp_path):
 
     order = {"channel": "web", "customer_sk": -7, "placed_date": D(2026, 10, 1), "delivered_date": D(2026, 10, 20),
              "warehouse_sk": 1, "value": Decimal(100), "state": "released", "paid": Decimal(0)}
-    write("sales_order", [order | {"order_number": 1}, order | {"order_number": 2, "delivered_date": D(2026, 7, 1)}])
+    write("sales_order", [order | {"order_number": 1}, order | {"order_number": 2, "delivered_date": D(2026, 7, 1)},
+                          order | {"order_number": 3, "delivered_date": D(2026, 10, 1)}])
     line = {"line_no": 1, "customer_sk": -7, "warehouse_sk": 1, "sold_date": D(2026, 10, 1), "quantity": 1, "unit_price": Decimal(9000),
             "ext_sales_price": Decimal(9000)}
-    write("sales_line", [line | {"order_number": n, "item_sk": -5} for n in (1, 1, 2)])
+    write("sales_line", [line | {"order_number": n, "item_sk": -5} for n in (1, 1, 2, 3)])
     ask = {"customer_sk": -7, "order_number": 1, "item_sk": -5, "requested_date": D(2026, 10, 30), "quantity": 1, "unit_price": Decimal(20),
            "reason": "other", "requested_resolution": "refund", "state": "received", "obligations": []}
     asks = [ask, ask | {"customer_sk": -8}, ask | {"item_sk": -6}, ask | {"order_number": 2}, ask | {"unit_price": Decimal(900)},
             ask | {"unit_price": Decimal(5), "reason": "damaged"},
             ask | {"state": "settling", "way": "refund_no_return", "credited_date": D(2026, 10, 30),
-                   "obligations": [("credit_note", D(2026, 10, 30), "open"), ("payment", D(2026, 10, 20), "open")]}]
+                   "obligations": [("credit_note", D(2026, 10, 30), "open"), ("payment", D(2026, 10, 20), "open")]},
+            # Asked for in time, but decided after the window.
+            ask | {"order_number": 3}]
     write("return_request_line", [a | {"line_id": i, "request_number": i} for i, a in enumerate(asks)])
     return str(tmp_path)
 
@@ -47,7 +50,7 @@ def books(spark, odd_dir, tmp_path):
 def test_every_return_line_is_routed(spark, books):
     routes = {r.line_id: r.route for r in desk.decide_returns(spark, books).collect()}
     assert routes == {0: "refund_after_return", 1: "reject_not_ours", 2: "reject_not_ours", 3: "reject_late",
-                      4: "to_customer_care", 5: "refund_no_return"}
+                      4: "to_customer_care", 5: "refund_no_return", 7: "reject_late"}
     one = desk.decide_returns(spark, books, keys=spark.createDataFrame([(3,), (3,)], "line_id long")).collect()
     assert [(r.line_id, r.route) for r in one] == [(3, "reject_late")]
 

@@ -106,7 +106,7 @@ def test_load_world_publishes_trimmed_tables_once(spark, odd_dir):
 def test_results_follow_replaced_files(spark, tiny_dir, odd_dir):
     folder, target = tempfile.mkdtemp(prefix="tillroll-in-"), tempfile.mkdtemp(prefix="tillroll-world-")
     for name in TABLES:
-        shutil.copy(f"{odd_dir}/{name}.parquet", folder)
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", f"{folder}/{name}.parquet")
     rows = lambda: {r.table_name: r.rows for r in publish.load_world(spark, folder, target).collect()}
     lines = lambda: World.read(spark, folder).memo(("lines",), lambda: spark.read.parquet(f"{folder}/web_sales.parquet").count())
     before = rows()["web_sales"], lines()

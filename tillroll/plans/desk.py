@@ -73,7 +73,7 @@ def decide_returns(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, key
     """Route every return line that was received and not decided, or those of ``keys`` (``line_id``).
 
     A line is the customer's own if one of their delivered orders, the one it names,
-    has the item.
+    has the item. It is late if that order was delivered longer before ``as_of`` than the return window.
     """
     desk = Desk(spark, folder)
     returns, lines = desk.returns(), desk.lines()
@@ -101,7 +101,7 @@ def decide_returns(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, key
              .join(on_hand("requested_variant_sk", "variant_on_hand"), ["requested_variant_sk", "center_sk"], "left")
              .fillna(0, ["item_on_hand", "variant_on_hand"])
              .withColumn("share", F.col("returned").cast("double") / F.expr("nullif(cast(bought as double), 0)"))
-             .withColumn("in_window", F.col("delivered_date") >= F.date_sub("requested_date", int(returnflow.DEFAULTS["return_window"]))))
+             .withColumn("in_window", F.col("delivered_date") >= F.lit(as_of - dt.timedelta(days=int(returnflow.DEFAULTS["return_window"])))))
     return returnflow.route_return_lines(facts, returnflow.DEFAULTS)
 
 
@@ -152,12 +152,13 @@ SELECT open.*, coalesce(n, 0) AS waiting_orders, coalesce(v, 0) AS waiting_value
 
 
 def desk_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, return requests, credit notes and replacements of the desk as one numbered timeline."""
+    """Orders, return requests, credit notes, refunds and replacements of the desk as one numbered timeline."""
     desk = Desk(spark, folder)
     returns = desk.returns()
     documents = {"receipts": returns.limit(0).select("line_id", F.lit(None).cast("date").alias("received_date")),
                  "credit_notes": returns.select("line_id", F.col("credited_date").alias("issued_date")),
-                 "shipments": returns.select("line_id", "shipped_date")}
+                 "shipments": returns.select("line_id", "shipped_date"),
+                 "payments": returns.select("line_id", F.col("refunded_date").alias("paid_date"))}
     return timeline.derive_event_timeline(desk.orders(), returns, documents)
 
 

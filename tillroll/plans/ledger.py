@@ -17,7 +17,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.hashing import stable_hash
 from tillroll.operators.workdays import add_working_days
 from tillroll.session import materialize
 from tillroll.sources.publish import fingerprint, read_json_table
@@ -242,7 +241,7 @@ def reorder_proposal_rows(verdicts: DataFrame, run: str) -> DataFrame:
     """Proposals with a retry-stable id (a hash of run, item and warehouse),
     state ``proposed`` and demand rounded to cents."""
     return verdicts.where(F.col("route") == "propose").select(
-        stable_hash(F.lit(run), F.col("item_sk"), F.col("warehouse_sk")).alias("proposal_id"),
+        F.xxhash64(F.lit(run), "item_sk", "warehouse_sk").alias("proposal_id"),
         F.lit(run).alias("run"), "item_sk", "warehouse_sk", F.col("on_hand").cast("int"),
         F.round(F.col("weekly_demand"), 2).cast("decimal(12,2)").alias("weekly_demand"),
         "proposed_qty", F.lit("proposed").alias("state"))

@@ -3,8 +3,8 @@ and the checks a consumer relies on before replaying it.
 
 Four kinds: ``order_placed`` (key order_number), ``line_received`` (a
 return line requested; key line_id), ``receipt_posted`` and
-``settlement_posted`` (a credit note or replacement shipment; both keyed by
-line_id). Times are Prague local times of the document's day, stored in
+``settlement_posted`` (a credit note, refund payment or replacement shipment;
+both keyed by line_id). Times are Prague local times of the document's day, stored in
 UTC; events are numbered 1..n by (time, kind, key).
 """
 
@@ -55,9 +55,8 @@ def derive_event_timeline(orders: DataFrame, history: DataFrame, docs: dict[str,
         _events(orders, "order_placed", "placed_date", "order_number"),
         _events(history, "line_received", "requested_date", "line_id"),
         _events(docs["receipts"], "receipt_posted", "received_date", "line_id"),
-        _events(docs["credit_notes"].select("line_id", "issued_date").unionByName(
-            docs["shipments"].select("line_id", F.col("shipped_date").alias("issued_date"))),
-            "settlement_posted", "issued_date", "line_id"),
+        *[_events(docs[name], "settlement_posted", day, "line_id")
+          for name, day in (("credit_notes", "issued_date"), ("shipments", "shipped_date"), ("payments", "paid_date"))],
     ]
     events = parts[0]
     for p in parts[1:]:
