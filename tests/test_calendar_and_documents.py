@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll import World
 from tillroll.functions import calendar
-from tillroll.plans import release, returnflow, timeline
+from tillroll.plans import desk, release, returnflow, timeline
 from tillroll.sources.files import sink_csv
 from tillroll.streaming import events as ev
 
@@ -57,7 +57,7 @@ def test_cross_period_documents(spark):
 
 def test_returns_review_repeats_lines_with_two_receipts(spark, odd_dir):
     world = World.read(spark, odd_dir)
-    history = returnflow.world_history(world)
+    history = desk.Desk(spark, odd_dir).returns()
     one = history.limit(1).select("line_id").collect()[0][0]
     receipts = spark.createDataFrame([(1, one, D(2026, 11, 1), "ok"), (2, one, D(2026, 11, 2), "damaged")],
                                      "receipt_id bigint, line_id bigint, received_date date, condition string")

@@ -72,6 +72,20 @@ def test_receivables_match_sql(spark, request, folder):
     assert_same_rows(desk.customer_receivables(spark, path), desk.CUSTOMER_RECEIVABLES_SQL, path)
 
 
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_request_views_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert assert_same_rows(desk.return_request_state(spark, path), desk.RETURN_REQUEST_STATE_SQL, path)
+    assert assert_same_rows(desk.returns_monthly_by_category(spark, path), desk.RETURNS_MONTHLY_BY_CATEGORY_SQL, path)
+
+
+def test_phases_agree_with_decisions(spark, books):
+    phases = {r.line_id: r for r in desk.return_line_phases(spark, books).collect()}
+    assert [i for i, r in phases.items() if not r.received] == [6]
+    assert {i for i, r in phases.items() if r.late} == {3, 7} and [i for i, r in phases.items() if r.small_value] == [5]
+    assert sorted(i for i, r in phases.items() if not r.bought_here) == [1, 2]
+
+
 def test_timeline_is_sound(spark, tiny_dir):
     assert desk.desk_timeline(spark, tiny_dir).count() > 0
     assert desk.check_desk_timeline(spark, tiny_dir).collect() == []

@@ -81,15 +81,3 @@ def test_no_run_since_finds_silent_jobs(spark):
                                  "deployment string, started_at timestamp")
     got = {r.name: r.finding for r in settlement.no_run_since(deployments, runs, dt.datetime(2026, 11, 2, 12)).collect()}
     assert got == {"hourly": "no run in two periods", "new": "never ran"}
-
-
-def test_open_work_from_the_tables_is_consistent(spark, odd_dir):
-    lines, obligations, docs = settlement.world_open_work(World.read(spark, odd_dir), AS_OF)
-    lines = lines.cache()
-    open_lines = lines.where(F.col("state").isin("awaiting_goods", "goods_received", "settling")).count()
-    assert obligations.count() == open_lines
-    assert obligations.where(F.col("due").isNull()).count() == 0
-    assert docs.where(F.col("received_date") > F.lit(AS_OF)).count() == 0
-    routes = settlement.world_settle(World.read(spark, odd_dir), AS_OF)
-    assert {r[0] for r in routes.select("route").distinct().collect()} <= {
-        "credit_note_issued", "money_received", "goods_shipped", "money_overdue", "goods_overdue", "closed"}

@@ -1,88 +1,25 @@
-"""The event timeline, its checks, and the event streams."""
+"""The event timeline and its checks."""
 
 from __future__ import annotations
 
-import datetime as dt
-import tempfile
-
 from pyspark.sql import functions as F
 
-from tillroll import World
-from tillroll.plans import timeline
-from tillroll.plans.operational import world_orders
-from tillroll.plans.returnflow import derive_settlement_documents, world_history
+from tillroll.plans import desk, timeline
+from tillroll.session import materialize
 from tillroll.sources.files import scan_csv, sink_csv
-from tillroll.streaming import events as ev
-from tillroll.streaming import lifecycle
-
-AS_OF = dt.date(2026, 11, 2)
 
 
-def test_timeline_is_sound_and_round_trips_through_csv(spark, odd_dir):
-    world = World.read(spark, odd_dir)
-    history = world_history(world, AS_OF)
-    orders = world_orders(world, AS_OF)
-    events = timeline.derive_event_timeline(orders, history, derive_settlement_documents(history, AS_OF),
-                                            dt.date(2026, 9, 1)).checkpoint()
+def test_timeline_is_sound_and_round_trips_through_csv(spark, odd_dir, tmp_path):
+    books = desk.Desk(spark, odd_dir)
+    events = materialize(desk.desk_timeline(spark, odd_dir))
     n = events.count()
-    assert n > 0
-    assert timeline.check_timeline(events, orders, history).count() == 0
-    folder = tempfile.mkdtemp(prefix="tillroll-events-") + "/csv"
-    sink_csv(events, folder)
-    back = scan_csv(spark, folder, timeline.EVENT_SCHEMA)
+    lines = books.returns().agg(*[F.count(c) for c in ("requested_date", "credited_date", "shipped_date", "refunded_date")]).first()
+    assert n == books.orders().count() + sum(lines)
+    assert timeline.check_timeline(events, books.orders(), books.returns()).count() == 0
+    sink_csv(events, str(tmp_path / "csv"))
+    back = scan_csv(spark, str(tmp_path / "csv"), timeline.EVENT_SCHEMA)
     assert sorted(back.collect()) == sorted(events.collect())
     broken = events.withColumn("seq", F.when(F.col("seq") == 1, F.lit(n + 5)).otherwise(F.col("seq")))
     found = {r.check for r in timeline.check_timeline(
-        broken.unionByName(events.limit(1).withColumn("kind", F.lit("mystery"))),
-        orders, history).collect()}
+        broken.unionByName(events.limit(1).withColumn("kind", F.lit("mystery"))), books.orders(), books.returns()).collect()}
     assert {"seq_not_1_to_n", "unknown_kind"} <= found
-
-
-def test_stream_decisions_per_event_day(spark):
-    work = tempfile.mkdtemp(prefix="tillroll-decide-")
-    # made-up events for the test
-    rows = [(1, "line_received", dt.datetime(2026, 11, 1, 9), '{"line_id":7}', False),
-            (2, "line_received", dt.datetime(2026, 11, 2, 9), '{"line_id":8}', False),
-            (3, "order_placed", dt.datetime(2026, 11, 2, 9), '{"order_number":1}', False)]
-    sink_csv(spark.createDataFrame(rows, timeline.EVENT_SCHEMA).coalesce(1), f"{work}/in")
-
-    def decide(keys, as_of):
-        return keys.select(F.col("key").alias("line_id"), F.lit("seen").alias("route"))
-
-    stream = ev.stream_events(spark, f"{work}/in")
-    ev.stream_decisions(stream, decide, f"{work}/ledger", "decide_return", f"{work}/ckpt", ("line_received",))
-    got = sorted((r.line_id, r.as_of) for r in spark.read.parquet(f"{work}/ledger").collect())
-    assert got == [(7, dt.date(2026, 11, 1)), (8, dt.date(2026, 11, 2))]
-
-
-def test_lifecycle_follows_each_line(spark):
-    work = tempfile.mkdtemp(prefix="tillroll-life-")
-    t = dt.datetime
-    # made-up events for the test: line 1 completes, 2 is rejected, 3 expires,
-    # 4 is a wake without a request; seq 2 arrives twice
-    first = [(1, 1, "line_received", t(2026, 9, 1, 9), "refund_after_return"),
-             (1, 2, "receipt_posted", t(2026, 9, 5, 9), None),
-             (1, 2, "receipt_posted", t(2026, 9, 5, 9), None),
-             (2, 3, "line_received", t(2026, 9, 1, 10), "reject_late"),
-             (3, 4, "line_received", t(2026, 9, 1, 11), "exchange"),
-             (4, 5, "receipt_posted", t(2026, 9, 2, 9), None)]
-    second = [(1, 6, "settlement_posted", t(2026, 9, 8, 9), None),
-              (9, 7, "line_received", t(2026, 11, 1, 9), "refund_no_return")]
-    schema = "line_id bigint, seq bigint, kind string, at timestamp, route string"
-    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{work}/in/a")
-    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{work}/in/b")
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .parquet(f"{work}/in/*"))
-    q = (lifecycle.return_lifecycle(stream).writeStream.outputMode("append")
-         .option("checkpointLocation", f"{work}/ckpt").format("parquet").option("path", f"{work}/out")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = [(r.line_id, r.kind, r.from_state, r.to_state, r.note)
-           for r in spark.read.parquet(f"{work}/out").orderBy("line_id", "seq").collect()]
-    assert (1, "line_received", None, "awaiting_goods", None) in got
-    assert (1, "receipt_posted", "awaiting_goods", "settling", None) in got
-    assert (1, "settlement_posted", "settling", "closed", None) in got
-    assert (2, "line_received", None, "rejected", None) in got
-    assert (3, "timer", "awaiting_goods", "not_returned", "nothing returned in time") in got
-    assert (4, "receipt_posted", None, None, "unmatched wake") in got
-    assert sum(1 for g in got if g[0] == 1 and g[1] == "receipt_posted") == 1

@@ -331,25 +331,6 @@ def reconcile_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
     return quality.reconcile_monthly_revenue(_world(spark, path))
 
 
-# order release
-def derive_customer_prices(spark: SparkSession, path: str) -> DataFrame:
-    return release.world_customer_prices(_world(spark, path))
-
-
-# return flow
-def derive_return_requests(spark: SparkSession, path: str) -> DataFrame:
-    return returnflow.world_return_lines(_world(spark, path))
-
-
-def return_request_state(spark: SparkSession, path: str) -> DataFrame:
-    return returnflow.world_request_state(_world(spark, path))
-
-
-def returns_monthly_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return returnflow.world_returns_monthly_by_category(_world(spark, path))
-
-
-# event timeline
 # table maintenance and fingerprints
 def table_fingerprints(spark: SparkSession, path: str) -> DataFrame:
     return quality.world_fingerprints(_world(spark, path))

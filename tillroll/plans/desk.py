@@ -69,40 +69,75 @@ def release_orders(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) ->
                                  desk.terms("customer_price"), desk.invoices(), desk.outages(), as_of)
 
 
-def decide_returns(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, keys: DataFrame | None = None) -> DataFrame:
-    """Route every return line that was received and not decided, or those of ``keys`` (``line_id``).
+def return_facts(desk: Desk, lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Return lines with what decides them.
 
-    A line is the customer's own if one of their delivered orders, the one it names,
-    has the item. It is late if that order was delivered longer before ``as_of`` than the return window.
+    ``delivered_date`` is that of the customer's own order that the line names, if it was delivered and has
+    the item; ``share`` is what the customer returned in a year of what they bought; stock is
+    that of the customer's home warehouse. ``in_window`` counts the return window back from ``as_of``.
     """
-    desk = Desk(spark, folder)
-    returns, lines = desk.returns(), desk.lines()
-    received = returns.where("state = 'received'")
-    if keys is not None:
-        received = received.join(keys.select("line_id").distinct(), "line_id", "left_semi")
+    returns, sold = desk.returns(), desk.lines()
     value, since = F.col("quantity") * F.col("unit_price"), F.lit(as_of - dt.timedelta(days=365))
     request = returns.groupBy("request_number").agg(F.sum(value).alias("request_value"))
     delivered = (desk.orders().where(F.col("delivered_date") <= F.lit(as_of))
                  .select("order_number", "customer_sk", "delivered_date")
-                 .join(lines.select("order_number", "item_sk").distinct(), "order_number"))
+                 .join(sold.select("order_number", "item_sk").distinct(), "order_number"))
     returned = (returns.where((F.col("requested_date") >= since) & (F.col("state") != "rejected"))
                 .groupBy("customer_sk").agg(F.sum(value).alias("returned")))
-    bought = lines.where(F.col("sold_date") >= since).groupBy("customer_sk").agg(F.sum("ext_sales_price").alias("bought"))
+    bought = sold.where(F.col("sold_date") >= since).groupBy("customer_sk").agg(F.sum("ext_sales_price").alias("bought"))
     snapshot = latest_snapshot(desk.world["inventory"], "inv_date", ["inv_item_sk", "inv_warehouse_sk"])
     stock = snapshot.groupBy("inv_item_sk", "inv_warehouse_sk").agg(F.sum("inv_quantity_on_hand").alias("on_hand"))
 
     def on_hand(item: str, name: str) -> DataFrame:
         return stock.select(F.col("inv_item_sk").alias(item), F.col("inv_warehouse_sk").alias("center_sk"), F.col("on_hand").alias(name))
 
-    facts = (received.join(request, "request_number").join(delivered, ["order_number", "customer_sk", "item_sk"], "left")
-             .join(returned, "customer_sk", "left").join(bought, "customer_sk", "left")
-             .join(customer_center(desk.world).select("customer_sk", "center_sk"), "customer_sk", "left")
-             .join(on_hand("item_sk", "item_on_hand"), ["item_sk", "center_sk"], "left")
-             .join(on_hand("requested_variant_sk", "variant_on_hand"), ["requested_variant_sk", "center_sk"], "left")
-             .fillna(0, ["item_on_hand", "variant_on_hand"])
-             .withColumn("share", F.col("returned").cast("double") / F.expr("nullif(cast(bought as double), 0)"))
-             .withColumn("in_window", F.col("delivered_date") >= F.lit(as_of - dt.timedelta(days=int(returnflow.DEFAULTS["return_window"])))))
-    return returnflow.route_return_lines(facts, returnflow.DEFAULTS)
+    return (lines.join(request, "request_number").join(delivered, ["order_number", "customer_sk", "item_sk"], "left")
+            .join(returned, "customer_sk", "left").join(bought, "customer_sk", "left")
+            .join(customer_center(desk.world).select("customer_sk", "center_sk"), "customer_sk", "left")
+            .join(on_hand("item_sk", "item_on_hand"), ["item_sk", "center_sk"], "left")
+            .join(on_hand("requested_variant_sk", "variant_on_hand"), ["requested_variant_sk", "center_sk"], "left")
+            .fillna(0, ["item_on_hand", "variant_on_hand"])
+            .withColumn("share", F.col("returned").cast("double") / F.expr("nullif(cast(bought as double), 0)"))
+            .withColumn("in_window", F.col("delivered_date") >= F.lit(as_of - dt.timedelta(days=int(returnflow.DEFAULTS["return_window"])))))
+
+
+def decide_returns(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, keys: DataFrame | None = None) -> DataFrame:
+    """Route every return line that was received and not decided, or those of ``keys`` (``line_id``).
+
+    A line is the customer's own if one of their delivered orders, the one it names,
+    has the item. It is late if that order was delivered longer before ``as_of`` than the return window.
+    """
+    desk = Desk(spark, folder)
+    received = desk.returns().where("state = 'received'")
+    if keys is not None:
+        received = received.join(keys.select("line_id").distinct(), "line_id", "left_semi")
+    return returnflow.route_return_lines(return_facts(desk, received, as_of), returnflow.DEFAULTS)
+
+
+def return_line_phases(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """What is true of each return line on ``as_of``: waiting for a decision, bought here, late, of small value,
+    in stock at the customer's home warehouse, and asked for by a customer who returns too much."""
+    desk, rules = Desk(spark, folder), returnflow.DEFAULTS
+    return return_facts(desk, desk.returns(), as_of).select(
+        "line_id", (F.col("state") == "received").alias("received"), F.col("delivered_date").isNotNull().alias("bought_here"),
+        F.coalesce(~F.col("in_window"), F.lit(False)).alias("late"),
+        (F.col("quantity") * F.col("unit_price") < rules["small_value"]).alias("small_value"),
+        (F.col("item_on_hand") >= F.col("quantity")).alias("in_stock_at_center"),
+        F.coalesce(F.col("share") > rules["abuse_share"], F.lit(False)).alias("abusive_returner"))
+
+
+def return_request_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each return request stands: received, decided or closed, from the states of its lines."""
+    lines = Desk(spark, folder).returns()
+    requests = lines.groupBy("request_number").agg(F.min("customer_sk").alias("customer_sk"), F.min("order_number").alias("order_number"),
+                                                   F.min("requested_date").alias("requested_date"))
+    return returnflow.return_request_state(requests, lines)
+
+
+def returns_monthly_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested returns per month and item category, and how many lines of them are open."""
+    desk = Desk(spark, folder)
+    return returnflow.returns_monthly_by_category(desk.returns(), desk.world["item"])
 
 
 def settle_returns(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -166,3 +201,19 @@ def check_desk_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Findings that would stop a replay of the desk's timeline; none when it is sound."""
     desk = Desk(spark, folder)
     return timeline.check_timeline(desk_timeline(spark, folder), desk.orders(), desk.returns())
+
+
+RETURN_REQUEST_STATE_SQL = """
+SELECT rl_request_number AS request_number, min(rl_customer_sk) AS customer_sk, min(rl_order_number) AS order_number,
+       min(rl_requested_date) AS requested_date,
+       CASE WHEN bool_or(rl_state = 'received') THEN 'received'
+            WHEN bool_and(rl_state IN ('rejected', 'not_returned', 'closed')) THEN 'closed' ELSE 'decided' END AS request_state
+  FROM return_request_line GROUP BY 1
+"""
+
+RETURNS_MONTHLY_BY_CATEGORY_SQL = """
+SELECT CAST(date_trunc('month', rl_requested_date) AS DATE) AS month, trim(i_category) AS category,
+       count(DISTINCT rl_request_number) AS requests, count(*) AS lines, sum(rl_quantity) AS units,
+       sum(rl_quantity * rl_unit_price) AS amount, count(*) FILTER (rl_state NOT IN ('closed', 'rejected')) AS open_lines
+  FROM return_request_line LEFT JOIN item ON i_item_sk = rl_item_sk GROUP BY ALL
+"""

@@ -14,8 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.hashing import stable_hash
-from tillroll.functions.money import cents
 from tillroll.operators.routing import reason_text, route_overlapping
 from tillroll.operators.snapshot import latest_snapshot
 from tillroll.plans.operational import derive_price_list, world_order_lines, world_orders
@@ -30,23 +28,6 @@ INVOICE_SCHEMA = ("invoice_id bigint, customer_sk bigint, order_number bigint, i
 
 # ------------------------------------------------------------------ prices
 
-def derive_customer_prices(lines: DataFrame, price_list: DataFrame, template_year: int,
-                           one_in: int = 50) -> DataFrame:
-    """Individual prices for a stable one-in-``one_in`` cohort of (customer,
-    item) pairs: 90-97 % of the item's lowest open list price, open-ended
-    from 1 January of the template year."""
-    pairs = (lines.where(F.col("customer_sk").isNotNull())
-             .select("customer_sk", "item_sk").distinct()
-             .withColumn("_h", stable_hash(F.col("customer_sk"), F.col("item_sk"))))
-    lowest = (price_list.where(F.col("valid_to").isNull())
-              .groupBy("item_sk").agg(F.min("price").alias("_list")))
-    factor = (F.lit(90) + F.col("_h") % 8).cast("decimal(5,2)") / 100
-    return (pairs.where(F.col("_h") % one_in == 0).join(lowest, "item_sk")
-            .select("item_sk", "customer_sk", F.lit(dt.date(template_year, 1, 1)).alias("valid_from"),
-                    cents(F.col("_list") * factor).alias("price"),
-                    F.lit(None).cast("date").alias("valid_to")))
-
-
 def _valid_on(day: Column) -> Column:
     return (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") >= day))
 
@@ -79,21 +60,6 @@ def applicable_price(lines: DataFrame, price_list: DataFrame, customer_prices: D
             .withColumn("applicable_price", F.coalesce("_cp", "_pl")).drop("_cp", "_pl"))
 
 
-# --------------------------------------------------------------- invoices
-
-def derive_invoices(orders: DataFrame, payment_days: int = 14) -> DataFrame:
-    """One invoice per released order: issued at delivery (at placement
-    while on its way), due ``payment_days`` later, paid in full. The invoice
-    id is the order number, which is unique and stable across reruns."""
-    released = orders.where(F.col("state") == "released")
-    issued = F.coalesce("delivered_date", "placed_date")
-    return released.select(
-        F.col("order_number").alias("invoice_id"), "customer_sk", "order_number",
-        issued.alias("issued"), F.date_add(issued, payment_days).alias("due"),
-        F.col("value").cast("decimal(17,2)").alias("amount"),
-        F.col("value").cast("decimal(17,2)").alias("paid"), F.lit("paid").alias("status"))
-
-
 def order_phases(orders: DataFrame, as_of: dt.date, large: float = 1_000_000) -> DataFrame:
     """Order flags: pending (placed or held), held, placed, large, and open
     (placed and not delivered by ``as_of``)."""
@@ -213,13 +179,6 @@ def world_price_list(world: World, as_of: dt.date = AS_OF, template_year: int =
         derive_price_list(world, template_year, as_of, world_order_lines(world, as_of))))
 
 
-def world_customer_prices(world: World, as_of: dt.date = AS_OF, template_year: int = 2025) -> DataFrame:
-    """Customer prices derived once per input from its order lines and price list."""
-    return world.memo(("customer_prices", as_of, template_year), lambda: materialize(
-        derive_customer_prices(world_order_lines(world, as_of), world_price_list(world, as_of, template_year),
-                               template_year)))
-
-
 def invoices_for_orders_placed(orders: DataFrame, invoices: DataFrame, start: dt.date,
                                end: dt.date) -> DataFrame:
     """Invoices of the orders placed in ``[start, end]``: count and amount.

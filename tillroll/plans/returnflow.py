@@ -1,185 +1,19 @@
-"""The return flow: requests derived from the return facts, their decided
-history and settlement documents, the views over them, and the decision
-for lines still waiting to be decided.
-
-A request is one customer's returns of one delivered order on one day; its
-lines are priced as sold and capped at the quantity sold. A line is decided
-the day after its request; lines requested on ``as_of`` itself are still
-``received`` and go through ``decide_return``.
-"""
+"""Views over return requests, and the rules that decide a return line."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.hashing import stable_hash
 from tillroll.functions.text import strip_blanks
-from tillroll.operators.ids import ordered_ids, position_in_group
 from tillroll.operators.routing import reason_text, route_exclusive
-from tillroll.operators.snapshot import latest_snapshot
-from tillroll.plans.operational import (WEB_ORDER_OFFSET, customer_center, derive_order_lines,
-                                        derive_orders, world_order_lines, world_orders)
-from tillroll.session import materialize
-from tillroll.sources.world import World
 
 AS_OF = dt.date(2026, 11, 2)
-LINE_ID_BASE = 1_000_000
-# Return reason keys mapped to the line's reason code; every other key is 'other'.
-REASON_CODES = {"damaged": (1, 2, 5, 15), "did_not_arrive": (3,), "wrong_size": (16, 17)}
-# Requested resolution by a stable hash of the line: refund 6 in 10, exchange 2, replacement the rest.
-REFUND_IN_10, EXCHANGE_IN_10 = 6, 2
 DEFAULTS = {"return_window": 30, "abuse_share": 0.40, "small_value": 15.0, "care_threshold": 500.0}
 
 
-def _reason_code(reason_sk) -> F.Column:
-    expr = F.lit("other")
-    for code, keys in reversed(list(REASON_CODES.items())):
-        expr = F.when(reason_sk.isin(list(keys)), F.lit(code)).otherwise(expr)
-    return expr
-
-
-def exchange_variant(lines: DataFrame, items: DataFrame, item: str = "item_sk",
-                     salt_col: str = "line_id", out: str = "variant_sk") -> DataFrame:
-    """Another item of the same (trimmed) class, picked by a stable hash of
-    the line; NULL when the class has only the one item.
-
-    Items are ranked within their class; the pick is a rank among the other
-    items, turned into a rank of the class and found by an equi-join.
-    """
-    ranked = (items.where(F.col("i_class").isNotNull())
-              .select(F.col("i_item_sk").alias("_vitem"), strip_blanks("i_class").alias("_class"))
-              .withColumn("_rank", F.row_number().over(Window.partitionBy("_class").orderBy("_vitem")))
-              .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("_class"))))
-    own = ranked.select(F.col("_vitem").alias(item), "_class", F.col("_rank").alias("_own"), "_size")
-    picked = (lines.join(own, item, "left")
-              .withColumn("_k", F.when(F.col("_size") > 1,
-                                       stable_hash(F.lit("variant"), F.col(salt_col)) % (F.col("_size") - 1)))
-              .withColumn("_want", F.when(F.col("_k") + 1 < F.col("_own"), F.col("_k") + 1)
-                          .otherwise(F.col("_k") + 2)))
-    targets = ranked.select(F.col("_class").alias("_tclass"), F.col("_rank").alias("_trank"),
-                            F.col("_vitem").alias(out))
-    return (picked.join(targets, (F.col("_class") == F.col("_tclass")) & (F.col("_want") == F.col("_trank")),
-                        "left")
-            .drop("_class", "_own", "_size", "_k", "_want", "_tclass", "_trank"))
-
-
-def derive_return_requests(world: World, as_of: dt.date = AS_OF, orders: DataFrame | None = None,
-                           order_lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(requests, lines) from dated web and marketplace returns of delivered
-    derived orders, requested on the later of the return and the delivery,
-    on or before ``as_of``. The customer is the order's. ``orders`` and
-    ``order_lines`` default to the ones derived from the world."""
-    orders = (orders if orders is not None else derive_orders(world, as_of)).where(
-        F.col("delivered_date").isNotNull())
-    sold = (order_lines if order_lines is not None else derive_order_lines(world, as_of)).select(
-        "channel", "order_number", "item_sk", F.col("quantity").alias("sold_quantity"), "unit_price")
-    web = world["web_returns"].select(
-        F.lit("web").alias("channel"), (F.col("wr_order_number") + WEB_ORDER_OFFSET).alias("order_number"),
-        F.col("wr_item_sk").alias("item_sk"), F.col("wr_returned_date").alias("returned"),
-        F.col("wr_return_quantity").alias("rqty"), F.col("wr_reason_sk").alias("reason_sk"))
-    mkt = world["catalog_returns"].select(
-        F.lit("marketplace").alias("channel"), F.col("cr_order_number").alias("order_number"),
-        F.col("cr_item_sk").alias("item_sk"), F.col("cr_returned_date").alias("returned"),
-        F.col("cr_return_quantity").alias("rqty"), F.col("cr_reason_sk").alias("reason_sk"))
-    rets = web.unionByName(mkt).where(F.col("returned").isNotNull())
-    joined = (rets.join(orders.select("channel", "order_number", "customer_sk", "delivered_date"),
-                        ["channel", "order_number"])
-              .join(sold, ["channel", "order_number", "item_sk"]))
-    requested = F.greatest("returned", "delivered_date")
-    lines = (joined.where(requested <= F.lit(as_of))
-             .select("channel", "order_number", "item_sk", "customer_sk", "delivered_date",
-                     requested.alias("requested_date"),
-                     F.greatest(F.lit(1), F.least(F.coalesce("rqty", F.lit(1)), "sold_quantity"))
-                     .alias("quantity"),
-                     "sold_quantity", "unit_price", _reason_code(F.col("reason_sk")).alias("reason")))
-    # Lines are numbered in (date, order, customer, item) order, so the lines of
-    # one request (customer, order, date) are contiguous; requests are numbered
-    # over their distinct keys. Neither numbering runs a group in one task.
-    request_key = ["requested_date", "order_number", "customer_sk"]
-    requests = ordered_ids(
-        lines.groupBy(*request_key).agg(F.min("channel").alias("channel")), request_key, "request_number")
-    numbered = ordered_ids(lines, [*request_key, "item_sk"], "line_id", LINE_ID_BASE + 1)
-    numbered = position_in_group(numbered, request_key, "line_id", "line_no").withColumnRenamed(
-        "line_no_of", "request_lines")
-    h = stable_hash(F.lit("resolution"), F.col("line_id")) % 10
-    lines = (numbered.join(requests.select(*request_key, "request_number"), request_key)
-             .withColumn("requested_resolution",
-                         F.when(h < REFUND_IN_10, "refund")
-                         .when(h < REFUND_IN_10 + EXCHANGE_IN_10, "exchange").otherwise("replacement")))
-    lines = exchange_variant(lines, world["item"], out="requested_variant_sk").withColumn(
-        "requested_variant_sk",
-        F.when(F.col("requested_resolution") == "exchange", F.col("requested_variant_sk")))
-    return requests, lines
-
-
-def decide_return_history(lines: DataFrame, as_of: dt.date = AS_OF, return_window: int = 30,
-                          small_value: float = 15.0, care_threshold: float = 500.0) -> DataFrame:
-    """Past outcomes, decided the day after the request by the return rules
-    without the return share and stock: late lines are rejected; a request
-    above the care threshold was settled as a refund after return; small
-    damaged or undelivered lines are refunded without return; damaged or
-    undelivered lines replaced; exchanges with a variant exchanged; the rest
-    refunded after return. Lines requested on ``as_of`` stay ``received``."""
-    value = F.col("quantity") * F.col("unit_price")
-    totals = lines.groupBy("request_number").agg(F.sum(value).alias("request_value"))
-    v = lines.join(totals, "request_number")
-    decided = F.date_add("requested_date", 1)
-    late = F.col("delivered_date") < F.date_sub(decided, return_window)
-    bad = F.col("reason").isin("damaged", "did_not_arrive")
-    way = (F.when(late, F.lit(None))
-           .when(F.col("request_value") > care_threshold, F.lit("refund_after_return"))
-           .when((value < small_value) & bad, F.lit("refund_no_return"))
-           .when(bad, F.lit("replacement_no_return"))
-           .when((F.col("requested_resolution") == "exchange") & F.col("requested_variant_sk").isNotNull(),
-                 F.lit("exchange"))
-           .otherwise(F.lit("refund_after_return")))
-    pending = F.col("requested_date") >= F.lit(as_of)
-    return v.select(
-        "*", F.when(~pending, decided).alias("decided_date"),
-        F.when(pending, F.lit("received")).when(late, F.lit("rejected")).otherwise(F.lit("closed"))
-        .alias("state"),
-        F.when(pending, F.lit(None)).otherwise(way).alias("way"))
-
-
-def derive_settlement_documents(history: DataFrame, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
-    """Receipts, credit notes, refund payments and replacement shipments of
-    closed lines, each a few hashed days after the step before and never
-    after ``as_of``. Ids are the line id (one document of a kind per line)."""
-    closed = history.where(F.col("state") == "closed")
-    h = stable_hash(F.lit("docs"), F.col("line_id"))
-    cap = F.lit(as_of)
-    goods_back = F.col("way").isin("exchange", "refund_after_return")
-    rc_date = F.least(F.date_add("decided_date", (3 + h % 8).cast("int")), cap)
-    with_rc = closed.withColumn("rc_date", F.when(goods_back, rc_date))
-    cn_date = (F.when(F.col("way") == "refund_no_return",
-                      F.least(F.date_add("decided_date", (1 + h % 2).cast("int")), cap))
-               .when(F.col("way") == "refund_after_return",
-                     F.least(F.date_add("rc_date", (1 + h % 2).cast("int")), cap)))
-    rs_date = (F.when(F.col("way") == "replacement_no_return",
-                      F.least(F.date_add("decided_date", (1 + h % 2).cast("int")), cap))
-               .when(F.col("way") == "exchange", F.least(F.date_add("rc_date", (1 + h % 2).cast("int")), cap)))
-    docs = with_rc.withColumn("cn_date", cn_date).withColumn("rs_date", rs_date)
-    money = (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)")
-    receipts = docs.where(F.col("rc_date").isNotNull()).select(
-        F.col("line_id").alias("receipt_id"), "line_id", F.col("rc_date").alias("received_date"), "item_sk",
-        "quantity", F.lit("ok").alias("condition"))
-    notes = docs.where(F.col("cn_date").isNotNull()).select(
-        F.col("line_id").alias("credit_note_id"), "line_id", "customer_sk",
-        F.col("cn_date").alias("issued_date"), money.alias("amount"), F.lit("paid").alias("status"))
-    payments = notes.select(
-        F.col("credit_note_id").alias("payment_id"), "credit_note_id",
-        F.least(F.date_add("issued_date", (1 + stable_hash(F.lit("docs"), F.col("line_id")) % 4).cast("int")),
-                cap).alias("paid_date"), "amount")
-    shipments = docs.where(F.col("rs_date").isNotNull()).select(
-        F.col("line_id").alias("shipment_id"), "line_id",
-        F.when(F.col("way") == "exchange", F.col("requested_variant_sk")).otherwise(F.col("item_sk"))
-        .alias("item_sk"), "quantity", F.col("rs_date").alias("shipped_date"))
-    return {"receipts": receipts, "credit_notes": notes, "payments": payments, "shipments": shipments}
-
-
 def return_request_state(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """``received`` when a request has no lines or any line is received;
     ``closed`` when every line is rejected, not returned or closed; else
@@ -206,28 +40,6 @@ def returns_monthly_by_category(history: DataFrame, items: DataFrame) -> DataFra
                 F.count_if(~F.col("state").isin("closed", "rejected")).alias("open_lines")))
 
 
-def document_flow(history: DataFrame, docs: dict[str, DataFrame]) -> DataFrame:
-    """The document graph as (pred_kind, pred_id, succ_kind, succ_id) edges:
-    order -> request, request -> receipt, request -> credit note, credit note
-    -> payment, request -> shipment."""
-    req = history.select("line_id", "request_number")
-
-    def edge(df: DataFrame, pk: str, pid: str, sk: str, sid: str) -> DataFrame:
-        return df.select(F.lit(pk).alias("pred_kind"), F.col(pid).cast("bigint").alias("pred_id"),
-                         F.lit(sk).alias("succ_kind"), F.col(sid).cast("bigint").alias("succ_id"))
-
-    orders = edge(history.select("order_number", "request_number").distinct(),
-                  "order", "order_number", "return_request", "request_number")
-    receipts = edge(docs["receipts"].join(req, "line_id"), "return_request", "request_number",
-                    "receipt", "receipt_id")
-    notes = edge(docs["credit_notes"].join(req, "line_id"), "return_request", "request_number",
-                 "credit_note", "credit_note_id")
-    payments = edge(docs["payments"], "credit_note", "credit_note_id", "refund_payment", "payment_id")
-    ships = edge(docs["shipments"].join(req, "line_id"), "return_request", "request_number",
-                 "replacement_shipment", "shipment_id")
-    return orders.unionByName(receipts).unionByName(notes).unionByName(payments).unionByName(ships)
-
-
 def returns_review_report(history: DataFrame, receipts: DataFrame, items: DataFrame,
                           as_of: dt.date = AS_OF) -> DataFrame:
     """This quarter (of ``as_of``) per category: distinct requests, of
@@ -244,48 +56,8 @@ def returns_review_report(history: DataFrame, receipts: DataFrame, items: DataFr
         F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(17,2)").alias("amount"))
 
 
-def decide_return(world: World, history: DataFrame, as_of: dt.date = AS_OF,
-                  params: dict | None = None) -> DataFrame:
-    """Route each received line, exclusively and in order: reject_not_ours
-    (no delivered order of the customer holding the item), reject_late,
-    reject_abuse (returned share of the last year above the limit),
-    to_customer_care (the whole request above the care threshold),
-    refund_no_return, replacement_no_return (replacement on stock at the
-    customer's centre), exchange (variant on stock), else refund_after_return.
-    """
-    p = {**DEFAULTS, **(params or {})}
-    received = history.where(F.col("state") == "received")
-    value = F.col("quantity") * F.col("unit_price")
-    # return share: non-rejected requested value over bought value, both in the last 365 days
-    since = F.lit(as_of - dt.timedelta(days=365))
-    returned = (history.where((F.col("requested_date") >= since) & (F.col("state") != "rejected"))
-                .groupBy("customer_sk").agg(F.sum(value).alias("_returned")))
-    bought = (world_order_lines(world, as_of).where(F.col("sold_date") >= since)
-              .groupBy("customer_sk").agg(F.sum("ext_sales_price").alias("_bought")))
-    centers = customer_center(world).select("customer_sk", "center_sk")
-    pairs = received.select(F.col("item_sk").alias("inv_item_sk")).unionByName(
-        received.select(F.col("requested_variant_sk").alias("inv_item_sk"))).distinct()
-    stock = (latest_snapshot(world["inventory"].join(pairs, "inv_item_sk", "left_semi"), "inv_date",
-                             ["inv_item_sk", "inv_warehouse_sk"])
-             .groupBy("inv_item_sk", "inv_warehouse_sk").agg(F.sum("inv_quantity_on_hand").alias("_q")))
-    item_stock = stock.select(F.col("inv_item_sk").alias("item_sk"),
-                              F.col("inv_warehouse_sk").alias("center_sk"), F.col("_q").alias("_item_q"))
-    variant_stock = stock.select(F.col("inv_item_sk").alias("requested_variant_sk"),
-                                 F.col("inv_warehouse_sk").alias("center_sk"), F.col("_q").alias("_var_q"))
-    v = (received.join(returned, "customer_sk", "left").join(bought, "customer_sk", "left")
-         .join(centers, "customer_sk", "left")
-         .join(item_stock, ["item_sk", "center_sk"], "left")
-         .join(variant_stock, ["requested_variant_sk", "center_sk"], "left")
-         .withColumn("share", F.coalesce("_returned", F.lit(0)).cast("double")
-                     / F.when(F.col("_bought") != 0, F.col("_bought").cast("double")))
-         .withColumn("in_window", F.col("delivered_date") >= F.date_sub(F.lit(as_of), int(p["return_window"])))
-         .withColumn("item_on_hand", F.coalesce("_item_q", F.lit(0)))
-         .withColumn("variant_on_hand", F.coalesce("_var_q", F.lit(0))))
-    return route_return_lines(v, p)
-
-
 def route_return_lines(v: DataFrame, p: dict) -> DataFrame:
-    """The routes of ``decide_return`` for lines that carry what the rules look at."""
+    """One route for each return line that carries what the rules look at: the first rule that applies."""
     value = F.col("quantity") * F.col("unit_price")
     bad = F.col("reason").isin("damaged", "did_not_arrive")
     routed = route_exclusive(v, [
@@ -307,50 +79,6 @@ def route_return_lines(v: DataFrame, p: dict) -> DataFrame:
                          "verdict_reason")
 
 
-def world_history(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    """The decided return history of the world, computed once into the
-    shared checkpoint folder (it feeds every later return-flow step)."""
-    def build() -> DataFrame:
-        _, lines = derive_return_requests(world, as_of, world_orders(world, as_of),
-                                          world_order_lines(world, as_of))
-        return materialize(decide_return_history(lines, as_of))
-    return world.memo(("return_history", as_of), build)
-
-
-def world_return_lines(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    """Return request lines with their decided state and way."""
-    return world_history(world, as_of).select(
-        "line_id", "request_number", "line_no", "channel", "order_number", "customer_sk", "item_sk",
-        "quantity", "unit_price", "reason", "requested_resolution", "requested_variant_sk",
-        "requested_date", "decided_date", "state", "way")
-
-
-def world_request_state(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    history = world_history(world, as_of)
-    requests = history.groupBy("request_number", "customer_sk", "order_number", "requested_date").agg(
-        F.min("channel").alias("channel"))
-    return return_request_state(requests, history)
-
-
-def world_returns_monthly_by_category(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    return returns_monthly_by_category(world_history(world, as_of), world["item"])
-
-
-def world_document_flow(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    history = world_history(world, as_of)
-    return document_flow(history, derive_settlement_documents(history, as_of))
-
-
-def world_returns_review_report(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    history = world_history(world, as_of)
-    docs = derive_settlement_documents(history, as_of)
-    return returns_review_report(history, docs["receipts"], world["item"], as_of)
-
-
-def world_decide_return(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    return decide_return(world, world_history(world, as_of), as_of)
-
-
 def returns_review(history: DataFrame, receipts: DataFrame, items: DataFrame) -> DataFrame:
     """Request x line x category, left-joined to receipts: a line with two
     receipts appears twice, with its amount on both rows."""
@@ -371,38 +99,3 @@ def refunds_across_periods(credit_notes: DataFrame, payments: DataFrame, paid_fr
     j = paid.select("credit_note_id", F.col("amount").alias("_paid")).join(
         issued.select("credit_note_id"), "credit_note_id")
     return j.agg(F.count(F.lit(1)).alias("payments"), F.sum("_paid").alias("amount"))
-
-
-def return_line_phases(history: DataFrame, world: World, as_of: dt.date = AS_OF,
-                       params: dict | None = None) -> DataFrame:
-    """Flags of each return line: received (waiting for a decision), bought
-    here (a delivered order of the customer holds the item; an undelivered
-    order never counts), late (delivered before the return window), small
-    value, in stock at the customer's centre, and abusive returner (returned
-    share of the last year above the limit)."""
-    p = {**DEFAULTS, **(params or {})}
-    value = F.col("quantity") * F.col("unit_price")
-    since = F.lit(as_of - dt.timedelta(days=365))
-    returned = (history.where((F.col("requested_date") >= since) & (F.col("state") != "rejected"))
-                .groupBy("customer_sk").agg(F.sum(value).alias("_returned")))
-    bought = (world_order_lines(world, as_of).where(F.col("sold_date") >= since)
-              .groupBy("customer_sk").agg(F.sum("ext_sales_price").alias("_bought")))
-    centers = customer_center(world).select("customer_sk", "center_sk")
-    stock = (latest_snapshot(world["inventory"].join(history.select(F.col("item_sk").alias("inv_item_sk")),
-                                                     "inv_item_sk", "left_semi"),
-                             "inv_date", ["inv_item_sk", "inv_warehouse_sk"])
-             .groupBy(F.col("inv_item_sk").alias("item_sk"), F.col("inv_warehouse_sk").alias("center_sk"))
-             .agg(F.sum("inv_quantity_on_hand").alias("_q")))
-    v = (history.join(returned, "customer_sk", "left").join(bought, "customer_sk", "left")
-         .join(centers, "customer_sk", "left").join(stock, ["item_sk", "center_sk"], "left"))
-    share = F.coalesce("_returned", F.lit(0)).cast("double") / F.when(
-        F.col("_bought") != 0, F.col("_bought").cast("double"))
-    return v.select(
-        "line_id", "request_number", "customer_sk", "item_sk",
-        (F.col("state") == "received").alias("received"),
-        F.col("delivered_date").isNotNull().alias("bought_here"),
-        F.coalesce(F.col("delivered_date") < F.date_sub(F.lit(as_of), int(p["return_window"])),
-                   F.lit(False)).alias("late"),
-        (value < p["small_value"]).alias("small_value"),
-        (F.coalesce("_q", F.lit(0)) >= F.col("quantity")).alias("in_stock_at_center"),
-        F.coalesce(share > p["abuse_share"], F.lit(False)).alias("abusive_returner"))

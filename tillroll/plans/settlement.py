@@ -1,8 +1,6 @@
 """Settling decided return lines and watching goods on their way back.
 
-Open work comes from the decided return history: a document dated after
-``as_of`` does not exist yet, so its line is still awaiting the goods or
-settling, with a live obligation for the next document. ``settle`` routes
+``settle`` routes
 settling lines (overlapping routes); ``monitor_inbound`` routes lines
 awaiting goods (exclusive routes, a reminder at most once).
 """
@@ -14,88 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.hashing import stable_hash
 from tillroll.operators.routing import reason_text, route_exclusive, route_overlapping
-from tillroll.operators.workdays import add_working_days, working_days_between
-from tillroll.plans.returnflow import AS_OF, world_history
-from tillroll.sources.world import World
+from tillroll.operators.workdays import working_days_between
+from tillroll.plans.returnflow import AS_OF
 
 LINE_ENTITY = "return_request_line"
 LIVE = ("open", "overdue", "reopened")
 
 
-def _doc_dates(history: DataFrame) -> DataFrame:
-    """Unclamped document dates of closed lines (see returnflow)."""
-    h = stable_hash(F.lit("docs"), F.col("line_id"))
-    goods_back = F.col("way").isin("exchange", "refund_after_return")
-    d = history.where(F.col("state") == "closed").withColumn(
-        "rc_date", F.when(goods_back, F.date_add("decided_date", (3 + h % 8).cast("int"))))
-    d = d.withColumn("cn_date", F.when(F.col("way") == "refund_no_return",
-                                       F.date_add("decided_date", (1 + h % 2).cast("int")))
-                     .when(F.col("way") == "refund_after_return", F.date_add("rc_date", (1 + h % 2).cast("int"))))
-    d = d.withColumn("rs_date", F.when(F.col("way") == "replacement_no_return",
-                                       F.date_add("decided_date", (1 + h % 2).cast("int")))
-                     .when(F.col("way") == "exchange", F.date_add("rc_date", (1 + h % 2).cast("int"))))
-    return d.withColumn("rp_date", F.date_add("cn_date", (1 + h % 4).cast("int")))
-
-
-def open_work(history: DataFrame, as_of: dt.date = AS_OF, inbound_reminder: int = 14,
-              settlement_days: int = 5) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(lines, obligations, documents) as they stand on ``as_of``.
-
-    Lines: state awaiting_goods (no receipt yet), goods_received (receipt
-    but no credit note or shipment), settling (waiting for a credit note,
-    payment or shipment) or closed. Obligations: the live one for the next
-    document, due ``inbound_reminder`` days (goods) or ``settlement_days``
-    working days (money, replacement) after the step that opened it.
-    Documents: those dated on or before ``as_of``. Runs are taken to be
-    daily, so a document dated on ``as_of`` exists while its obligation is
-    still live.
-    """
-    d = _doc_dates(history)
-    on = F.lit(as_of)
-    dates = ("rc_date", "cn_date", "rs_date", "rp_date")
-    # Runs are daily: documents dated before as_of were seen by an earlier run,
-    # which moved the line on; documents dated on as_of exist but are not seen yet.
-    have = {c: F.col(c).isNotNull() & (F.col(c) < on) for c in dates}
-    exists = {c: F.col(c).isNotNull() & (F.col(c) <= on) for c in dates}
-    goods_back = F.col("way").isin("exchange", "refund_after_return")
-    refund = F.col("way").isin("refund_no_return", "refund_after_return")
-    state = (F.when(goods_back & ~have["rc_date"], "awaiting_goods")
-             .when(goods_back & ~(have["cn_date"] | have["rs_date"]), "goods_received")
-             .when(refund & ~have["rp_date"], "settling")
-             .when(~refund & ~have["rs_date"], "settling")
-             .otherwise("closed"))
-    lines = d.withColumn("state", state)
-    kind = (F.when(F.col("state") == "awaiting_goods", "inbound")
-            .when(refund & ~have["cn_date"], "credit_note")
-            .when(refund, "payment")
-            .when(F.col("state").isin("settling", "goods_received"), "replacement"))
-    opened = (F.when(F.col("_kind") == "inbound", F.col("decided_date"))
-              .when(F.col("_kind") == "payment", F.col("cn_date"))
-              .otherwise(F.coalesce(F.when(have["rc_date"], F.col("rc_date")), F.col("decided_date"))))
-    live = lines.where(F.col("state") != "closed").withColumn("_kind", kind).withColumn("_opened", opened)
-    live = add_working_days(live, "_opened", settlement_days, "_wd_due")
-    due = F.when(F.col("_kind") == "inbound", F.date_add("_opened", inbound_reminder)).otherwise(F.col("_wd_due"))
-    obligations = live.select(
-        stable_hash(F.lit(LINE_ENTITY), F.col("line_id"), F.col("_kind")).alias("obligation_id"),
-        F.lit("decide_return").alias("recipe"), F.lit(LINE_ENTITY).alias("entity"),
-        F.col("line_id").alias("key"), F.col("_kind").alias("kind"), due.alias("due"),
-        F.lit("open").alias("state"), F.lit(None).cast("string").alias("fulfilled_by"),
-        F.lit(None).cast("date").alias("fulfilled_at"), F.col("_opened").alias("created_at"))
-    docs = lines.select(
-        "line_id", F.when(exists["rc_date"], F.col("line_id")).alias("receipt_id"),
-        F.when(exists["rc_date"], F.col("rc_date")).alias("received_date"),
-        F.when(exists["rc_date"], F.col("quantity")).alias("received_quantity"),
-        F.when(exists["cn_date"], F.col("line_id")).alias("credit_note_id"),
-        F.when(exists["cn_date"], F.col("cn_date")).alias("issued_date"),
-        F.when(exists["rp_date"] & exists["cn_date"], F.col("line_id")).alias("payment_id"),
-        F.when(exists["rp_date"] & exists["cn_date"], F.col("rp_date")).alias("paid_date"),
-        F.when(exists["rs_date"], F.col("line_id")).alias("shipment_id"),
-        F.when(exists["rs_date"], F.col("rs_date")).alias("shipped_date"))
-    return lines.drop("rc_date", "cn_date", "rs_date", "rp_date"), obligations, docs
-
-
 def settle(lines: DataFrame, obligations: DataFrame, documents: DataFrame,
            as_of: dt.date = AS_OF) -> DataFrame:
     """Overlapping routes for settling or goods-received lines:
@@ -189,26 +113,3 @@ def no_run_since(deployments: DataFrame, runs: DataFrame, now: dt.datetime) -> D
     return joined.where(F.col("last_run").isNull() | (F.col("last_run") < limit)).select(
         "name", "recipe", "period_minutes", "last_run",
         F.when(F.col("last_run").isNull(), "never ran").otherwise("no run in two periods").alias("finding"))
-
-
-def world_open_work(world: World, as_of: dt.date = AS_OF):
-    return open_work(world_history(world, as_of), as_of)
-
-
-def world_settle(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    lines, obligations, docs = world_open_work(world, as_of)
-    return settle(lines, obligations, docs, as_of)
-
-
-def world_monitor_inbound(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    lines, obligations, docs = world_open_work(world, as_of)
-    receipts = docs.where(F.col("receipt_id").isNotNull()).select(
-        "line_id", F.col("received_quantity").alias("quantity"), F.lit("ok").alias("condition"),
-        "received_date")
-    return monitor_inbound(lines, obligations, receipts, None, as_of)
-
-
-def world_obligations_due(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    _, obligations, _ = world_open_work(world, as_of)
-    return obligation_due_passed(obligations, as_of)
-

@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import stable_hash
 from tillroll.operators.ids import dense_ids
-from tillroll.plans.operational import world_orders
-from tillroll.plans.returnflow import AS_OF, derive_settlement_documents, world_history
-from tillroll.session import materialize
-from tillroll.sources.world import World
 
 LOCAL_ZONE = "Europe/Prague"
 # Event kinds and the message each is delivered as.
@@ -73,14 +69,6 @@ def derive_event_timeline(orders: DataFrame, history: DataFrame, docs: dict[str,
     return out.drop("_day")
 
 
-def world_event_timeline(world: World, as_of: dt.date = AS_OF,
-                         since: dt.date | None = None) -> DataFrame:
-    """The timeline of the world's derived documents, from ``since`` on when given."""
-    history = world_history(world, as_of)
-    return derive_event_timeline(world_orders(world, as_of), history,
-                                 derive_settlement_documents(history, as_of), since)
-
-
 def event_key(payload: F.Column) -> F.Column:
     """The single integer value of a one-key JSON payload, else NULL."""
     parsed = F.from_json(payload, "map<string,bigint>")
@@ -116,10 +104,3 @@ def check_timeline(events: DataFrame, orders: DataFrame, lines: DataFrame) -> Da
     missing = missing_orders.unionByName(missing_lines).select(
         F.lit("unknown_key").alias("check"), "seq", F.col("payload").alias("detail"))
     return gaps.unionByName(order).unionByName(kinds).unionByName(payload).unionByName(missing)
-
-
-def world_check_timeline(world: World, as_of: dt.date = AS_OF) -> DataFrame:
-    history = world_history(world, as_of)
-    orders = world_orders(world, as_of)
-    events = materialize(derive_event_timeline(orders, history, derive_settlement_documents(history, as_of)))
-    return check_timeline(events, orders, history)

@@ -1,15 +1,8 @@
-"""The event timeline read as a stream, and decisions run for the keys that
-arrive.
-
-Each micro-batch of events is decided per event day (``as_of`` is the day
-of the events, not the clock) and written to the ledger as one folder per
-batch id, so a replayed batch overwrites itself.
-"""
+"""The event timeline read as a stream."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,34 +26,3 @@ def stream_events(spark: SparkSession, folder: str, start: dt.datetime | None =
     if end is not None:
         out = out.where(F.col("at") < F.lit(end))
     return out
-
-
-def decisions_writer(decide: Callable[[DataFrame, dt.date], DataFrame], ledger_path: str,
-                     recipe: str, zone: str = "Europe/Prague"):
-    """foreachBatch body: for each event day in the batch (a handful of
-    dates), decide the keys of that day with ``as_of`` = the day, and write
-    the verdicts as this batch's ledger folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("_day", F.to_date(F.from_utc_timestamp("at", zone)))
-        days = sorted(r[0] for r in keyed.select("_day").distinct().collect())
-        frames = [decide(keyed.where(F.col("_day") == F.lit(d)).select("key", "seq").distinct(), d)
-                  .withColumn("as_of", F.lit(d)) for d in days]
-        if not frames:
-            return
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        (out.withColumn("recipe", F.lit(recipe)).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{ledger_path}/recipe={recipe}/batch={batch_id}"))
-    return write
-
-
-def stream_decisions(events: DataFrame, decide: Callable[[DataFrame, dt.date], DataFrame],
-                     ledger_path: str, recipe: str, checkpoint: str, kinds: tuple[str, ...]) -> None:
-    """Run ``decide(keys, as_of)`` for the keys of the chosen event kinds as
-    they arrive, until everything available now is processed."""
-    q = (events.where(F.col("kind").isin(list(kinds))).writeStream
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(decisions_writer(decide, ledger_path, recipe))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
