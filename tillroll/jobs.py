@@ -294,12 +294,24 @@ def load_world(spark: SparkSession, path: str) -> DataFrame:
     return publish.load_world(spark, path, target)
 
 
-def redate_facts(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.redate_facts(_world(spark, path))
+def _changed(spark: SparkSession, path: str, change: str) -> tuple[World, str]:
+    """The folder's world, and where a change of it is published: in one place as long as its files stay the same."""
+    world = _world(spark, path)
+    return world, f"{source_dir(spark, change, path)}/{publish.fingerprint(world.state())}"
 
 
-def convert_currency(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.convert_currency(_world(spark, path))
+def redate_facts(spark: SparkSession, path: str, years: int = 1) -> DataFrame:
+    """Publish all tables with their dates moved by ``years``, once, and return the moved sales lines."""
+    world, target = _changed(spark, path, "redate")
+    maintenance.publish_redated(world, years, f"{target}/tables", f"{target}/steps")
+    return maintenance.redate_facts(publish.read_published(spark, f"{target}/tables"), 0)
+
+
+def convert_currency(spark: SparkSession, path: str, rate: float = 23) -> DataFrame:
+    """Publish all tables with their money converted at ``rate``, once, and return store prices before and after."""
+    world, target = _changed(spark, path, "currency")
+    maintenance.publish_converted(world, rate, f"{target}/tables", f"{target}/steps")
+    return maintenance.convert_currency(world, rate)
 
 
 def patch_dimension(spark: SparkSession, path: str) -> DataFrame:
@@ -311,11 +323,17 @@ def trim_labels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.cascade_delete_returns(_world(spark, path))
+    """Publish marketplace sales and returns without the deleted lines, both or neither, and return the returns that are left."""
+    world, target = _changed(spark, path, "cascade_delete")
+    maintenance.publish_cascade_delete(world, maintenance.march_2025_warehouse_4(), target, "march-2025-warehouse-4")
+    return publish.read_published(spark, target)["catalog_returns"]
 
 
-def extend_reset(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.extend_reset_sales(_world(spark, path))
+def extend_reset(spark: SparkSession, path: str, base_end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Publish all tables without copied weeks beyond ``base_end``, and return the marketplace sales that are left."""
+    world, target = _changed(spark, path, "extend_reset")
+    maintenance.publish_extend_reset(world, base_end, target, f"until-{base_end}")
+    return publish.read_published(spark, target)["catalog_sales"]
 
 
 # quality

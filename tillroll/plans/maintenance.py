@@ -265,7 +265,6 @@ def sampled_update(df: DataFrame, scope: Column, key: Column, salt: str, percent
 
 # ------------------------------------------------------- journaled stock changes
 
-MANIFEST_SCHEMA = "target_week_seq int, template_week_seq int, k int, fact string, rows bigint, order_offset bigint"
 JOURNAL_SCHEMA = "inv_date date, inv_item_sk bigint, inv_warehouse_sk int, old_quantity int, inserted boolean"
 
 
@@ -364,14 +363,14 @@ def publish_cascade_delete(world: World, predicate: Column, target: str, version
     return _publish_world(after, target, version, (SALES_TABLE[channel], RETURNS_TABLE[channel]))
 
 
-def publish_extend_reset(world: World, base_end: dt.date, target: str, version: str,
-                         manifest_path: str | None = None) -> int:
+#: What was copied to extend the facts: the table, the week copied and the week it was dated to.
+EXTENSION_SCHEMA = "table_name string, copied_week date, dated_week date, rows bigint"
+
+
+def publish_extend_reset(world: World, base_end: dt.date, target: str, version: str) -> int:
     """Publish the world without copies beyond ``base_end`` (returns of
-    copied sales first, then the sales and stock snapshots) and clear the
-    extension manifest."""
+    copied sales first, then the sales and stock snapshots), together with an
+    empty list of extensions."""
     after = extend_reset(world, base_end)
-    rows = _publish_world(after, target, version)
-    if manifest_path:
-        spark = world["warehouse"].sparkSession
-        spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(manifest_path)
-    return rows
+    nothing = world["warehouse"].sparkSession.createDataFrame([], EXTENSION_SCHEMA)
+    return _publish_world(after.replace(extensions=nothing), target, version, (*TABLES, "extensions"))

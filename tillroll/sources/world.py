@@ -98,6 +98,12 @@ class World:
         merged.update(tables)
         return World(merged, currency=self.currency, locale=self.locale)
 
+    def state(self) -> str | None:
+        """A digest of the world's input files when it was first asked for; None for a world that wasn't read from files."""
+        if callable(self._state):
+            self._state = self._state()
+        return self._state
+
     def memo(self, key: tuple, build: Callable[[], object]):
         """A derived table of this world, built once (for example orders
         materialized as of a date) and shared by every step that needs it.
@@ -110,9 +116,7 @@ class World:
         """
         store, full = self._derived, key
         if self.source is not None:
-            if callable(self._state):
-                self._state = self._state()
-            store, full = _SHARED_DERIVED, (self.source, self._state, key)
+            store, full = _SHARED_DERIVED, (self.source, self.state(), key)
         if full not in store:
             store[full] = build()
         return store[full]
