@@ -41,6 +41,8 @@ SLICES = 64
 COSTS = (32, 256, 2048)
 PIVOT_ROUNDS = 2
 PAIRS_AT_ONCE = 1 << 16
+#: Small blocks keep the arrays that are made of each byte and word small.
+TEXT_BYTES = 1 << 19
 
 LOWER = np.arange(256)
 LOWER[65:91] += 32
@@ -103,7 +105,7 @@ def set_digests(grams: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
 def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's size and digests; at the end the shingle counts of the partition."""
     table = np.zeros(COUNTERS, np.uint32)
-    for block in blocks(batches):
+    for block in blocks(batches, size=TEXT_BYTES):
         grams, edges = shingle_sets(block)
         table += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
         one, two = set_digests(grams, edges)
@@ -138,7 +140,7 @@ def prefixes(table):
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = table.value
         usual = counts.mean()
-        for block in blocks(batches):
+        for block in blocks(batches, size=TEXT_BYTES):
             grams, edges = shingle_sets(block)
             ids = block.column("doc_id").to_numpy(zero_copy_only=False)
             digest = set_digests(grams, edges)[0]
@@ -241,7 +243,7 @@ def pairs_of(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 
 def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(batches, size=TEXT_BYTES):
         grams, edges = shingle_sets(block)
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), pa.array([grams[s:e].tobytes() for s, e in zip(edges[:-1], edges[1:])], pa.binary())],
@@ -249,16 +251,21 @@ def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs that reach the similarity."""
+    """The pairs that reach the similarity; the two sets of a pair come one after the other."""
+    first = None
     for batch in batches:
         good = []
-        for x, y in zip(batch.column("left"), batch.column("right")):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.concatenate((x, y))
+        for a, b, grams in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), batch.column("grams")):
+            if first is None:
+                first = np.frombuffer(grams.as_py(), np.uint64)
+                continue
+            both = np.concatenate((first, np.frombuffer(grams.as_buffer(), np.uint64)))
+            first = None
             both.sort(kind="stable")
             shared = np.count_nonzero(both[1:] == both[:-1])
-            good.append(100 * shared >= PERCENT * (len(both) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            if 100 * shared >= PERCENT * (len(both) - shared):
+                good.append((a, b))
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in good], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -293,13 +300,13 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
         lists = (shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                  .withColumn("component", F.coalesce("component", "doc_id")))
-        pairs = (lists.repartition("name").sortWithinPartitions("name")
-                 .mapInArrow(candidates(salt), "a long, b long, asks long")
-                 .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("asks").alias("asks")).where("n >= asks"))
-        good = (pairs.select("a", "b")
-                .join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("left")), "a")
-                .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("right")), "b")
-                .mapInArrow(verify, "a long, b long"))
+        # Stored first: Spark then knows whether the pairs are few enough to be sent to the sets.
+        pairs = materialize(lists.repartition("name").sortWithinPartitions("name")
+                            .mapInArrow(candidates(salt), "a long, b long, asks long")
+                            .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("asks").alias("asks"))
+                            .where("n >= asks").select("a", "b"), "overlap")
+        good = (pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")).join(sets, "doc_id")
+                .repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(verify, "a long, b long"))
         links = materialize(links.unionByName(good), "overlap")
 
     documents_ = profiles.where("part is null")
