@@ -72,6 +72,10 @@ def find_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, at, size, doc = digest[order], at[order], size[order], ids[doc[order]]
         known = ~first_of_each(digest, size)
         digest[known] = mix(doc[known].astype(np.uint64) * np.uint64(1 << 20) + at[known].astype(np.uint64))
+        # Settled repeats that follow one another leave as one.
+        joined = known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (at[1:] == at[:-1] + size[:-1])
+        first = np.flatnonzero(np.append(True, ~joined))
+        digest, doc, at, known, size = digest[first], doc[first], at[first], known[first], np.add.reduceat(size, first)
         yield pa.RecordBatch.from_arrays(
             [signed(digest), pa.array(doc), pa.array(at.astype(np.int32)), pa.array(np.where(known, -size, size).astype(np.int32))],
             ["digest", "doc_id", "at", "size"])
@@ -130,7 +134,7 @@ def cleaned(texts: DataFrame) -> DataFrame:
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of each document without passages that an earlier one has.
 
-    Earlier means a smaller ``doc_id``, or further left in the same document.
+    Earlier means a smaller ``doc_id``, or further left in the same document; ``doc_id`` has to be unique.
     ``n_bytes`` is the length before, ``n_removed`` and ``n_spans`` tell what went.
     Null texts stay null; a text of repeats only becomes empty. Digests have 64
     bits, and a removal needs several neighbouring chunks to match.
