@@ -39,6 +39,15 @@ def test_equals_library(words, library):
     check(words, library, ODD + ["".join(rnd.choices(letters, k=rnd.randint(1, 300))) + " ing tion the" for _ in range(1500)])
 
 
+def test_texts_without_spaces(words, library):
+    """Made-up Chinese, encoded bytes and repeated letters: long words, cut where no piece reaches across."""
+    rnd = random.Random(5)
+    base64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    texts = ["".join(chr(rnd.randint(0x4E00, 0x9FFF)) for _ in range(2000)), "".join(rnd.choices("的一是不了人我在有他这中大来上国", k=2000)),
+             "".join(rnd.choices(base64, k=4000)), "  ".join("".join(rnd.choices(base64, k=60)) for _ in range(50)), "ab" * 300]
+    check(words, library, texts)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.characters(exclude_characters="▁", exclude_categories=["Cs"])), max_size=5))
 def test_any_text(words, library, texts):

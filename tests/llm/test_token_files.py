@@ -10,7 +10,9 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.token_files import Coder, SEGMENT, TOKENIZER_FILE, frequencies, read_token_files, write_token_files
 
-ODD = [None, "", " ", "a  b \n\tc  ", "don't we'll 3.14  x", "  x 　 y  z \x1c q \x85 r", "漢字 🙂 é é ", "<|endoftext|> made up",
+ODD = [None, "", " ", "a  b \n\tc  ", "don't we'll 3.14  x", "  x 　 y  z \x1c q \x85 r", "漢字 🙂 é é ", "<|endoftext|> made up", "x  <|endoftext|> y<|endoftext|>",
+       # Two made-up words whose polynomial hashes are the same: the Thue-Morse sequence and its inverse.
+       "".join("ab"[k.bit_count() % 2] for k in range(2048)), "".join("ba"[k.bit_count() % 2] for k in range(2048)),
        "x" * 4000, "the " * 5000, "\n\n\n a", "word  word", "à a", "​ ᠎ x", "\r\n \r\n"]
 
 
@@ -31,7 +33,6 @@ def test_round_trip_and_checksum():
 
 def check(spark, documents, path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     write_token_files(documents, str(path), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     result = sorted(read_token_files(spark, str(path)).collect())
     start = 0

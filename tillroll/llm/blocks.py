@@ -8,6 +8,7 @@ than a block forms a block of its own).
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -103,17 +104,26 @@ def powers(base: int, n: int) -> np.ndarray:
 class Hasher:
     """Hashes of any span of a byte array, from one running polynomial sum.
 
-    Equal spans have equal hashes wherever they stand, in any block.
+    Equal spans have equal hashes wherever they stand, in any block. Such sums are known to
+    collide for long spans of certain patterns, so spans above ``SUMMED`` bytes are hashed whole.
     """
 
+    SUMMED = 256
+
     def __init__(self, data: np.ndarray, codes: np.ndarray | None = BYTE_CODES):
         """``codes`` gives each byte its value; None: ``data`` holds mixed 64-bit values."""
+        self.data, self.codes = data, codes
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data if codes is None else codes[data]) * powers(BASE, len(data)), out=self.sums[1:])
         self.back = powers(pow(BASE, -1, 1 << 64), len(data) + 1)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
+        hashes = mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
+        for k in np.flatnonzero(ends - starts > self.SUMMED):
+            span = self.data[starts[k]:ends[k]]
+            digest = hashlib.blake2b(span if self.codes is None else self.codes[span], digest_size=8).digest()
+            hashes[k] = int.from_bytes(digest, "little")
+        return hashes
 
     def grams(self, size: int) -> np.ndarray:
         """The hash of the ``size`` bytes from each position on."""

@@ -29,6 +29,8 @@ from tillroll.session import materialize
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = 0x2581
 NEVER = np.iinfo(np.int64).max
+#: Longer words are cut where no piece can reach across.
+LONG_WORD = 24
 #: So many ids are decoded at a time.
 BLOCK_IDS = 1 << 19
 
@@ -44,6 +46,11 @@ def substring(sums: np.ndarray, start: int, end: int) -> np.ndarray:
     return mix((sums[:, end] - sums[:, start]) * powers(pow(BASE, -1, 1 << 64), start + 1)[start])
 
 
+def side_by_side(codes: np.ndarray) -> np.ndarray:
+    """A number for each character and the next one."""
+    return codes[:-1].astype(np.int64) << 21 | codes[1:]
+
+
 @dataclass
 class Vocabulary:
     """Pieces by the hash of their characters, and how the encoder merges them.
@@ -51,6 +58,7 @@ class Vocabulary:
     ``rank`` orders merges (single characters: -1). ``left`` and ``right`` are the
     two parts that a piece was last merged from. ``pairs`` holds all joinable pairs
     as ``left * size + right`` in sorted order, ``joined`` the piece each makes.
+    ``neighbours`` holds all pairs of characters that stand side by side in a piece.
     """
 
     texts: list[str]
@@ -64,6 +72,7 @@ class Vocabulary:
     longest: int
     byte_ids: np.ndarray
     output: list[bytes]
+    neighbours: np.ndarray
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -87,7 +96,8 @@ class Vocabulary:
         splits = np.array(sorted(splits), np.int64).reshape(-1, 3)
         none = np.full(size, -1)
         words = cls(texts, hashes[order], np.array(own)[order], rank, none, none.copy(), splits[:, 0] * size + splits[:, 1],
-                    splits[:, 2], max(len(texts[i]) for i in own), byte_ids, output)
+                    splits[:, 2], max(len(texts[i]) for i in own), byte_ids, output,
+                    np.unique(np.concatenate([side_by_side(characters([texts[i]])) for i in own])))
         lengths = np.array([len(t) for t in texts])
         for length in range(2, words.longest + 1):
             a, b, made = splits[lengths[splits[:, 2]] == length].T
@@ -200,6 +210,13 @@ class Encoder:
         first[1:] &= codes[:-1] != SPACE
         first[ends[:-1][np.diff(ends) > 0]] = True
         starts = np.flatnonzero(first)
+        sizes = np.diff(np.append(starts, len(codes)))
+        inside = spread(starts[sizes > LONG_WORD] + 1, sizes[sizes > LONG_WORD] - 1)
+        if len(inside):
+            # No merge joins characters that never stand side by side, so the parts can be encoded apart.
+            pairs = codes[inside - 1].astype(np.int64) << 21 | codes[inside]
+            first[inside[(codes[inside - 1] != SPACE) & ~np.isin(pairs, self.words.neighbours)]] = True
+            starts = np.flatnonzero(first)
         stops = np.append(starts[1:], len(codes))
         ids, sizes = self.memory.encode(Hasher(mix(codes + 1), None).spans(starts, stops),
                                         lambda new: self.learn(codes, starts[new], stops[new]))

@@ -128,7 +128,6 @@ class TextEncoder:
 
     def __init__(self, description: str) -> None:
         self.tokenizer, self.memory = Tokenizer.from_str(description), WordMemory()
-        self.tokenizer.encode_special_tokens = True
 
     def encode(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids start."""
