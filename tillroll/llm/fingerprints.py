@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.blocks import blocks, read_table, signed, whole_groups
+from tillroll.llm.blocks import TEXT_BYTES, blocks, read_table, signed, whole_groups
 from tillroll.llm.components import components
 from tillroll.session import materialize
 
@@ -38,7 +38,6 @@ BITS = 64
 DIFFERING = 2
 #: Fingerprints in one piece of a trie, beyond which it is cut again.
 PIECE = 1 << 18
-TEXT_BYTES = 1 << 19
 SHINGLES_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 18
 

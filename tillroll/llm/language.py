@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.blocks import blocks, characters, mix, read_table, signed
+from tillroll.llm.blocks import TEXT_BYTES, blocks, characters, mix, read_table, signed
 
 ORDER = 5
 BITS = 12

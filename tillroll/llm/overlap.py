@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.blocks import (BYTE_CODES, Hasher, blocks, flat, mix, read_table, signed, spread,
-                                 whole_groups)
+from tillroll.llm.blocks import (BYTE_CODES, TEXT_BYTES, Hasher, blocks, flat, mix,
+                                 read_table, signed, spread, whole_groups)
 from tillroll.llm.components import components
 from tillroll.llm.repeats import first_of_each
 from tillroll.session import materialize
@@ -41,8 +41,6 @@ SLICES = 64
 COSTS = (32, 256, 2048)
 PIVOT_ROUNDS = 2
 PAIRS_AT_ONCE = 1 << 16
-#: Small blocks keep the arrays that are made of each byte and word small.
-TEXT_BYTES = 1 << 19
 
 LOWER = np.arange(256)
 LOWER[65:91] += 32

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.blocks import BYTE_CODES, Hasher, blocks, flat, mix, read_table, signed
+from tillroll.llm.blocks import BYTE_CODES, TEXT_BYTES, Hasher, blocks, flat, mix, read_table, signed
 from tillroll.session import materialize
 
 LONGEST = 5
@@ -35,7 +35,6 @@ TOLD = 3
 SLOTS = 1 << 20
 #: Shorter names make smaller shuffles; two runs with one name only make the filter err.
 NAME = np.uint64((1 << 48) - 1)
-TEXT_BYTES = 1 << 19
 
 PIECE_END, BLANK = np.zeros(256, bool), np.zeros(256, bool)
 PIECE_END[[*b".,;:!?", *range(10, 14)]] = True
