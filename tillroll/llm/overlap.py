@@ -11,7 +11,8 @@ shingles is at least 75 %. The join is exact and never pairs all documents:
    others takes a larger ``k``: a longer prefix, and more matches before a pair
    is looked at. A pair follows the smaller ``k`` of its two documents, and as the
    sizes of both are known by then, only its first ``n - overlap + k`` shingles count.
-3. Pairs are verified on the whole sets, first against a few members of each list
+3. Pairs are verified on the whole sets, if small sketches of these don't rule the
+   similarity out. They are sought first against a few members of each list
    of documents under one shingle. Documents linked that way need no more pairs
    among themselves, so a group of many near copies costs links in proportion
    to its size. All other pairs, between different components, come last.
@@ -20,7 +21,7 @@ shingles is at least 75 %. The join is exact and never pairs all documents:
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -245,25 +246,61 @@ def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, edges = shingle_sets(block)
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), pa.array([grams[s:e].tobytes() for s, e in zip(edges[:-1], edges[1:])], pa.binary())],
-            ["doc_id", "grams"])
+            ["doc_id", "value"])
 
 
-def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs that reach the similarity; the two sets of a pair come one after the other."""
-    first = None
-    for batch in batches:
-        good = []
-        for a, b, grams in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), batch.column("grams")):
-            if first is None:
-                first = np.frombuffer(grams.as_py(), np.uint64)
-                continue
-            both = np.concatenate((first, np.frombuffer(grams.as_buffer(), np.uint64)))
-            first = None
-            both.sort(kind="stable")
-            shared = np.count_nonzero(both[1:] == both[:-1])
-            if 100 * shared >= PERCENT * (len(both) - shared):
-                good.append((a, b))
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in good], pa.int64()) for k in (0, 1)], ["a", "b"])
+def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size of each set, and a bit for each remainder of its shingles, with two to four bits for each shingle."""
+    for block in blocks(batches, size=TEXT_BYTES):
+        grams, edges = shingle_sets(block)
+        values = []
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            bits = np.zeros(max(64, 2 << (end - start).bit_length()), bool)
+            bits[(grams[start:end] & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+            values.append((end - start).to_bytes(8, "little") + np.packbits(bits).tobytes())
+        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(values, pa.binary())], ["doc_id", "value"])
+
+
+def reaches(shared: int, total: int) -> bool:
+    """Whether two sets of ``total`` shingles together are similar if they share so many."""
+    return 100 * shared >= PERCENT * (total - shared)
+
+
+def may_be_similar(x: bytes, y: bytes) -> bool:
+    """False only for sets that can't be similar: each bit that one sketch has alone is a shingle that they don't share."""
+    sizes = [int.from_bytes(v[:8], "little") for v in (x, y)]
+    bits = [np.frombuffer(v, np.uint8, offset=8) for v in (x, y)]
+    for k in (0, 1):
+        while len(bits[k]) > len(bits[1 - k]):
+            bits[k] = bits[k][:len(bits[k]) // 2] | bits[k][len(bits[k]) // 2:]
+    alone = [int(np.bitwise_count(bits[k] & ~bits[1 - k]).sum()) for k in (0, 1)]
+    return reaches(min(sizes[0] - alone[0], sizes[1] - alone[1]), sum(sizes))
+
+
+def are_similar(x: bytes, y: bytes) -> bool:
+    both = np.concatenate([np.frombuffer(v, np.uint64) for v in (x, y)])
+    both.sort(kind="stable")
+    return reaches(np.count_nonzero(both[1:] == both[:-1]), len(both))
+
+
+def passing(pairs: DataFrame, values: DataFrame, test: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The pairs whose documents' values pass the test."""
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The two documents of a pair come one after the other.
+        first = None
+        for batch in batches:
+            good = []
+            for a, b, value in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), batch.column("value")):
+                if first is None:
+                    first = value.as_py()
+                    continue
+                if test(first, value.as_py()):
+                    good.append((a, b))
+                first = None
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in good], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return (pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")).join(values, "doc_id").select("a", "b", "value")
+            .repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(compare, "a long, b long"))
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -288,8 +325,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         texts.mapInArrow(prefixes(table), "name long, same long, doc_id long, kind long, place int")
         .repartition("name").sortWithinPartitions("name", "same", "kind", "doc_id")
         .mapInArrow(shared_names, "name long, doc_id long, kind long, place int, asks long"), "overlap")
-    met = shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("asks").alias("asks")).where("n >= asks")
-    sets = materialize(texts.join(met, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, grams binary"), "overlap")
+    # Ids are stored before they meet the texts: Spark then knows whether they are few enough to be sent to them.
+    met = materialize(shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("asks").alias("asks"))
+                      .where("n >= asks").select("doc_id"), "overlap")
+    sketched = materialize(texts.join(met, "doc_id", "left_semi").mapInArrow(sketches, "doc_id long, value binary"), "overlap")
 
     links = spark.createDataFrame([], "a long, b long")
     for salt in [*range(PIVOT_ROUNDS), None]:
@@ -298,13 +337,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
         lists = (shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                  .withColumn("component", F.coalesce("component", "doc_id")))
-        # Stored first: Spark then knows whether the pairs are few enough to be sent to the sets.
         pairs = materialize(lists.repartition("name").sortWithinPartitions("name")
                             .mapInArrow(candidates(salt), "a long, b long, asks long")
                             .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("asks").alias("asks"))
                             .where("n >= asks").select("a", "b"), "overlap")
-        good = (pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")).join(sets, "doc_id")
-                .repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(verify, "a long, b long"))
+        likely = materialize(passing(pairs, sketched, may_be_similar), "overlap")
+        compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = texts.join(compared, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, value binary")
+        good = passing(likely, sets, are_similar)
         links = materialize(links.unionByName(good), "overlap")
 
     documents_ = profiles.where("part is null")
