@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.blocks import (BYTE_CODES, TEXT_BYTES, Hasher, blocks, flat, mix,
@@ -38,6 +38,8 @@ WORDS = 5
 PERCENT = 75
 COUNTERS = 1 << 20
 SLICES = 64
+#: Bits of the filter that keeps texts out of a comparison they have no part in.
+FILTER_BITS = 1 << 26
 #: Expected partners from which a document asks for one more shared shingle.
 COSTS = (32, 256, 2048)
 PIVOT_ROUNDS = 2
@@ -102,7 +104,7 @@ def set_digests(grams: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per document with its set's size and digests; at the end the shingle counts of the partition."""
+    """A row per document with its set's size, digests and sketch; at the end the shingle counts of the partition."""
     table = np.zeros(COUNTERS, np.uint32)
     for block in blocks(batches, size=TEXT_BYTES):
         grams, edges = shingle_sets(block)
@@ -110,14 +112,15 @@ def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, two = set_digests(grams, edges)
         n = block.num_rows
         yield pa.RecordBatch.from_arrays(
-            [block.column("doc_id"), pa.array(np.diff(edges)), signed(one), signed(two), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-            ["doc_id", "n_shingles", "one", "two", "part", "counts"])
+            [block.column("doc_id"), pa.array(np.diff(edges)), signed(one), signed(two), sketches(grams, edges),
+             pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+            ["doc_id", "n_shingles", "one", "two", "sketch", "part", "counts"])
     if table.any():
         none = pa.nulls(SLICES, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, none, pa.array(np.arange(SLICES, dtype=np.int32)),
+            [none, none, none, none, pa.nulls(SLICES, pa.binary()), pa.array(np.arange(SLICES, dtype=np.int32)),
              pa.array([zlib.compress(x.astype(np.uint64).tobytes(), 1) for x in np.split(table, SLICES)], pa.binary())],
-            ["doc_id", "n_shingles", "one", "two", "part", "counts"])
+            ["doc_id", "n_shingles", "one", "two", "sketch", "part", "counts"])
 
 
 def add_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,24 +244,42 @@ def pairs_of(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held)], ["a", "b", "asks"])
 
 
-def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, size=TEXT_BYTES):
-        grams, edges = shingle_sets(block)
-        yield pa.RecordBatch.from_arrays(
-            [block.column("doc_id"), pa.array([grams[s:e].tobytes() for s, e in zip(edges[:-1], edges[1:])], pa.binary())],
-            ["doc_id", "value"])
+def id_bit() -> Column:
+    """The bit of the filter that stands for a document."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A filter of fixed size with the bits of all these documents set."""
+    words = (ids.select(id_bit().alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow())
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return table
+
+
+def whole_sets(chosen):
+    """The sets of the documents in the filter, and of the few others that share a bit with them."""
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((chosen.value[bit // 64] >> (bit % 64)) & 1 == 1))
+            for block in blocks([batch], size=TEXT_BYTES):
+                grams, edges = shingle_sets(block)
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("doc_id"), pa.array([grams[s:e].tobytes() for s, e in zip(edges[:-1], edges[1:])], pa.binary())],
+                    ["doc_id", "value"])
+    return send
 
 
-def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketches(grams: np.ndarray, edges: np.ndarray) -> pa.Array:
     """The size of each set, and a bit for each remainder of its shingles, with two to four bits for each shingle."""
-    for block in blocks(batches, size=TEXT_BYTES):
-        grams, edges = shingle_sets(block)
-        values = []
-        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            bits = np.zeros(max(64, 2 << (end - start).bit_length()), bool)
-            bits[(grams[start:end] & np.uint64(len(bits) - 1)).astype(np.int64)] = True
-            values.append((end - start).to_bytes(8, "little") + np.packbits(bits).tobytes())
-        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(values, pa.binary())], ["doc_id", "value"])
+    values = []
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        bits = np.zeros(max(64, 2 << (end - start).bit_length()), bool)
+        bits[(grams[start:end] & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+        values.append((end - start).to_bytes(8, "little") + np.packbits(bits).tobytes())
+    return pa.array(values, pa.binary())
 
 
 def reaches(shared: int, total: int) -> bool:
@@ -315,7 +336,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text")
     profiles = materialize(texts.mapInArrow(
-        profile, "doc_id long, n_shingles long, one long, two long, part int, counts binary"), "overlap")
+        profile, "doc_id long, n_shingles long, one long, two long, sketch binary, part int, counts binary"), "overlap")
     counts = np.zeros((SLICES, COUNTERS // SLICES), np.uint64)
     for row in (profiles.where("part is not null").select("part", "counts").repartition("part")
                 .mapInArrow(add_counts, "part int, counts binary").toLocalIterator()):
@@ -325,10 +346,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         texts.mapInArrow(prefixes(table), "name long, same long, doc_id long, kind long, place int")
         .repartition("name").sortWithinPartitions("name", "same", "kind", "doc_id")
         .mapInArrow(shared_names, "name long, doc_id long, kind long, place int, asks long"), "overlap")
-    # Ids are stored before they meet the texts: Spark then knows whether they are few enough to be sent to them.
-    met = materialize(shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("asks").alias("asks"))
-                      .where("n >= asks").select("doc_id"), "overlap")
-    sketched = materialize(texts.join(met, "doc_id", "left_semi").mapInArrow(sketches, "doc_id long, value binary"), "overlap")
+    documents_ = profiles.where("part is null")
+    sketched = documents_.select("doc_id", F.col("sketch").alias("value"))
 
     links = spark.createDataFrame([], "a long, b long")
     for salt in [*range(PIVOT_ROUNDS), None]:
@@ -342,12 +361,12 @@ def similar_groups(documents: DataFrame) -> DataFrame:
                             .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("asks").alias("asks"))
                             .where("n >= asks").select("a", "b"), "overlap")
         likely = materialize(passing(pairs, sketched, may_be_similar), "overlap")
-        compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = texts.join(compared, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, value binary")
+        # Texts stay where they are: only the sets that may be compared are sent.
+        chosen = spark.sparkContext.broadcast(id_filter(likely.select(F.explode(F.array("a", "b")).alias("doc_id"))))
+        sets = texts.withColumn("bit", id_bit()).mapInArrow(whole_sets(chosen), "doc_id long, value binary")
         good = passing(likely, sets, are_similar)
         links = materialize(links.unionByName(good), "overlap")
 
-    documents_ = profiles.where("part is null")
     classes = documents_.where("n_shingles > 0").groupBy("one", "two", "n_shingles").agg(F.min("doc_id").alias("id"))
     groups = (classes.join(components(links), "id", "left")
               .select("one", "two", "n_shingles", F.coalesce("component", "id").alias("component_id")))
