@@ -44,3 +44,14 @@ def test_every_document_has_both_ends(spark, folder):
     orders = {r.so_order_number for r in spark.read.parquet(f"{folder}/sales_order.parquet").collect()}
     assert strays == ({("return_request", r.rl_request_number) for r in lines if r.rl_order_number not in orders}
                       | {("refund_payment", r.rl_line_id) for r in lines if r.rl_refunded_date and not r.rl_credited_date})
+
+
+def test_wide_lines_are_read_once_for_their_joins(spark, tiny_dir):
+    plan = wide.wide_sales(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "ss_item_sk" in line for line in plan.splitlines()) == 1
+
+
+def test_hot_keys_among_many_others(spark):
+    facts = spark.range(20000).select(F.expr("case when id % 10 = 0 then 7 when id % 50 = 1 then null else id + 100 end").alias("key"))
+    assert [r.key for r in hot_keys(facts, "key", 20).collect()] == [7]
+    assert hot_keys(facts.where("key is null"), "key").count() == 0

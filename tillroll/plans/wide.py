@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip_blanks
 from tillroll.operators.channels import channel_sales
-from tillroll.operators.spread import look_up
+from tillroll.operators.spread import hot_keys, look_up
 from tillroll.sources.world import World
 
 
@@ -26,7 +26,9 @@ def sales_wide(world: World) -> DataFrame:
     warehouses = world.dimension("warehouse").select(F.col("w_warehouse_sk").alias("warehouse_sk"),
                                                      strip_blanks("w_warehouse_name").alias("warehouse_name"))
     lines = channel_sales(world, columns=["line_ref", "item_sk", "customer_sk", "sold_date", "quantity", "ext_sales_price", "warehouse_sk"])
-    wide = look_up(look_up(lines, items, "item_sk", "line_ref"), customers, "customer_sk", "line_ref")
+    # Items come last, as their long names would make the rows of another shuffle wide.
+    known = look_up(lines, customers, "customer_sk", "line_ref")
+    wide = look_up(known, items, "item_sk", "line_ref", hot=hot_keys(lines, "item_sk"))
     return wide.join(F.broadcast(warehouses), "warehouse_sk", "left").select(
         "channel", "line_ref", "item_sk", "customer_sk", "sold_date", "quantity", "ext_sales_price", "product_name", "brand", "category",
         "buy_potential", "birth_year", "city", "state", "warehouse_name")
