@@ -2,14 +2,16 @@
 
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import Encoder, Vocabulary, decode, decode_documents, document_pieces, encode_documents, model_path
+from tillroll.llm.pieces import Encoder, Vocabulary, decode, decode_documents, document_pieces, encode_documents, model_path, word_hashes
 
 ODD = [None, "", " ", "  ", "   a", "a  b \n\tc ", "é é ﬁ 　x", "漢字仮名 🙂🙃", "aaaaaaaaaaaaaaaaaaa", " " * 45 + "x" + " " * 17,
        "x" * 5000, "the " * 3000, "\x00\x7f", ":\x00", "</s> <0x41>", "1234567890 3.14", "\n\n\n", " \n"]
@@ -48,6 +50,19 @@ def test_texts_without_spaces(words, library):
     check(words, library, texts)
 
 
+def test_hashing_words_takes_little_memory():
+    """Made-up words of eight characters."""
+    codes = np.random.default_rng(6).integers(97, 123, 2_000_000).astype(np.uint32)
+    starts = np.arange(0, len(codes), 8)
+    word_hashes(codes[:8], starts[:1], starts[:1] + 8)
+    tracemalloc.start()
+    hashes = word_hashes(codes, starts, starts + 8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(codes)
+    assert all(hashes[k] == word_hashes(codes[8 * k:8 * k + 8], starts[:1], starts[:1] + 8)[0] for k in range(0, len(starts), 5000))
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.characters(exclude_characters="▁", exclude_categories=["Cs"])), max_size=5))
 def test_any_text(words, library, texts):

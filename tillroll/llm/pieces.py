@@ -32,7 +32,9 @@ NEVER = np.iinfo(np.int64).max
 #: Longer words are cut where no piece can reach across.
 LONG_WORD = 24
 #: So many ids are decoded at a time.
-BLOCK_IDS = 1 << 19
+BLOCK_IDS = 1 << 17
+#: Words are hashed from so many characters at a time.
+HASHED_AT_ONCE = 1 << 18
 
 
 def prefix_sums(codes: np.ndarray) -> np.ndarray:
@@ -192,6 +194,13 @@ class Vocabulary:
         return ids
 
 
+def word_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hash of each word's characters. Words are in order and don't overlap."""
+    edges = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(codes), HASHED_AT_ONCE)), len(starts)))
+    return np.concatenate([Hasher(mix(codes[starts[a]:stops[b - 1]] + 1), None).spans(starts[a:b] - starts[a], stops[a:b] - starts[a])
+                           for a, b in zip(edges[:-1], edges[1:])])
+
+
 class Encoder:
     """Encodes texts word by word, and remembers words."""
 
@@ -218,8 +227,7 @@ class Encoder:
             first[inside[(codes[inside - 1] != SPACE) & ~np.isin(pairs, self.words.neighbours)]] = True
             starts = np.flatnonzero(first)
         stops = np.append(starts[1:], len(codes))
-        ids, sizes = self.memory.encode(Hasher(mix(codes + 1), None).spans(starts, stops),
-                                        lambda new: self.learn(codes, starts[new], stops[new]))
+        ids, sizes = self.memory.encode(word_hashes(codes, starts, stops), lambda new: self.learn(codes, starts[new], stops[new]))
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(starts, ends)]
 
     def learn(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -291,6 +299,8 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
     encoded = encoded.drop("text")
 
     def back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Encoding is over, and the words it remembers would take the memory that decoding needs.
+        _encoders.clear()
         for block in blocks(batches, "ids", BLOCK_IDS):
             lists = block.column("ids")
             ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
