@@ -50,6 +50,18 @@ def test_texts_without_spaces(words, library):
     check(words, library, texts)
 
 
+def test_pairs_of_pieces_are_examined_once(words, library, monkeypatch):
+    """Made-up words that share most pairs of neighbouring pieces."""
+    examined, examine = [], Vocabulary.stay_apart
+    monkeypatch.setattr(Vocabulary, "stay_apart", lambda self, a, b: examined.append(len(a)) or examine(self, a, b))
+    rnd = random.Random(7)
+    texts = [" ".join("".join(rnd.choices(["con", "ver", "sa", "tion", "al", "ing"], k=5)) for _ in range(200)) for _ in range(20)]
+    encoder = Encoder(words)
+    for text in texts:
+        assert encoder.encode([text])[0].tolist() == library.encode(text)
+    assert sum(examined) < sum(map(len, texts)) / 4
+
+
 def test_hashing_words_takes_little_memory():
     """Made-up words of eight characters."""
     codes = np.random.default_rng(6).integers(97, 123, 2_000_000).astype(np.uint32)

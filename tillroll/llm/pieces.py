@@ -3,9 +3,9 @@
 The vocabulary is of the merging kind (BPE): its encoder joins neighbouring pieces,
 best rank first. The outcome has a property that a Viterbi pass can use: of all
 pieces that end at a position, exactly one follows the encoding of the text before
-it in such a way that no merge would ever have joined the two. So words of equal
-length advance together, character by character. Hashes of their substrings probe
-the sorted keys of all pieces, and the best admissible piece is kept as a back
+it in such a way that no merge would ever have joined the two. So all new words
+advance together, character by character. Hashes of their substrings probe the
+sorted keys of all pieces, longest first, and the admissible piece is kept as a back
 pointer. Ids equal those of the SentencePiece library.
 """
 
@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.llm.blocks import BASE, Hasher, blocks, characters, mix, powers, read_table, spread
+from tillroll.llm.blocks import Hasher, blocks, characters, mix, read_table, spread
 from tillroll.llm.words import WordMemory
 from tillroll.session import materialize
 
@@ -35,17 +35,12 @@ LONG_WORD = 24
 BLOCK_IDS = 1 << 17
 #: Words are hashed from so many characters at a time.
 HASHED_AT_ONCE = 1 << 18
-
-
-def prefix_sums(codes: np.ndarray) -> np.ndarray:
-    """Running sums for the hashes of all substrings of each row of characters. No character counts as 0."""
-    sums = np.zeros((codes.shape[0], codes.shape[1] + 1), np.uint64)
-    np.cumsum(mix(codes + 1) * powers(BASE, codes.shape[1]), axis=1, out=sums[:, 1:])
-    return sums
-
-
-def substring(sums: np.ndarray, start: int, end: int) -> np.ndarray:
-    return mix((sums[:, end] - sums[:, start]) * powers(pow(BASE, -1, 1 << 64), start + 1)[start])
+#: New words are encoded in groups of about so many characters.
+LEARNT_AT_ONCE = 1 << 18
+#: Hashes of pieces are told from most others by so many leading bits.
+PROBE_BITS = 20
+#: Answers for 2 to this power pairs of pieces are remembered.
+PAIR_BITS = 20
 
 
 def side_by_side(codes: np.ndarray) -> np.ndarray:
@@ -60,7 +55,9 @@ class Vocabulary:
     ``rank`` orders merges (single characters: -1). ``left`` and ``right`` are the
     two parts that a piece was last merged from. ``pairs`` holds all joinable pairs
     as ``left * size + right`` in sorted order, ``joined`` the piece each makes.
-    ``neighbours`` holds all pairs of characters that stand side by side in a piece.
+    ``neighbours`` holds all pairs of characters that stand side by side in a piece,
+    ``probes`` marks the leading bits of all hashes. ``runs`` holds the pieces of
+    nothing but spaces by their length.
     """
 
     texts: list[str]
@@ -75,6 +72,8 @@ class Vocabulary:
     byte_ids: np.ndarray
     output: list[bytes]
     neighbours: np.ndarray
+    probes: np.ndarray
+    runs: dict[int, int]
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -89,8 +88,11 @@ class Vocabulary:
                   for i, t in enumerate(texts)]
         # Runs of spaces are merged last of all; they are encoded apart from words.
         own = [i for i in range(size) if not special[i] and not texts[i].startswith("▁▁")]
-        hashes = np.array([substring(prefix_sums(characters([texts[i]])[None]), 0, len(texts[i]))[0] for i in own])
+        ends = np.cumsum([len(texts[i]) for i in own])
+        hashes = word_hashes(characters([texts[i] for i in own]), np.append(0, ends[:-1]), ends)
         order = np.argsort(hashes)
+        probes = np.zeros(1 << PROBE_BITS, bool)
+        probes[hashes >> np.uint64(64 - PROBE_BITS)] = True
         rank = np.array([-1 if len(t) == 1 else round(-model.get_score(i)) for i, t in enumerate(texts)])
         known = {texts[i]: i for i in own}
         splits = [(known[a], known[b], i) for i in own for k in range(1, len(texts[i]))
@@ -99,7 +101,8 @@ class Vocabulary:
         none = np.full(size, -1)
         words = cls(texts, hashes[order], np.array(own)[order], rank, none, none.copy(), splits[:, 0] * size + splits[:, 1],
                     splits[:, 2], max(len(texts[i]) for i in own), byte_ids, output,
-                    np.unique(np.concatenate([side_by_side(characters([texts[i]])) for i in own])))
+                    np.unique(np.concatenate([side_by_side(characters([texts[i]])) for i in own])), probes,
+                    {len(t): i for i, t in enumerate(texts) if t and not t.strip("▁")})
         lengths = np.array([len(t) for t in texts])
         for length in range(2, words.longest + 1):
             a, b, made = splits[lengths[splits[:, 2]] == length].T
@@ -138,60 +141,34 @@ class Vocabulary:
             open_ = open_[more]
         return apart
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == hashes, self.ids[place], -1)
-
-    def encode_words(self, words: np.ndarray) -> list[list[int]]:
-        """The pieces of words of equal length, given as rows of characters; unknown ones as -1 - character."""
-        count, length = words.shape
-        sums = prefix_sums(words)
-        last = np.full((count, length + 1), -1, np.int64)
-        width = np.ones((count, length + 1), np.int64)
-        for end in range(1, length + 1):
-            # Without a piece of its own, a character stands alone and is written as bytes.
-            last[:, end] = -1
-            best = np.zeros(count, np.int64)
-            for size in range(1, min(end, self.longest) + 1):
-                piece = self.find(substring(sums, end - size, end))
-                rows = np.flatnonzero(piece >= 0)
-                if not len(rows):
-                    continue
-                before = last[rows, end - size]
-                fits = np.full(len(rows), True) if size == end else self.stay_apart(before, piece[rows])
-                if size > 1:
-                    fits &= self.left[piece[rows]] >= 0
-                rows = rows[fits]
-                longer = size > best[rows]
-                best[rows[longer]] = size
-                last[rows[longer], end], width[rows[longer], end] = piece[rows[longer]], size
-        result = []
-        for row in range(count):
-            pieces, end = [], length
-            while end:
-                pieces.append(int(last[row, end]) if last[row, end] >= 0 else -1 - int(words[row, end - 1]))
-                end -= int(width[row, end])
-            result.append(pieces[::-1])
-        return result
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes belong to pieces that the encoder can make, and those pieces."""
+        rows = np.flatnonzero(self.probes[hashes >> np.uint64(64 - PROBE_BITS)])
+        if not len(rows):
+            return rows, rows
+        place = np.minimum(np.searchsorted(self.hashes, hashes[rows]), len(self.hashes) - 1)
+        pieces = self.ids[place]
+        real = (self.hashes[place] == hashes[rows]) & ((self.rank[pieces] < 0) | (self.left[pieces] >= 0))
+        return rows[real], pieces[real]
 
     def spaces(self, count: int) -> list[int]:
         """The pieces of a run of spaces: from the left, the longest piece that fits."""
-        runs = {len(t): i for i, t in enumerate(self.texts) if t and not t.strip("▁")}
         pieces = []
         while count:
-            size = max(s for s in runs if s <= count)
-            pieces.append(runs[size])
+            size = max(s for s in self.runs if s <= count)
+            pieces.append(self.runs[size])
             count -= size
         return pieces
 
-    def finish(self, extra: int, pieces: list[int]) -> list[int]:
-        """All ids of a word with ``extra`` more spaces before it."""
-        if extra and self.texts[pieces[0]] == "▁":
-            extra, pieces = extra + 1, pieces[1:]
-        ids = self.spaces(extra) if extra else []
-        for piece in pieces:
-            ids += [piece] if piece >= 0 else [int(self.byte_ids[b]) for b in chr(-1 - piece).encode("utf-8", "replace")]
-        return ids
+    def finish(self, extra: int, piece: int) -> list[int]:
+        """All ids of a piece with ``extra`` more spaces before it; an unknown character is given as -1 - character."""
+        if piece < 0:
+            ids = [int(self.byte_ids[b]) for b in chr(-1 - piece).encode("utf-8", "replace")]
+        elif extra and self.texts[piece] == "▁":
+            extra, ids = extra + 1, []
+        else:
+            ids = [piece]
+        return self.spaces(extra) + ids
 
 
 def word_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -202,10 +179,11 @@ def word_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.
 
 
 class Encoder:
-    """Encodes texts word by word, and remembers words."""
+    """Encodes texts word by word, and remembers words and which pieces stay apart."""
 
     def __init__(self, words: Vocabulary) -> None:
         self.words, self.memory = words, WordMemory()
+        self.answers = np.full(1 << PAIR_BITS, -1, np.int64)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids start."""
@@ -231,19 +209,72 @@ class Encoder:
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(starts, ends)]
 
     def learn(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of new words in one array, and the number of each word's ids."""
         solid = np.append(np.flatnonzero(codes != SPACE), len(codes))
         begin = np.minimum(solid[np.searchsorted(solid, starts)], stops)
         extra = np.maximum(begin - starts - 1, 0)
         lengths = stops - starts - extra
-        order = np.argsort(lengths, kind="stable")
-        result: list[list[int]] = [[]] * len(starts)
-        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-            length = int(lengths[group[0]])
-            for part in np.array_split(group, len(group) * length // 200_000 + 1):
-                rows = codes[(starts + extra)[part][:, None] + np.arange(length)]
-                for k, pieces in zip(part, self.words.encode_words(rows)):
-                    result[k] = self.words.finish(int(extra[k]), pieces)
-        return np.array([i for ids in result for i in ids], np.int32), np.array([len(ids) for ids in result])
+        order = np.argsort(-lengths, kind="stable")
+        group = np.cumsum(lengths[order]) // LEARNT_AT_ONCE
+        ids, sizes = [], np.zeros(len(starts), np.int64)
+        for part in np.split(order, np.flatnonzero(np.diff(group)) + 1):
+            pieces, first = self.encode_words(codes[spread((starts + extra)[part], lengths[part])], lengths[part])
+            before = np.zeros(len(pieces), np.int64)
+            before[first] = extra[part]
+            # Most pieces are one id; unknown characters and runs of spaces can take more.
+            odd = np.flatnonzero((pieces < 0) | (before > 0))
+            longer = [self.words.finish(*both) for both in zip(before[odd].tolist(), pieces[odd].tolist())]
+            width = np.ones(len(pieces), np.int64)
+            width[odd] = [len(x) for x in longer]
+            ids.append(np.repeat(pieces, width).astype(np.int32))
+            ids[-1][spread((np.cumsum(width) - width)[odd], width[odd])] = [i for x in longer for i in x]
+            sizes[part] = np.add.reduceat(width, first)
+        places = np.zeros(len(starts), np.int64)
+        places[order] = np.cumsum(sizes[order]) - sizes[order]
+        return np.concatenate(ids)[spread(places, sizes)], sizes
+
+    def encode_words(self, text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of words that follow each other in ``text``, longest word first, and where each word's pieces start.
+
+        Characters without a piece are given as -1 - character.
+        """
+        hasher = Hasher(mix(text + 1), None)
+        starts = np.cumsum(lengths) - lengths
+        # The last piece of the text up to each character, and its length. Without a piece of its own, a character stands alone.
+        last, width = np.full(len(text), -1, np.int64), np.ones(len(text), np.int64)
+        for length in range(1, int(lengths[0]) + 1):
+            ends = starts[:np.searchsorted(-lengths, -length, "right")] + length
+            for size in range(min(length, self.words.longest), 0, -1):
+                rows, pieces = self.words.find(hasher.spans(ends - size, ends))
+                if not len(rows):
+                    continue
+                if size < length:
+                    fits = self.stay_apart(last[ends[rows] - size - 1], pieces)
+                    rows, pieces = rows[fits], pieces[fits]
+                last[ends[rows] - 1], width[ends[rows] - 1] = pieces, size
+                if len(rows) == len(ends):
+                    break
+                ends = np.delete(ends, rows)
+        used = np.zeros(len(text), bool)
+        at, begin = starts + lengths - 1, starts
+        while len(at):
+            used[at] = True
+            at = at - width[at]
+            at, begin = at[at >= begin], begin[at >= begin]
+        pieces = np.where(last >= 0, last, -1 - text.astype(np.int64))[used]
+        return pieces, (np.cumsum(used) - used)[starts]
+
+    def stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the encoder leaves neighbouring pieces apart. A pair's answer is kept until another takes its place."""
+        pairs = (a + 1) * len(self.words.rank) + b
+        places = mix(pairs) >> np.uint64(64 - PAIR_BITS)
+        known = self.answers[places]
+        apart = (known & 1).astype(bool)
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            apart[new] = self.words.stay_apart(a[new], b[new])
+            self.answers[places[new]] = pairs[new] << 1 | apart[new]
+        return apart
 
 
 _encoders: dict[bytes, Encoder] = {}
